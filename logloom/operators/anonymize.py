@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.numbering import number_within
-from logloom.operators.parse import unique_lines
+from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
 from logloom.sources.text import write_text_by_source
 
 PREFIX = "user-"
@@ -130,3 +130,34 @@ def anonymize_logs(lines: DataFrame, path: str, max_files: int = 4, force: bool
     write_text_by_source(anonymized, path, max_files=max_files)
     mapping.write.mode("errorifexists").parquet(f"{path}/_pseudonyms")
     return AnonymizeResult(path=path, mapping=mapping, counts=counts, lines=anonymized)
+
+
+# Reference SQL (DuckDB dialect), over the parsed lines of PARSED_LINES_SQL.
+_PSEUDONYMS = """, users AS (
+  SELECT source, user_name, bool_or(is_start) AS has_start FROM parsed
+  WHERE (is_start OR is_started) AND user_name IS NOT NULL GROUP BY ALL
+), pseudonyms AS (
+  SELECT source, user_name,
+         'user-' || CAST(row_number() OVER (PARTITION BY source
+                                            ORDER BY has_start DESC, user_name) - 1 AS VARCHAR)
+           AS pseudonym
+  FROM users
+)"""
+
+PSEUDONYM_MAP_SQL = PARSED_LINES_SQL + _PSEUDONYMS + """
+SELECT source, user_name, pseudonym FROM pseudonyms
+"""
+
+ANONYMIZE_LOGS_SQL = PARSED_LINES_SQL + _PSEUDONYMS + """
+SELECT p.line_id, p.source,
+       CASE WHEN (p.is_start OR p.is_started) AND m.pseudonym IS NOT NULL
+            THEN replace(p.line, p.user_name, m.pseudonym) ELSE p.line END AS line
+FROM parsed p LEFT JOIN pseudonyms m USING (source, user_name)
+"""
+
+ANONYMIZATION_AUDIT_SQL = PARSED_LINES_SQL + """
+SELECT source, count(*) AS n_input, count(*) AS n_output,
+       count(*) FILTER (WHERE (is_start OR is_started) AND user_name IS NOT NULL) AS n_rewritten,
+       count(*) FILTER (WHERE (is_start OR is_started) AND user_name IS NULL) AS n_unparsed
+FROM parsed GROUP BY source
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import parsing as P
-from logloom.operators.parse import unique_lines
+from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
 from logloom.operators.sessions import start_lines
 
 
@@ -97,3 +97,48 @@ def user_reach(lines: DataFrame) -> DataFrame:
             .agg(F.count_distinct("source").alias("n_sources"),
                  F.count_distinct("host").alias("n_hosts"),
                  F.count("*").alias("n_sessions")))
+
+
+# Reference SQL (DuckDB dialect), over the parsed lines of PARSED_LINES_SQL.
+_STARTS = """, starts AS (
+  SELECT * FROM parsed WHERE is_start AND user_name IS NOT NULL
+)"""
+
+USERS_ON_ALL_SOURCES_SQL = PARSED_LINES_SQL + _STARTS + """
+SELECT user_name FROM starts GROUP BY user_name
+HAVING count(DISTINCT source) = (SELECT count(DISTINCT source) FROM log_lines)
+"""
+
+SHARED_USERS_SQL = PARSED_LINES_SQL + _STARTS + """
+SELECT user_name, count(DISTINCT source) AS n_sources FROM starts GROUP BY user_name
+HAVING count(DISTINCT source) >= 2
+"""
+
+USERS_ON_ONE_SOURCE_SQL = PARSED_LINES_SQL + _STARTS + """
+, single AS (SELECT user_name FROM starts GROUP BY user_name HAVING count(DISTINCT source) = 1)
+SELECT DISTINCT user_name, host, source FROM starts
+WHERE user_name IN (SELECT user_name FROM single)
+  AND host IS NOT NULL AND NOT contains(host, 'localhost')
+"""
+
+SESSION_HOSTS_SQL = PARSED_LINES_SQL + """
+SELECT DISTINCT source, host FROM parsed
+WHERE is_start AND host IS NOT NULL AND NOT contains(host, 'localhost')
+"""
+
+USER_HOST_PAIRS_SQL = PARSED_LINES_SQL + _STARTS + """
+SELECT DISTINCT source, user_name, host FROM starts
+WHERE host IS NOT NULL AND NOT contains(host, 'localhost')
+"""
+
+HOST_USER_COUNTS_SQL = PARSED_LINES_SQL + """
+SELECT host, count(DISTINCT source) AS n_sources, count(DISTINCT user_name) AS n_users,
+       count(*) AS n_starts
+FROM parsed WHERE is_start AND host IS NOT NULL GROUP BY host
+"""
+
+USER_REACH_SQL = PARSED_LINES_SQL + _STARTS + """
+SELECT user_name, count(DISTINCT source) AS n_sources, count(DISTINCT host) AS n_hosts,
+       count(*) AS n_sessions
+FROM starts GROUP BY user_name
+"""

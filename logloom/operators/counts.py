@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import parsing as P
-from logloom.operators.parse import unique_lines
+from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
 
 
 def _with_registered(counts: DataFrame, sources: DataFrame | None,
@@ -138,3 +138,69 @@ def site_rollup(lines: DataFrame, sources: DataFrame) -> DataFrame:
     return (totals.join(users, totals["site"].eqNullSafe(users["site"]), "left")
             .select(totals["site"], "n_sources", "n_lines", "n_errors", "n_starts",
                     F.coalesce(users["n_users"], F.lit(0)).cast("bigint").alias("n_users")))
+
+
+# Reference SQL (DuckDB dialect) of the counters, each over the parsed
+# lines of PARSED_LINES_SQL; views log_lines and log_sources.
+_ALL_SOURCES = """, all_sources AS (
+  SELECT source FROM parsed UNION SELECT source FROM log_sources
+)"""
+
+LINE_COUNTS_SQL = PARSED_LINES_SQL + _ALL_SOURCES + """
+SELECT a.source, coalesce(c.n, 0) AS n_lines
+FROM all_sources a LEFT JOIN (SELECT source, count(*) AS n FROM parsed GROUP BY source) c
+USING (source)
+"""
+
+USER_SESSION_COUNT_SQL = PARSED_LINES_SQL + _ALL_SOURCES + """
+SELECT a.source, coalesce(c.n, 0) AS n_sessions
+FROM all_sources a LEFT JOIN (
+  SELECT source, count(*) AS n FROM parsed
+  WHERE contains(line, 'Starting Session') AND contains(line, 'deploy') GROUP BY source
+) c USING (source)
+"""
+
+ERROR_COUNTS_SQL = PARSED_LINES_SQL + _ALL_SOURCES + """
+SELECT a.source, coalesce(c.n, 0) AS n_errors
+FROM all_sources a LEFT JOIN (
+  SELECT source, count(*) AS n FROM parsed WHERE is_error GROUP BY source
+) c USING (source)
+"""
+
+ERROR_RATIO_PER_SOURCE_SQL = PARSED_LINES_SQL + _ALL_SOURCES + """
+, c AS (SELECT source, count(*) AS n_lines, count(*) FILTER (WHERE is_error) AS n_errors
+        FROM parsed GROUP BY source)
+SELECT a.source, s.site, s.role, coalesce(c.n_lines, 0) AS n_lines,
+       coalesce(c.n_errors, 0) AS n_errors,
+       CASE WHEN c.n_lines > 0 THEN c.n_errors / c.n_lines END AS error_ratio
+FROM all_sources a LEFT JOIN c USING (source) LEFT JOIN log_sources s USING (source)
+"""
+
+ERROR_COUNTS_HOURLY_SQL = PARSED_LINES_SQL + """
+SELECT source, date_trunc('hour', event_ts) AS hour, count(*) AS n_lines,
+       count(*) FILTER (WHERE is_error) AS n_errors
+FROM parsed WHERE event_ts IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_SOURCE_ACTIVITY_SQL = PARSED_LINES_SQL + """
+SELECT source, CAST(event_ts AS DATE) AS day, count(*) AS n_lines,
+       count(*) FILTER (WHERE is_start) AS n_starts,
+       count(DISTINCT CASE WHEN is_start THEN user_name END) AS n_users,
+       count(*) FILTER (WHERE is_error) AS n_errors
+FROM parsed WHERE event_ts IS NOT NULL GROUP BY ALL
+"""
+
+PROCESS_TAG_COUNTS_SQL = PARSED_LINES_SQL + r"""
+SELECT source, regexp_extract(message, '^([^\[:]*)', 1) AS tag, count(*) AS n_lines,
+       count(*) FILTER (WHERE is_error) AS n_errors
+FROM parsed WHERE host IS NOT NULL GROUP BY ALL
+"""
+
+SITE_ROLLUP_SQL = PARSED_LINES_SQL + _ALL_SOURCES + """
+, sited AS (SELECT a.source, s.site FROM all_sources a LEFT JOIN log_sources s USING (source))
+SELECT t.site, count(DISTINCT t.source) AS n_sources, count(p.line_id) AS n_lines,
+       count(*) FILTER (WHERE p.is_error) AS n_errors,
+       count(*) FILTER (WHERE p.is_start) AS n_starts,
+       count(DISTINCT CASE WHEN p.is_start THEN p.user_name END) AS n_users
+FROM sited t LEFT JOIN parsed p USING (source) GROUP BY t.site
+"""

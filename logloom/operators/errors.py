@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import parsing as P
-from logloom.operators.parse import unique_lines
+from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
 from logloom.operators.sessions import top_k_per_group
 
 
@@ -54,3 +54,29 @@ def top_error_templates(lines: DataFrame, k: int = 5) -> DataFrame:
                          F.count("*").alias("n_messages")))
     return top_k_per_group(per_template, "source", [F.desc("n"), F.asc("template")], k,
                            ["source", "rank", "template", "n", "n_messages"])
+
+
+# Reference SQL (DuckDB dialect), over the parsed lines of PARSED_LINES_SQL.
+TOP_ERROR_MESSAGES_SQL = PARSED_LINES_SQL + """
+, c AS (SELECT source, message, count(*) AS n FROM parsed WHERE is_error GROUP BY ALL)
+SELECT source, rank, message, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY n DESC, message) AS rank FROM c
+) WHERE rank <= 5
+"""
+
+TOP_ERROR_MESSAGES_OVERALL_SQL = PARSED_LINES_SQL + """
+, c AS (SELECT message, count(*) AS n, count(DISTINCT source) AS n_sources
+        FROM parsed WHERE is_error GROUP BY ALL)
+SELECT rank, message, n, n_sources FROM (
+  SELECT *, row_number() OVER (ORDER BY n DESC, message) AS rank FROM c
+) WHERE rank <= 10
+"""
+
+TOP_ERROR_TEMPLATES_SQL = PARSED_LINES_SQL + """
+, c AS (SELECT source, regexp_replace(message, '[0-9]+', '#', 'g') AS template,
+               count(*) AS n, count(DISTINCT message) AS n_messages
+        FROM parsed WHERE is_error GROUP BY ALL)
+SELECT source, rank, template, n, n_messages FROM (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY n DESC, template) AS rank FROM c
+) WHERE rank <= 5
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import parsing as P
-from logloom.operators.parse import unique_lines
+from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
 
 LINE_COLUMNS = ["line_id", "source", "line"]
 
@@ -54,3 +54,22 @@ def keyword_lines(lines: DataFrame, keyword: str = P.ERROR_WORD) -> DataFrame:
     return (unique_lines(lines, "source", "line")
             .where(P.contains_ignoring_ascii_case("line", keyword))
             .select(*LINE_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect) of the selections, over the parsed lines of PARSED_LINES_SQL.
+SESSION_START_LINES_SQL = PARSED_LINES_SQL + """
+SELECT line_id, source, line FROM parsed
+WHERE contains(line, 'Starting Session') AND contains(line, 'user')
+"""
+
+SESSION_LINES_SQL = PARSED_LINES_SQL + """
+SELECT line_id, source, line FROM parsed WHERE is_start OR is_started
+"""
+
+NON_SESSION_LINES_SQL = PARSED_LINES_SQL + """
+SELECT line_id, source, line FROM parsed WHERE NOT (is_start OR is_started)
+"""
+
+ERROR_LINES_SQL = PARSED_LINES_SQL + """
+SELECT line_id, source, line FROM parsed WHERE regexp_matches(line, '(?i)error')
+"""

@@ -75,3 +75,55 @@ def store_by_source(df: DataFrame, path: str, mode: str = "errorifexists") -> No
     tasks and merges small ones.
     """
     df.hint("rebalance", "source").write.mode(mode).partitionBy("source").parquet(path)
+
+
+# Reference SQL (DuckDB dialect) of the parsed line table, over a view named
+# log_lines; it states the field rules independently of the Spark expressions.
+PARSED_LINES_SQL = r"""
+WITH unique_lines AS (
+  SELECT DISTINCT line_id, source, line, received_at FROM log_lines
+), headed AS (
+  SELECT *,
+    regexp_extract(line, '^([^ ]+) +([0-9]{1,2}) ([^ ]+) ([^ ]+) ', 0) AS hdr,
+    regexp_extract(line, '^([^ ]+) +([0-9]{1,2}) ([^ ]+) ([^ ]+) ', 1) AS h_mon,
+    regexp_extract(line, '^([^ ]+) +([0-9]{1,2}) ([^ ]+) ([^ ]+) ', 2) AS h_day,
+    regexp_extract(line, '^([^ ]+) +([0-9]{1,2}) ([^ ]+) ([^ ]+) ', 3) AS h_time,
+    regexp_extract(line, '^([^ ]+) +([0-9]{1,2}) ([^ ]+) ([^ ]+) ', 4) AS h_host
+  FROM unique_lines
+), timed AS (
+  SELECT *,
+    list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],
+                  h_mon) AS h_month,
+    regexp_matches(h_time, '^[0-9]{2}:[0-9]{2}:[0-9]{2}$') AS time_ok
+  FROM headed
+), parsed AS (
+  SELECT line_id, source, line,
+    nullif(h_host, '') AS host,
+    nullif(regexp_extract(line, ' user (\S+)\.(?:\s|$)', 1), '') AS user_name,
+    regexp_replace(substr(line, length(hdr) + 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+      AS message,
+    contains(line, 'Starting Session') AND contains(line, 'user') AS is_start,
+    contains(line, 'Started Session') AS is_started,
+    contains(lower(line), 'error') AS is_error,
+    CASE WHEN h_month IS NOT NULL AND time_ok AND received_at IS NOT NULL
+          AND CAST(substr(h_time, 1, 2) AS INT) < 24
+          AND CAST(substr(h_time, 4, 2) AS INT) < 60
+          AND CAST(substr(h_time, 7, 2) AS INT) < 60
+         THEN TRY(make_timestamp(
+                year(received_at) - CASE WHEN h_month > month(received_at) THEN 1 ELSE 0 END,
+                h_month, CAST(h_day AS INT), CAST(substr(h_time, 1, 2) AS INT),
+                CAST(substr(h_time, 4, 2) AS INT), CAST(substr(h_time, 7, 2) AS DOUBLE)))
+    END AS event_ts,
+    received_at
+  FROM timed
+)
+"""
+
+PARSE_LOGS_SQL = PARSED_LINES_SQL + """
+SELECT line_id, source, line, host, user_name, message, is_start, is_started, is_error,
+       event_ts, received_at FROM parsed
+"""
+
+DEDUPE_LOG_LINES_SQL = """
+SELECT DISTINCT line_id, source, path, line, received_at FROM log_lines
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import parsing as P
-from logloom.operators.parse import unique_lines
+from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
 
 
 def start_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -129,3 +129,63 @@ def unmatched_sessions(lines: DataFrame) -> DataFrame:
             .where(F.col("has_start") != F.col("has_started"))
             .select("source", "session_no",
                     "user_name", "has_start", "has_started"))
+
+
+# Reference SQL (DuckDB dialect), over the parsed lines of PARSED_LINES_SQL.
+_STARTS = """, starts AS (
+  SELECT * FROM parsed WHERE is_start AND user_name IS NOT NULL
+)"""
+
+SESSION_USERS_SQL = PARSED_LINES_SQL + _STARTS + """
+SELECT DISTINCT source, user_name FROM starts
+"""
+
+SESSIONS_PER_USER_SQL = PARSED_LINES_SQL + _STARTS + """
+SELECT source, user_name, count(*) AS n_sessions FROM starts GROUP BY ALL ORDER BY 1, 2
+"""
+
+TOP_SESSION_USERS_SQL = PARSED_LINES_SQL + _STARTS + """
+, c AS (SELECT source, user_name, count(*) AS n_sessions FROM starts GROUP BY ALL)
+SELECT source, rank, user_name, n_sessions FROM (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY n_sessions DESC, user_name) AS rank
+  FROM c) WHERE rank <= 10
+"""
+
+SESSIONS_PER_USER_DAILY_SQL = PARSED_LINES_SQL + _STARTS + """
+SELECT source, user_name, CAST(event_ts AS DATE) AS day, count(*) AS n_sessions
+FROM starts WHERE event_ts IS NOT NULL GROUP BY ALL
+"""
+
+USER_FIRST_LAST_SESSION_SQL = PARSED_LINES_SQL + _STARTS + """
+SELECT source, user_name, count(*) AS n_sessions, min(event_ts) AS first_ts,
+       max(event_ts) AS last_ts
+FROM starts GROUP BY ALL
+"""
+
+LOCALHOST_ONLY_USERS_SQL = PARSED_LINES_SQL + _STARTS + """
+SELECT source, user_name, count(*) AS n_sessions FROM starts GROUP BY ALL
+HAVING bool_and(coalesce(contains(host, 'localhost'), false))
+"""
+
+USER_CASE_COLLISIONS_SQL = PARSED_LINES_SQL + _STARTS + """
+SELECT source, lower(user_name) AS folded, list_sort(list(DISTINCT user_name)) AS user_names,
+       count(*) AS n_sessions
+FROM starts GROUP BY ALL HAVING count(DISTINCT user_name) >= 2
+"""
+
+UNMATCHED_SESSIONS_SQL = PARSED_LINES_SQL + """
+, ev AS (
+  SELECT source, user_name,
+         CAST(nullif(regexp_extract(line, 'Starting Session ([0-9]+)', 1), '') AS BIGINT) AS no,
+         true AS s, false AS d
+  FROM parsed WHERE is_start AND user_name IS NOT NULL
+  UNION ALL
+  SELECT source, user_name,
+         CAST(nullif(regexp_extract(line, 'Started Session ([0-9]+)', 1), '') AS BIGINT),
+         false, true
+  FROM parsed WHERE is_started AND user_name IS NOT NULL
+)
+SELECT source, no AS session_no, user_name, bool_or(s) AS has_start, bool_or(d) AS has_started
+FROM ev WHERE no IS NOT NULL GROUP BY source, no, user_name
+HAVING bool_or(s) <> bool_or(d)
+"""
