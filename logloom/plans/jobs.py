@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import (anonymize, compare, counts, errors, lines as sel,
-                               parse, sessions)
+                               parse, quality, sessions)
 from logloom.session import fresh_dir
 from logloom.sources import tables
 from logloom.sources.text import read_text_by_source, write_text_by_source
@@ -187,3 +187,27 @@ def write_logs(spark: SparkSession, base: str, max_files: int = 4) -> DataFrame:
     clean = parse.dedupe_lines(_lines(spark, base)).select("line_id", "source", "line")
     write_text_by_source(clean, path, max_files=max_files)
     return read_text_by_source(spark, path)
+
+
+def unparsed_line_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.unparsed_line_report(_lines(spark, base))
+
+
+def redelivery_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.redelivery_report(_lines(spark, base))
+
+
+def late_lines(spark: SparkSession, base: str, threshold_s: int = 3600) -> DataFrame:
+    return quality.late_lines(_lines(spark, base), threshold_s)
+
+
+def source_activity_span(spark: SparkSession, base: str) -> DataFrame:
+    return quality.source_activity_span(_lines(spark, base))
+
+
+def silent_sources(spark: SparkSession, base: str) -> DataFrame:
+    return quality.silent_sources(_lines(spark, base), tables.log_sources(spark, base))
+
+
+def host_mismatch_lines(spark: SparkSession, base: str) -> DataFrame:
+    return quality.host_mismatch_lines(_lines(spark, base), tables.log_sources(spark, base))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from logloom.operators import (anonymize, compare, counts, errors, lines, parse,
-                               sessions)
+                               quality, sessions)
 from logloom.plans import jobs
 from tests.compare import assert_same_bag
 from tests.conftest import duck_for
@@ -49,6 +49,12 @@ CASES = {
     "pseudonym_map": (jobs.pseudonym_map, anonymize.PSEUDONYM_MAP_SQL),
     "anonymization_audit": (jobs.anonymization_audit, anonymize.ANONYMIZATION_AUDIT_SQL),
     "anonymize_logs": (jobs.anonymize_logs, anonymize.ANONYMIZE_LOGS_SQL),
+    "unparsed_line_report": (jobs.unparsed_line_report, quality.UNPARSED_LINE_REPORT_SQL),
+    "redelivery_report": (jobs.redelivery_report, quality.REDELIVERY_REPORT_SQL),
+    "late_lines": (jobs.late_lines, quality.LATE_LINES_SQL),
+    "source_activity_span": (jobs.source_activity_span, quality.SOURCE_ACTIVITY_SPAN_SQL),
+    "silent_sources": (jobs.silent_sources, quality.SILENT_SOURCES_SQL),
+    "host_mismatch_lines": (jobs.host_mismatch_lines, quality.HOST_MISMATCH_LINES_SQL),
 }
 
 
