@@ -9,10 +9,13 @@ fresh folder inside the shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.operators import (anonymize, compare, counts, errors, lines as sel,
                                parse, quality, sessions)
+from logloom.plans import incremental
 from logloom.session import fresh_dir
+from logloom.sources import files as raw_files
 from logloom.sources import tables
 from logloom.sources.text import read_text_by_source, write_text_by_source
 
@@ -211,3 +214,45 @@ def silent_sources(spark: SparkSession, base: str) -> DataFrame:
 
 def host_mismatch_lines(spark: SparkSession, base: str) -> DataFrame:
     return quality.host_mismatch_lines(_lines(spark, base), tables.log_sources(spark, base))
+
+
+def ingest_log_files(spark: SparkSession, base: str) -> DataFrame:
+    """Decode every stored raw file once; store the line table and the quarantine list."""
+    store, _ = raw_files.store_ingested(tables.log_files(spark, base), fresh_dir(spark, "ingest"))
+    return raw_files.file_lines(spark.read.parquet(store))
+
+
+def read_logs(spark: SparkSession, base: str) -> DataFrame:
+    return raw_files.read_logs(tables.log_files(spark, base))
+
+
+def ingest_file_report(spark: SparkSession, base: str) -> DataFrame:
+    return raw_files.ingest_file_report(tables.log_files(spark, base))
+
+
+def ingest_new_files(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest files not seen before into a stored line table; a second run finds none."""
+    state = fresh_dir(spark, "ingest_state")
+    files = tables.log_files(spark, base)
+    incremental.ingest_new_files(files, state)
+    incremental.ingest_new_files(files, state)
+    return incremental.ingested_lines(spark, state)
+
+
+def daily_activity_upsert(spark: SparkSession, base: str, batch_days: int = 14) -> DataFrame:
+    """Merge the delivered lines in arrival slices into a stored daily summary.
+
+    Slices are ``batch_days`` of ``received_at``; lines without arrival time
+    form the last slice.  Each slice is one merge; the stored summary after
+    all merges is returned.
+    """
+    state = fresh_dir(spark, "daily_activity")
+    lines = _lines(spark, base)
+    slice_no = F.floor(F.datediff(F.to_date("received_at"), F.lit("1970-01-01")) / batch_days)
+    keyed = lines.withColumn("_slice", slice_no)
+    slices = [r[0] for r in keyed.select("_slice").distinct().orderBy(F.asc_nulls_last("_slice"))
+              .collect()]
+    for s in slices:
+        cond = F.col("_slice").isNull() if s is None else F.col("_slice") == s
+        incremental.merge_daily_activity(keyed.where(cond).drop("_slice"), state)
+    return incremental.daily_summary(spark, state)
