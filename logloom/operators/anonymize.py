@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.operators.matching import whole_token_occurrences
 from logloom.operators.numbering import number_within
 from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
 from logloom.sources.text import write_text_by_source
@@ -132,6 +133,103 @@ def anonymize_logs(lines: DataFrame, path: str, max_files: int = 4, force: bool
     return AnonymizeResult(path=path, mapping=mapping, counts=counts, lines=anonymized)
 
 
+# ------------------------------------------------ dictionary kept across runs
+
+_PSEUDONYM_NUMBER = r"^user-([0-9]+)$"
+
+
+def merge_pseudonyms(lines: DataFrame, existing: DataFrame, prefix: str = PREFIX) -> DataFrame:
+    """Existing pseudonyms plus numbers for this run's new session users.
+
+    Existing (source, user_name) pairs keep their pseudonym (``is_new``
+    false).  New users of a source are numbered after the largest existing
+    number of that source, in the order of :func:`pseudonym_map`.
+    """
+    existing = existing.select("source", "user_name", "pseudonym").distinct()
+    current = session_user_order(lines)
+    new = current.join(existing, ["source", "user_name"], "left_anti")
+    top = (existing.groupBy("source")
+           .agg(F.max(F.regexp_extract("pseudonym", _PSEUDONYM_NUMBER, 1).try_cast("bigint"))
+                .alias("top")))
+    numbered = (number_within(new, "source", [F.desc("has_start"), F.asc("user_name")])
+                .join(top, "source", "left")
+                .select("source", "user_name",
+                        F.concat(F.lit(prefix),
+                                 (F.coalesce("top", F.lit(-1)) + F.col("position") + 1)
+                                 .cast("string")).alias("pseudonym"),
+                        F.lit(True).alias("is_new")))
+    return existing.withColumn("is_new", F.lit(False)).unionByName(numbered)
+
+
+def upsert_pseudonym_table(lines: DataFrame, path: str,
+                           seed: DataFrame | None = None) -> DataFrame:
+    """Add this run's new users to the stored dictionary at ``path``; return the merge.
+
+    The first run copies ``seed`` (a kept dictionary) into ``path``.  Later
+    runs only append new pairs, so no stored pseudonym ever changes and a
+    rerun over the same lines appends nothing.
+    """
+    spark = lines.sparkSession
+    try:
+        stored = spark.read.parquet(path)
+        first = False
+    except Exception:
+        if seed is None:
+            stored = spark.createDataFrame(
+                [], "source STRING, user_name STRING, pseudonym STRING, "
+                    "assigned_at TIMESTAMP_NTZ")
+        else:
+            stored = seed
+        first = True
+    merged = merge_pseudonyms(lines, stored).checkpoint(eager=True)
+    now = F.localtimestamp()
+    if first:
+        kept = (stored.select("source", "user_name", "pseudonym", "assigned_at")
+                .dropDuplicates(["source", "user_name"]))
+        kept.write.mode("errorifexists").parquet(path)
+    new = merged.where("is_new").select("source", "user_name", "pseudonym",
+                                        now.alias("assigned_at"))
+    new.write.mode("append").parquet(path)
+    return merged
+
+
+def anonymize_logs_stable(lines: DataFrame, dictionary_path: str, out_path: str,
+                          seed: DataFrame | None = None, max_files: int = 4) -> DataFrame:
+    """Store the merged dictionary first, then anonymize with it and write the text.
+
+    Pseudonyms come from the dictionary kept across runs, so a user keeps
+    the same pseudonym in every run.  Returns the anonymized lines.
+    """
+    merged = upsert_pseudonym_table(lines, dictionary_path, seed)
+    mapping = merged.select("source", "user_name", "pseudonym")
+    anonymized = anonymize_lines(lines, mapping)
+    write_text_by_source(anonymized, out_path, max_files=max_files)
+    return anonymized
+
+
+# ------------------------------------------------------------ re-identification
+
+def reidentification_check(lines: DataFrame, anonymized: DataFrame | None = None,
+                           mapping: DataFrame | None = None) -> DataFrame:
+    """Real session user names still readable as whole tokens in the anonymized output.
+
+    A name counts where it appears in a line of its own machine with neither
+    a letter, digit, '.', '_' nor '-' right before or after it
+    (case-sensitive).  Names are found by equi-joins on the lines' tokens,
+    not by pairing every line with every name.
+    """
+    mapping = pseudonym_map(lines) if mapping is None else mapping
+    fields = session_line_fields(lines)
+    anonymized = rewrite_session_lines(fields, mapping) if anonymized is None else anonymized
+    texts = anonymized.select("source", "line_id", F.col("line").alias("text"))
+    names = mapping.select("source", F.col("user_name").alias("name"))
+    hits = (whole_token_occurrences(texts, names)
+            .join(fields.select("line_id", "is_session"), "line_id"))
+    return (hits.groupBy("source", F.col("name").alias("user_name"))
+            .agg(F.count("*").alias("n_lines"),
+                 F.count_if("is_session").cast("bigint").alias("n_session_lines")))
+
+
 # Reference SQL (DuckDB dialect), over the parsed lines of PARSED_LINES_SQL.
 _PSEUDONYMS = """, users AS (
   SELECT source, user_name, bool_or(is_start) AS has_start FROM parsed
@@ -161,3 +259,47 @@ SELECT source, count(*) AS n_input, count(*) AS n_output,
        count(*) FILTER (WHERE (is_start OR is_started) AND user_name IS NULL) AS n_unparsed
 FROM parsed GROUP BY source
 """
+
+_MERGED = _PSEUDONYMS + """, existing AS (
+  SELECT DISTINCT source, user_name, pseudonym FROM user_pseudonyms
+), top AS (
+  SELECT source, max(CAST(nullif(regexp_extract(pseudonym, '^user-([0-9]+)$', 1), '') AS BIGINT))
+           AS top
+  FROM existing GROUP BY source
+), fresh AS (
+  SELECT u.source, u.user_name,
+         row_number() OVER (PARTITION BY u.source ORDER BY u.has_start DESC, u.user_name) AS j
+  FROM users u ANTI JOIN existing e USING (source, user_name)
+), merged AS (
+  SELECT source, user_name, pseudonym, false AS is_new FROM existing
+  UNION ALL
+  SELECT f.source, f.user_name, 'user-' || CAST(coalesce(t.top, -1) + f.j AS VARCHAR), true
+  FROM fresh f LEFT JOIN top t USING (source)
+)"""
+
+PSEUDONYM_MAP_MERGE_SQL = PARSED_LINES_SQL + _MERGED + """
+SELECT source, user_name, pseudonym, is_new FROM merged
+"""
+
+ANONYMIZE_LOGS_STABLE_SQL = PARSED_LINES_SQL + _MERGED + """
+SELECT p.line_id, p.source,
+       CASE WHEN (p.is_start OR p.is_started) AND m.pseudonym IS NOT NULL
+            THEN replace(p.line, p.user_name, m.pseudonym) ELSE p.line END AS line
+FROM parsed p LEFT JOIN merged m USING (source, user_name)
+"""
+
+REIDENTIFICATION_CHECK_SQL = PARSED_LINES_SQL + _PSEUDONYMS + r"""
+, out AS (
+  SELECT p.line_id, p.source, p.is_start OR p.is_started AS is_session,
+         CASE WHEN (p.is_start OR p.is_started) AND m.pseudonym IS NOT NULL
+              THEN replace(p.line, p.user_name, m.pseudonym) ELSE p.line END AS line
+  FROM parsed p LEFT JOIN pseudonyms m USING (source, user_name)
+)
+SELECT m.source, m.user_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE o.is_session) AS n_session_lines
+FROM pseudonyms m JOIN out o ON o.source = m.source
+ AND contains(o.line, m.user_name)
+ AND regexp_matches(o.line, '(^|[^\p{L}\p{Nd}._-])' || regexp_escape(m.user_name)
+                            || '($|[^\p{L}\p{Nd}._-])')
+GROUP BY m.source, m.user_name
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import parsing as P
+from logloom.operators.matching import name_occurrences
 from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
 
 
@@ -131,6 +132,30 @@ def unmatched_sessions(lines: DataFrame) -> DataFrame:
                     "user_name", "has_start", "has_started"))
 
 
+def substring_session_counts(lines: DataFrame) -> DataFrame:
+    """Per machine and session user: start lines mentioning the name anywhere, and exact starts.
+
+    ``n_substring`` counts lines with ``Starting Session`` whose text holds
+    the name anywhere (so ``ops`` also counts ``opsbot`` lines and hosts that
+    contain it); ``n_exact`` counts session starts of exactly that user.
+    The name search is an equi-join on line tokens, not a pairing of every
+    line with every name.
+    """
+    base = unique_lines(lines, "source", "line", "is_start", "user_name")
+    exact = (base.where(F.col("is_start") & F.col("user_name").isNotNull())
+             .groupBy("source", "user_name").agg(F.count("*").alias("n_exact")))
+    marked = (base.where(F.col("line").contains(P.START_MARK))
+              .select("source", "line_id", F.col("line").alias("text")))
+    names = exact.select("source", F.col("user_name").alias("name"))
+    found = (name_occurrences(marked, names)
+             .groupBy("source", F.col("name").alias("user_name"))
+             .agg(F.count("*").alias("n_substring")))
+    return (exact.join(found, ["source", "user_name"], "left")
+            .select("source", "user_name",
+                    F.coalesce("n_substring", F.lit(0)).cast("bigint").alias("n_substring"),
+                    "n_exact"))
+
+
 # Reference SQL (DuckDB dialect), over the parsed lines of PARSED_LINES_SQL.
 _STARTS = """, starts AS (
   SELECT * FROM parsed WHERE is_start AND user_name IS NOT NULL
@@ -189,3 +214,13 @@ SELECT source, no AS session_no, user_name, bool_or(s) AS has_start, bool_or(d)
 FROM ev WHERE no IS NOT NULL GROUP BY source, no, user_name
 HAVING bool_or(s) <> bool_or(d)
 """
+
+SUBSTRING_SESSION_COUNTS_SQL = PARSED_LINES_SQL + _STARTS + """
+, names AS (SELECT source, user_name, count(*) AS n_exact FROM starts GROUP BY ALL)
+SELECT n.source, n.user_name,
+       (SELECT count(*) FROM parsed p WHERE p.source = n.source
+          AND contains(p.line, 'Starting Session') AND contains(p.line, n.user_name))
+         AS n_substring,
+       n.n_exact
+FROM names n
+"""

@@ -256,3 +256,32 @@ def daily_activity_upsert(spark: SparkSession, base: str, batch_days: int = 14)
         cond = F.col("_slice").isNull() if s is None else F.col("_slice") == s
         incremental.merge_daily_activity(keyed.where(cond).drop("_slice"), state)
     return incremental.daily_summary(spark, state)
+
+
+def substring_session_counts(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.substring_session_counts(_lines(spark, base))
+
+
+def pseudonym_map_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert this run's users into a stored copy of the kept dictionary, twice.
+
+    The second run over the same lines adds nothing; the first run's merge
+    is returned.
+    """
+    path = fresh_dir(spark, "pseudonyms")
+    lines, seed = _lines(spark, base), tables.user_pseudonyms(spark, base)
+    merged = anonymize.upsert_pseudonym_table(lines, path, seed)
+    anonymize.upsert_pseudonym_table(lines, path)
+    return merged
+
+
+def anonymize_logs_stable(spark: SparkSession, base: str, max_files: int = 4) -> DataFrame:
+    """Anonymize with pseudonyms kept across runs and write one text folder per machine."""
+    lines = _lines(spark, base)
+    return anonymize.anonymize_logs_stable(
+        lines, fresh_dir(spark, "pseudonyms"), fresh_dir(spark, "anonymized_stable"),
+        seed=tables.user_pseudonyms(spark, base), max_files=max_files)
+
+
+def reidentification_check(spark: SparkSession, base: str) -> DataFrame:
+    return anonymize.reidentification_check(_lines(spark, base))

@@ -55,6 +55,12 @@ CASES = {
     "source_activity_span": (jobs.source_activity_span, quality.SOURCE_ACTIVITY_SPAN_SQL),
     "silent_sources": (jobs.silent_sources, quality.SILENT_SOURCES_SQL),
     "host_mismatch_lines": (jobs.host_mismatch_lines, quality.HOST_MISMATCH_LINES_SQL),
+    "substring_session_counts": (jobs.substring_session_counts,
+                                 sessions.SUBSTRING_SESSION_COUNTS_SQL),
+    "pseudonym_map_merge": (jobs.pseudonym_map_merge, anonymize.PSEUDONYM_MAP_MERGE_SQL),
+    "anonymize_logs_stable": (jobs.anonymize_logs_stable, anonymize.ANONYMIZE_LOGS_STABLE_SQL),
+    "reidentification_check": (jobs.reidentification_check,
+                               anonymize.REIDENTIFICATION_CHECK_SQL),
 }
 
 
