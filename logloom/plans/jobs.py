@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators import (anonymize, compare, counts, errors, lines as sel,
+from logloom.operators import (anonymize, approx, compare, counts, errors, lines as sel,
                                parse, quality, sessions)
-from logloom.plans import incremental
+from logloom.plans import analyses, incremental
 from logloom.session import fresh_dir
 from logloom.sources import files as raw_files
 from logloom.sources import tables
@@ -285,3 +285,25 @@ def anonymize_logs_stable(spark: SparkSession, base: str, max_files: int = 4) ->
 
 def reidentification_check(spark: SparkSession, base: str) -> DataFrame:
     return anonymize.reidentification_check(_lines(spark, base))
+
+
+def approx_distinct_users(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_users(_lines(spark, base))
+
+
+def approx_user_source_counts(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_user_source_counts(_lines(spark, base))
+
+
+def approx_top_error_messages(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    return approx.approx_top_error_messages(_lines(spark, base), k)
+
+
+def approx_hourly_error_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_hourly_error_quantiles(_lines(spark, base))
+
+
+def analysis_entry(spark: SparkSession, base: str) -> DataFrame:
+    """Reports of all nine numbered analyses over every machine, in one table."""
+    return analyses.run_all(_lines(spark, base), tables.log_sources(spark, base),
+                            out_path=fresh_dir(spark, "analysis_9"))
