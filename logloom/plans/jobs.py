@@ -18,6 +18,8 @@ from logloom.session import fresh_dir
 from logloom.sources import files as raw_files
 from logloom.sources import tables
 from logloom.sources.text import read_text_by_source, write_text_by_source
+from logloom.streaming import core as stream_core
+from logloom.streaming import queries as streams
 
 # user name counted by the single-user session count: the deployment account
 DEFAULT_USER = "deploy"
@@ -307,3 +309,83 @@ def analysis_entry(spark: SparkSession, base: str) -> DataFrame:
     """Reports of all nine numbered analyses over every machine, in one table."""
     return analyses.run_all(_lines(spark, base), tables.log_sources(spark, base),
                             out_path=fresh_dir(spark, "analysis_9"))
+
+
+# ------------------------------------------------------------------ streams
+# Each stream job reads the delivered-line table as a stream, runs until it
+# has caught up, and returns the result read back from its sink.
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = fresh_dir(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def _line_stream(spark: SparkSession, base: str) -> DataFrame:
+    stream_core.use_rocksdb_state(spark)
+    return stream_core.line_stream(spark, base, file_glob="log_lines.parquet")
+
+
+def stream_parse_logs(spark: SparkSession, base: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_parse")
+    streams.start_parse_logs(_line_stream(spark, base), out, cp)
+    return streams.read_table(spark, out, parse.PARSED_COLUMNS)
+
+
+def stream_dedupe_sink(spark: SparkSession, base: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_clean")
+    streams.start_dedupe_sink(_line_stream(spark, base), out, cp)
+    return streams.read_table(spark, out, ["line_id", "source", "path", "line", "received_at"])
+
+
+def stream_line_counts(spark: SparkSession, base: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_line_counts")
+    streams.start_line_counts(_line_stream(spark, base), out, cp)
+    return streams.read_line_counts(spark, out)
+
+
+def stream_sessions_per_user(spark: SparkSession, base: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_sessions")
+    streams.start_sessions_per_user(_line_stream(spark, base), out, cp)
+    return streams.read_sessions_per_user(spark, out)
+
+
+def stream_first_sessions(spark: SparkSession, base: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_first_sessions")
+    streams.start_first_sessions(_line_stream(spark, base), out, cp)
+    return streams.read_first_sessions(spark, out)
+
+
+def stream_shared_users(spark: SparkSession, base: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_shared_users")
+    streams.start_shared_users(_line_stream(spark, base), out, cp)
+    return streams.read_shared_users(spark, out)
+
+
+def stream_error_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_errors_hourly")
+    streams.start_error_counts_hourly(_line_stream(spark, base), out, cp)
+    return streams.read_error_counts_hourly(spark, out)
+
+
+def stream_error_bursts(spark: SparkSession, base: str, threshold: int = 20) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_error_bursts")
+    streams.start_error_bursts(_line_stream(spark, base), out, cp, threshold)
+    return streams.read_error_bursts(spark, out)
+
+
+def stream_top_error_messages_daily(spark: SparkSession, base: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_top_errors")
+    streams.start_top_error_messages_daily(_line_stream(spark, base), out, cp)
+    return streams.read_top_error_messages_daily(spark, out)
+
+
+def stream_anonymize_logs(spark: SparkSession, base: str) -> DataFrame:
+    """Anonymize the line stream, seeding the growing dictionary with the kept one."""
+    root = fresh_dir(spark, "stream_anonymize")
+    seed = (tables.user_pseudonyms(spark, base)
+            .select("source", "user_name", "pseudonym", "assigned_at")
+            .dropDuplicates(["source", "user_name"]))
+    seed.write.parquet(f"{root}/dictionary")
+    streams.start_anonymize_logs(_line_stream(spark, base), f"{root}/dictionary",
+                                 f"{root}/out", f"{root}/checkpoint")
+    return streams.read_anonymized(spark, f"{root}/out")
