@@ -96,29 +96,70 @@ def contains_ignoring_ascii_case(text: Column | str, keyword: str) -> Column:
     return F.regexp(_col(text), F.lit("(?i)" + quoted))
 
 
-def _month_number(token: Column) -> Column:
-    expr = None
-    for i, name in enumerate(MONTHS, start=1):
-        expr = (F.when(token == name, F.lit(i)) if expr is None
-                else expr.when(token == name, F.lit(i)))
-    return expr
+def _month_numbers() -> Column:
+    """Literal map from month abbreviation to month number."""
+    return F.create_map(*[x for i, name in enumerate(MONTHS, start=1)
+                          for x in (F.lit(name), F.lit(i))])
+
+
+def header_stages(line: Column | str = "line") -> list[dict[str, Column]]:
+    """Projections that read the header once: the header text, its tokens, the pieces.
+
+    Each regex call decodes the whole line, so the header is matched once
+    and its short text split into tokens; month number, day, time token,
+    host and header length come from those.  Apply the stages as successive
+    ``select``s: each stage uses the previous one's columns more than once,
+    so the optimizer keeps them apart instead of repeating the regex.
+    """
+    line = _col(line)
+    return [
+        {"_h_text": F.regexp_extract(line, HEADER_PATTERN, 0)},
+        {"_h_tokens": F.split(F.col("_h_text"), " +"), "_h_len": F.length("_h_text")},
+        {"_h_month": _month_numbers()[F.get(F.col("_h_tokens"), 0)],
+         "_h_day": F.get(F.col("_h_tokens"), 1).try_cast("int"),
+         "_h_time": F.get(F.col("_h_tokens"), 2),
+         "_h_host": F.get(F.col("_h_tokens"), 3),
+         "_h_len": F.col("_h_len")},
+    ]
+
+
+def header_fields(line: Column | str = "line") -> dict[str, Column]:
+    """The header pieces as self-contained expressions (for single-column use)."""
+    line = _col(line)
+    return {
+        "_h_month": _month_numbers()[F.regexp_extract(line, HEADER_PATTERN, 1)],
+        "_h_day": F.regexp_extract(line, HEADER_PATTERN, 2).try_cast("int"),
+        "_h_time": F.regexp_extract(line, HEADER_PATTERN, 3),
+        "_h_host": F.regexp_extract(line, HEADER_PATTERN, 4),
+        "_h_len": F.length(F.regexp_extract(line, HEADER_PATTERN, 0)),
+    }
+
+
+def event_ts_from(month: Column, day: Column, time: Column, received_at: Column) -> Column:
+    """Event time from header pieces; the year is the arrival year, one less when the
+    month lies after the arrival month.  NULL for an invalid date or time.
+
+    Validity is checked up front (the day against the month's length), and
+    the time is added to midnight as whole seconds, which avoids the
+    decimal arithmetic of building a timestamp from fractional seconds.
+    """
+    well_formed = time.rlike(TIME_PATTERN)
+    hh = F.substring(time, 1, 2).try_cast("int")
+    mi = F.substring(time, 4, 2).try_cast("int")
+    ss = F.substring(time, 7, 2).try_cast("int")
+    year = F.year(received_at) - (month > F.month(received_at)).cast("int")
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    valid = (well_formed & (hh < 24) & (mi < 60) & (ss < 60)
+             & (day >= 1) & (day <= month_days))
+    midnight = F.make_date(year, month, day).cast("timestamp_ntz")
+    return F.when(valid, F.timestamp_add("SECOND", hh * 3600 + mi * 60 + ss, midnight))
 
 
 def event_ts(line: Column | str = "line",
              received_at: Column | str = "received_at") -> Column:
     """Event time from the header, its year taken from the arrival time."""
-    line, received_at = _col(line), _col(received_at)
-    month = _month_number(F.regexp_extract(line, HEADER_PATTERN, 1))
-    day = F.regexp_extract(line, HEADER_PATTERN, 2).try_cast("int")
-    time = F.regexp_extract(line, HEADER_PATTERN, 3)
-    hh = F.regexp_extract(time, TIME_PATTERN, 1).try_cast("int")
-    mi = F.regexp_extract(time, TIME_PATTERN, 2).try_cast("int")
-    ss = F.regexp_extract(time, TIME_PATTERN, 3).try_cast("int")
-    arrival_month = F.month(received_at)
-    year = F.year(received_at) - F.when(month > arrival_month, 1).otherwise(0)
-    valid = month.isNotNull() & (hh < 24) & (mi < 60) & (ss < 60)
-    ts = F.try_make_timestamp_ntz(year, month, day, hh, mi, ss)
-    return F.when(valid & received_at.isNotNull(), ts)
+    h = header_fields(line)
+    return event_ts_from(h["_h_month"], h["_h_day"], h["_h_time"], _col(received_at))
 
 
 def process_tag(message_col: Column | str = "message") -> Column:

@@ -27,7 +27,7 @@ PARSED_COLUMNS = ["line_id", "source", "line", "host", "user_name", "message",
 
 def parsed_columns(line: Column | str = "line",
                    received_at: Column | str = "received_at") -> dict[str, Column]:
-    """The derived fields of one line, by name."""
+    """The derived fields of one line, by name, each as a self-contained expression."""
     return {
         "host": P.host(line),
         "user_name": P.user_name(line),
@@ -40,11 +40,31 @@ def parsed_columns(line: Column | str = "line",
 
 
 def parse(lines: DataFrame) -> DataFrame:
-    """Add the parsed fields to delivered lines; copies are kept."""
-    fields = parsed_columns()
+    """Add the parsed fields to delivered lines; copies are kept.
+
+    The header is read once per line (see ``header_stages``); host, message
+    and event time are derived from its pieces.
+    """
+    staged = lines
+    keep = list(lines.columns)
+    for stage in P.header_stages("line"):
+        staged = staged.select(*keep, *[c.alias(n) for n, c in stage.items()])
+        keep = [c for c in keep if c not in stage]
+    line = F.col("line")
+    fields = {
+        "host": F.nullif(F.col("_h_host"), F.lit("")),
+        "user_name": P.user_name(line),
+        "message": F.btrim(F.substring(line, F.col("_h_len") + 1, 1 << 30),
+                           F.lit(P.CONTROL_AND_SPACE)),
+        "is_start": P.is_start(line),
+        "is_started": P.is_started(line),
+        "is_error": P.is_error(line),
+        "event_ts": P.event_ts_from(F.col("_h_month"), F.col("_h_day"), F.col("_h_time"),
+                                    F.col("received_at")),
+    }
     cols = [fields[c].alias(c) if c in fields else F.col(c) for c in PARSED_COLUMNS]
     extra = [c for c in lines.columns if c not in PARSED_COLUMNS]
-    return lines.select(*cols, *extra)
+    return staged.select(*cols, *extra)
 
 
 def unique_lines(lines: DataFrame, *columns: str) -> DataFrame:
