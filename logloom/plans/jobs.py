@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators import (anonymize, approx, compare, counts, errors, lines as sel,
-                               parse, quality, sessions)
+from logloom.operators import (anonymize, approx, compare, counts, errors, graph,
+                               lines as sel, models, parse, quality, sessions)
 from logloom.plans import analyses, incremental
 from logloom.session import fresh_dir
 from logloom.sources import files as raw_files
@@ -389,3 +389,23 @@ def stream_anonymize_logs(spark: SparkSession, base: str) -> DataFrame:
     streams.start_anonymize_logs(_line_stream(spark, base), f"{root}/dictionary",
                                  f"{root}/out", f"{root}/checkpoint")
     return streams.read_anonymized(spark, f"{root}/out")
+
+
+def error_template_mining(spark: SparkSession, base: str) -> DataFrame:
+    return models.error_template_mining(_lines(spark, base))
+
+
+def error_rate_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    return models.error_rate_anomalies(_lines(spark, base))
+
+
+def login_time_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    return models.login_time_anomalies(_lines(spark, base))
+
+
+def error_count_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return models.error_count_forecast(_lines(spark, base))
+
+
+def user_host_components(spark: SparkSession, base: str) -> DataFrame:
+    return graph.user_host_components(_lines(spark, base))
