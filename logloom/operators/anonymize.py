@@ -35,15 +35,25 @@ def session_line_fields(lines: DataFrame) -> DataFrame:
 
 def session_user_order(lines: DataFrame) -> DataFrame:
     """Distinct session users per machine with ``has_start``."""
-    return (unique_lines(lines, "source", "user_name", "is_start", "is_started")
-            .where((F.col("is_start") | F.col("is_started")) & F.col("user_name").isNotNull())
+    return users_from_fields(unique_lines(lines, "source", "user_name", "is_start",
+                                          "is_started")
+                             .withColumn("is_session", F.col("is_start") | F.col("is_started")))
+
+
+def users_from_fields(fields: DataFrame) -> DataFrame:
+    """Distinct session users per machine with ``has_start``, from unique parsed lines."""
+    return (fields.where(F.col("is_session") & F.col("user_name").isNotNull())
             .groupBy("source", "user_name")
             .agg(F.bool_or("is_start").alias("has_start")))
 
 
 def pseudonym_map(lines: DataFrame, prefix: str = PREFIX) -> DataFrame:
     """One row per (source, user_name) with its pseudonym, gap-free from ``user-0``."""
-    users = session_user_order(lines)
+    return number_users(session_user_order(lines), prefix)
+
+
+def number_users(users: DataFrame, prefix: str = PREFIX) -> DataFrame:
+    """Pseudonyms for ``source, user_name, has_start`` rows in dictionary order."""
     numbered = number_within(users, "source", [F.desc("has_start"), F.asc("user_name")])
     return numbered.select("source", "user_name",
                            F.concat(F.lit(prefix), F.col("position").cast("string"))
@@ -81,14 +91,19 @@ def anonymization_audit(lines: DataFrame, anonymized: DataFrame | None = None) -
     unchanged and may still hold a name.
     """
     fields = session_line_fields(lines)
+    if anonymized is None:
+        anonymized = rewrite_session_lines(fields, number_users(users_from_fields(fields)))
+    return audit_from_fields(fields, anonymized)
+
+
+def audit_from_fields(fields: DataFrame, anonymized: DataFrame) -> DataFrame:
+    """The audit of :func:`anonymization_audit` from unique parsed lines."""
     inputs = (fields.groupBy("source")
               .agg(F.count("*").alias("n_input"),
                    F.count_if(F.col("is_session") & F.col("user_name").isNotNull())
                    .cast("bigint").alias("n_rewritten"),
                    F.count_if(F.col("is_session") & F.col("user_name").isNull())
                    .cast("bigint").alias("n_unparsed")))
-    if anonymized is None:
-        anonymized = anonymize_lines(lines)
     outputs = anonymized.groupBy("source").agg(F.count("*").alias("n_output"))
     return (inputs.join(outputs, "source", "left")
             .select("source", "n_input",
@@ -118,16 +133,23 @@ def anonymize_logs(lines: DataFrame, path: str, max_files: int = 4, force: bool
     unless ``force``.  The pseudonym map is stored as Parquet in
     ``path/_pseudonyms`` (a folder text readers skip) and returned with the
     per-machine counts.
+
+    The unique parsed lines are checkpointed once to the shared folder; the
+    dictionary, the check for unparsed lines, the rewrite and the counts all
+    read that copy instead of scanning and de-duplicating the input again.
     """
-    mapping = pseudonym_map(lines) if mapping is None else mapping
+    fields = session_line_fields(lines).checkpoint(eager=True)
+    if mapping is None:
+        mapping = number_users(users_from_fields(fields))
     mapping = mapping.checkpoint(eager=True)
-    anonymized = anonymize_lines(lines, mapping)
-    counts = anonymization_audit(lines, anonymized)
+    anonymized = rewrite_session_lines(fields, mapping)
+    counts = audit_from_fields(fields, anonymized)
     if not force:
-        unparsed = counts.agg(F.coalesce(F.sum("n_unparsed"), F.lit(0))).first()[0]
+        unparsed = (fields.where(F.col("is_session") & F.col("user_name").isNull())
+                    .limit(1).count())
         if unparsed:
             raise UnparsedSessionLines(
-                f"{unparsed} session lines have no readable user; pass force=True to write")
+                "session lines without a readable user exist; pass force=True to write")
     write_text_by_source(anonymized, path, max_files=max_files)
     mapping.write.mode("errorifexists").parquet(f"{path}/_pseudonyms")
     return AnonymizeResult(path=path, mapping=mapping, counts=counts, lines=anonymized)

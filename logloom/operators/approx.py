@@ -28,7 +28,8 @@ def approx_distinct_users(lines: DataFrame, lg_entries: int = LG_ENTRIES) -> Dat
     Redelivered copies carry the same user, so distinct counting needs no
     de-duplication shuffle: the sketch is built straight from the scan.
     """
-    starts = (parse(lines).where(F.col("is_start") & F.col("user_name").isNotNull())
+    starts = (parse(lines, ["source", "user_name", "is_start"])
+              .where(F.col("is_start") & F.col("user_name").isNotNull())
               .select("source", "user_name"))
     return (starts.groupBy("source")
             .agg(F.theta_sketch_agg("user_name", lg_entries).alias("sketch"))
@@ -38,7 +39,8 @@ def approx_distinct_users(lines: DataFrame, lg_entries: int = LG_ENTRIES) -> Dat
 
 def approx_user_source_counts(lines: DataFrame, lg_entries: int = LG_ENTRIES) -> DataFrame:
     """Estimated number of machines each user started sessions on."""
-    starts = (parse(lines).where(F.col("is_start") & F.col("user_name").isNotNull())
+    starts = (parse(lines, ["source", "user_name", "is_start"])
+              .where(F.col("is_start") & F.col("user_name").isNotNull())
               .select("source", "user_name"))
     return (starts.groupBy("user_name")
             .agg(F.theta_sketch_agg("source", lg_entries).alias("sketch"))

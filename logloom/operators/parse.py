@@ -39,32 +39,54 @@ def parsed_columns(line: Column | str = "line",
     }
 
 
-def parse(lines: DataFrame) -> DataFrame:
+def _materialize(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Add ``fields`` through a one-row generator.
+
+    The optimizer inlines projected expressions into every filter pushed
+    below them; a filter cannot pass the generator that produces the
+    columns it uses, so it sees the finished fields instead of a copy of
+    the header regex per reference.
+    """
+    row = F.struct(*[c.alias(n) for n, c in fields.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
+HEADER_FIELDS = {"host", "message", "event_ts"}
+
+
+def parse(lines: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Add the parsed fields to delivered lines; copies are kept.
 
-    The header is read once per line (see ``header_stages``); host, message
-    and event time are derived from its pieces.
+    The header is read once per line (see ``header_stages``) and only when
+    one of ``fields`` (all by default) needs it; host, message and event
+    time are derived from its pieces.
     """
+    wanted = list(PARSED_COLUMNS) if fields is None else list(fields)
     staged = lines
     keep = list(lines.columns)
-    for stage in P.header_stages("line"):
-        staged = staged.select(*keep, *[c.alias(n) for n, c in stage.items()])
-        keep = [c for c in keep if c not in stage]
+    header = HEADER_FIELDS & set(wanted)
+    if header:
+        for stage in P.header_stages("line"):
+            staged = _materialize(staged, keep, stage)
+            keep = [c for c in keep if c not in stage]
     line = F.col("line")
-    fields = {
-        "host": F.nullif(F.col("_h_host"), F.lit("")),
-        "user_name": P.user_name(line),
-        "message": F.btrim(F.substring(line, F.col("_h_len") + 1, 1 << 30),
-                           F.lit(P.CONTROL_AND_SPACE)),
-        "is_start": P.is_start(line),
-        "is_started": P.is_started(line),
-        "is_error": P.is_error(line),
-        "event_ts": P.event_ts_from(F.col("_h_month"), F.col("_h_day"), F.col("_h_time"),
-                                    F.col("received_at")),
+    derived = {
+        "user_name": lambda: P.user_name(line),
+        "is_start": lambda: P.is_start(line),
+        "is_started": lambda: P.is_started(line),
+        "is_error": lambda: P.is_error(line),
+        "host": lambda: F.nullif(F.col("_h_host"), F.lit("")),
+        "message": lambda: F.btrim(F.substring(line, F.col("_h_len") + 1, 1 << 30),
+                                   F.lit(P.CONTROL_AND_SPACE)),
+        "event_ts": lambda: P.event_ts_from(F.col("_h_month"), F.col("_h_day"),
+                                            F.col("_h_time"), F.col("received_at")),
     }
-    cols = [fields[c].alias(c) if c in fields else F.col(c) for c in PARSED_COLUMNS]
-    extra = [c for c in lines.columns if c not in PARSED_COLUMNS]
-    return staged.select(*cols, *extra)
+    if fields is None:
+        cols = [derived[c]().alias(c) if c in derived else F.col(c) for c in PARSED_COLUMNS]
+        extra = [c for c in lines.columns if c not in PARSED_COLUMNS]
+        return staged.select(*cols, *extra)
+    return staged.select(*[derived[c]().alias(c) if c in derived else F.col(c)
+                           for c in wanted])
 
 
 def unique_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -74,7 +96,7 @@ def unique_lines(lines: DataFrame, *columns: str) -> DataFrame:
     de-duplication by the optimizer, so only matching lines are shuffled.
     """
     names = ["line_id"] + [c for c in columns if c != "line_id"]
-    return parse(lines).select(*names).distinct()
+    return parse(lines, names).distinct()
 
 
 def parse_logs(lines: DataFrame) -> DataFrame:

@@ -369,8 +369,8 @@ def stream_error_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_error_bursts(spark: SparkSession, base: str, threshold: int = 20) -> DataFrame:
     out, cp = _stream_dirs(spark, "stream_error_bursts")
-    streams.start_error_bursts(_line_stream(spark, base), out, cp, threshold)
-    return streams.read_error_bursts(spark, out)
+    streams.start_error_bursts(_line_stream(spark, base), out, cp)
+    return streams.read_error_bursts(spark, out, threshold)
 
 
 def stream_top_error_messages_daily(spark: SparkSession, base: str) -> DataFrame:

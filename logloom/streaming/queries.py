@@ -22,6 +22,7 @@ from logloom.operators.parse import PARSED_COLUMNS, parse
 from logloom.operators.sessions import top_k_per_group
 from logloom.streaming.core import (dedupe_lines, read_upsert_log, run_until_caught_up,
                                     upsert_log_writer)
+from logloom.streaming.windows import ARRIVAL_DAY, sum_arrival_days, with_arrival_clock
 
 MAX_DELAY = "1 day"
 
@@ -72,7 +73,7 @@ def read_line_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def start_sessions_per_user(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Running session-start count per machine and user."""
-    starts = (parse(dedupe_lines(stream))
+    starts = (parse(dedupe_lines(stream), ["source", "user_name", "is_start"])
               .where(F.col("is_start") & F.col("user_name").isNotNull()))
     _upsert(starts.groupBy("source", "user_name").agg(F.count("*").alias("n_sessions")),
             out, checkpoint)
@@ -105,7 +106,8 @@ def start_shared_users(stream: DataFrame, out: str, checkpoint: str) -> None:
     Distinct (user, machine) pairs are kept in state; copies of a line add
     no new pair, so no line-id state is needed.
     """
-    pairs = (parse(stream).where(F.col("is_start") & F.col("user_name").isNotNull())
+    pairs = (parse(stream, ["source", "user_name", "is_start"])
+             .where(F.col("is_start") & F.col("user_name").isNotNull())
              .select("user_name", "source").dropDuplicates(["user_name", "source"]))
     _upsert(pairs.groupBy("user_name").agg(F.count("*").alias("n_sources")), out, checkpoint)
 
@@ -115,50 +117,61 @@ def read_shared_users(spark: SparkSession, out: str) -> DataFrame:
             .where(F.col("n_sources") >= 2).select("user_name", "n_sources"))
 
 
-def start_error_counts_hourly(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Lines and errors per machine and event-time hour, on-time lines only."""
-    timed = _on_time(parse(dedupe_lines(stream)))
-    hourly = (timed.groupBy("source", F.date_trunc("hour", "event_ts").alias("window_start"))
+def start_error_counts_hourly(stream: DataFrame, out: str, checkpoint: str,
+                              slack: str = "1 day") -> None:
+    """Lines and errors per machine and event-time hour, on-time lines only.
+
+    Partials are kept per arrival day and dropped from the state once the
+    arrival watermark (latest arrival minus ``slack``) passes that day; see
+    :mod:`logloom.streaming.windows`.
+    """
+    timed = with_arrival_clock(_on_time(parse(dedupe_lines(stream))), slack)
+    hourly = (timed.groupBy("source", F.date_trunc("hour", "event_ts").alias("window_start"),
+                            ARRIVAL_DAY)
               .agg(F.count("*").alias("n_lines"),
                    F.count_if("is_error").cast("bigint").alias("n_errors")))
-    _upsert(hourly, out, checkpoint)
+    _upsert(hourly.withColumn(ARRIVAL_DAY, F.col(ARRIVAL_DAY + ".start")), out, checkpoint)
 
 
 def read_error_counts_hourly(spark: SparkSession, out: str) -> DataFrame:
-    return read_upsert_log(spark, out, ["source", "window_start"])
+    partials = read_upsert_log(spark, out, ["source", "window_start", ARRIVAL_DAY])
+    return sum_arrival_days(partials, ["source", "window_start"], ["n_lines", "n_errors"])
 
 
 def start_error_bursts(stream: DataFrame, out: str, checkpoint: str,
-                       threshold: int = 20) -> None:
-    """Five-minute event-time windows in which a machine logs at least ``threshold`` errors.
+                       slack: str = "1 day") -> None:
+    """Error counts per machine and five-minute event-time window, for burst alerts.
 
-    Only windows at or over the threshold are written, keyed by (machine,
-    window), so an alert appears once in the result however often its
-    count grows.
+    Counts are kept per arrival day like the hourly counts; the alert
+    threshold applies to the window's total when read, so each alert is
+    one row however often its count grew.
     """
-    errors = _on_time(parse(dedupe_lines(stream))).where("is_error")
+    errors = with_arrival_clock(_on_time(parse(dedupe_lines(stream))), slack).where("is_error")
     five = F.window("event_ts", "5 minutes")
-    bursts = (errors.groupBy("source", five.alias("w"))
-              .agg(F.count("*").alias("n_errors"))
-              .where(F.col("n_errors") >= threshold)
-              .select("source", F.col("w.start").alias("window_start"), "n_errors"))
-    _upsert(bursts, out, checkpoint)
+    counts = (errors.groupBy("source", five.start.alias("window_start"), ARRIVAL_DAY)
+              .agg(F.count("*").alias("n_errors")))
+    _upsert(counts.withColumn(ARRIVAL_DAY, F.col(ARRIVAL_DAY + ".start")), out, checkpoint)
 
 
-def read_error_bursts(spark: SparkSession, out: str) -> DataFrame:
-    return read_upsert_log(spark, out, ["source", "window_start"])
+def read_error_bursts(spark: SparkSession, out: str, threshold: int = 20) -> DataFrame:
+    partials = read_upsert_log(spark, out, ["source", "window_start", ARRIVAL_DAY])
+    return (sum_arrival_days(partials, ["source", "window_start"], ["n_errors"])
+            .where(F.col("n_errors") >= threshold))
 
 
-def start_top_error_messages_daily(stream: DataFrame, out: str, checkpoint: str) -> None:
+def start_top_error_messages_daily(stream: DataFrame, out: str, checkpoint: str,
+                                   slack: str = "1 day") -> None:
     """Running error-message counts per machine and event day (ranked when read)."""
-    errors = _on_time(parse(dedupe_lines(stream))).where("is_error")
-    counts = (errors.groupBy("source", F.to_date("event_ts").alias("day"), "message")
+    errors = with_arrival_clock(_on_time(parse(dedupe_lines(stream))), slack).where("is_error")
+    counts = (errors.groupBy("source", F.to_date("event_ts").alias("day"), "message",
+                             ARRIVAL_DAY)
               .agg(F.count("*").alias("n")))
-    _upsert(counts, out, checkpoint)
+    _upsert(counts.withColumn(ARRIVAL_DAY, F.col(ARRIVAL_DAY + ".start")), out, checkpoint)
 
 
 def read_top_error_messages_daily(spark: SparkSession, out: str, k: int = 5) -> DataFrame:
-    counts = read_upsert_log(spark, out, ["source", "day", "message"])
+    partials = read_upsert_log(spark, out, ["source", "day", "message", ARRIVAL_DAY])
+    counts = sum_arrival_days(partials, ["source", "day", "message"], ["n"])
     return top_k_per_group(counts, ["source", "day"], [F.desc("n"), F.asc("message")], k,
                            ["source", "day", "rank", "message", "n"])
 
@@ -182,7 +195,9 @@ def start_anonymize_logs(stream: DataFrame, dictionary: str, out: str, checkpoin
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = (parse(batch).withColumn("is_session", F.col("is_start") | F.col("is_started"))
+        parsed = (parse(batch, ["line_id", "source", "line", "user_name", "is_start",
+                                "is_started"])
+                  .withColumn("is_session", F.col("is_start") | F.col("is_started"))
                   .select("line_id", "source", "line", "user_name", "is_start",
                           "is_session")).checkpoint(eager=True)
         known = spark.read.parquet(dictionary).select("source", "user_name", "pseudonym")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -72,7 +74,9 @@ def test_first_sessions(spark, arrivals, tmp_path, lines):
 
 
 def test_error_counts_hourly(spark, arrivals, tmp_path, lines):
-    out = run_in_slices(spark, arrivals, tmp_path, queries.start_error_counts_hourly)
+    # the odd table is far out of arrival order, so no arrival day may be evicted here
+    out = run_in_slices(spark, arrivals, tmp_path, queries.start_error_counts_hourly,
+                        slack="3650 days")
     want = (on_time(parse.parse_logs(lines))
             .groupBy("source", F.date_trunc("hour", "event_ts"))
             .agg(F.count("*"), F.count_if("is_error")))
@@ -80,17 +84,19 @@ def test_error_counts_hourly(spark, arrivals, tmp_path, lines):
 
 
 def test_error_bursts(spark, arrivals, tmp_path, lines):
-    out = run_in_slices(spark, arrivals, tmp_path, queries.start_error_bursts, threshold=3)
+    out = run_in_slices(spark, arrivals, tmp_path, queries.start_error_bursts,
+                        slack="3650 days")
     want = (on_time(parse.parse_logs(lines)).where("is_error")
             .groupBy("source", F.window("event_ts", "5 minutes").start.alias("w"))
             .agg(F.count("*").alias("n")).where("n >= 3"))
-    got = queries.read_error_bursts(spark, out)
+    got = queries.read_error_bursts(spark, out, threshold=3)
     assert got.count() > 0
     assert_same_bag(got, spark_rows(want))
 
 
 def test_top_error_messages_daily(spark, arrivals, tmp_path, lines):
-    out = run_in_slices(spark, arrivals, tmp_path, queries.start_top_error_messages_daily)
+    out = run_in_slices(spark, arrivals, tmp_path, queries.start_top_error_messages_daily,
+                        slack="3650 days")
     daily = (on_time(parse.parse_logs(lines)).where("is_error")
              .groupBy("source", F.to_date("event_ts").alias("day"), "message")
              .agg(F.count("*").alias("n")))
@@ -140,3 +146,31 @@ def test_anonymize_keeps_pseudonyms_and_grows_without_gaps(spark, arrivals, tmp_
     want = anonymize.rewrite_session_lines(anonymize.session_line_fields(lines),
                                            final.select("source", "user_name", "pseudonym"))
     assert_same_bag(got, spark_rows(want))
+
+
+def test_windows_close_on_the_arrival_clock(spark, tmp_path):
+    """A window stops counting once lines arriving a day after it are read."""
+    # made-up lines: two on-time errors for 10:00, then a line arriving three days
+    # later moves the arrival clock, then a disordered on-time line for 10:00
+    rows = [
+        (1, "web-1", "/var/log/syslog", "Dec  1 10:05:00 web1 app: error one",
+         "2026-12-01 10:06:00"),
+        (2, "web-1", "/var/log/syslog", "Dec  1 10:07:00 web1 app: error two",
+         "2026-12-01 10:08:00"),
+        (3, "web-1", "/var/log/syslog", "Dec  4 12:00:00 web1 app: ok", "2026-12-04 12:00:01"),
+        (4, "web-1", "/var/log/syslog", "Dec  1 10:09:00 web1 app: error three",
+         "2026-12-01 10:10:00"),
+    ]
+    frame = pd.DataFrame(rows, columns=["line_id", "source", "path", "line", "received_at"])
+    frame["received_at"] = pd.to_datetime(frame["received_at"]).astype("datetime64[us]")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    for i, part in enumerate([[0, 1], [2], [3]]):
+        table = pa.Table.from_pandas(frame.iloc[part], preserve_index=False)
+        pq.write_table(table, feed / f"part-{i}.parquet")
+        queries.start_error_counts_hourly(core.line_stream(spark, str(feed)), out, cp,
+                                          slack="1 hour")
+    got = {(r["window_start"].day, r["window_start"].hour, r["n_lines"], r["n_errors"])
+           for r in queries.read_error_counts_hourly(spark, out).collect()}
+    assert got == {(1, 10, 2, 2), (4, 12, 1, 0)}
