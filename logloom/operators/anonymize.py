@@ -240,8 +240,9 @@ def reidentification_check(lines: DataFrame, anonymized: DataFrame | None = None
     (case-sensitive).  Names are found by equi-joins on the lines' tokens,
     not by pairing every line with every name.
     """
-    mapping = pseudonym_map(lines) if mapping is None else mapping
-    fields = session_line_fields(lines)
+    # one de-duplicated copy feeds the dictionary, the rewrite and the session flags
+    fields = session_line_fields(lines).checkpoint(eager=True)
+    mapping = number_users(users_from_fields(fields)) if mapping is None else mapping
     anonymized = rewrite_session_lines(fields, mapping) if anonymized is None else anonymized
     texts = anonymized.select("source", "line_id", F.col("line").alias("text"))
     names = mapping.select("source", F.col("user_name").alias("name"))

@@ -25,20 +25,6 @@ PARSED_COLUMNS = ["line_id", "source", "line", "host", "user_name", "message",
                   "is_start", "is_started", "is_error", "event_ts", "received_at"]
 
 
-def parsed_columns(line: Column | str = "line",
-                   received_at: Column | str = "received_at") -> dict[str, Column]:
-    """The derived fields of one line, by name, each as a self-contained expression."""
-    return {
-        "host": P.host(line),
-        "user_name": P.user_name(line),
-        "message": P.message(line),
-        "is_start": P.is_start(line),
-        "is_started": P.is_started(line),
-        "is_error": P.is_error(line),
-        "event_ts": P.event_ts(line, received_at),
-    }
-
-
 def _materialize(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
     """Add ``fields`` through a one-row generator.
 
