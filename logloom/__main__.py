@@ -1,9 +1,12 @@
 """Command line: run one numbered analysis over a folder of stored tables.
 
     python -m logloom -q 4 --tables /data/logs [--machines web-01,db-02] [--out DIR]
+    python -m logloom -q 6 --logs iliad=/logs/iliad --logs odyssey=/logs/odyssey
 
-Prints the report rows (analysis, source, item, value).  Analysis 9 writes
-the anonymized logs to ``--out`` (which must not exist yet).
+``--tables`` names a folder of stored Parquet tables; ``--logs`` names raw
+syslog directories (or globs), one per machine.  Prints the report rows
+(analysis, source, item, value).  Analysis 9 writes the anonymized logs to
+``--out`` (which must not exist yet).
 """
 
 from __future__ import annotations
@@ -13,13 +16,17 @@ import argparse
 from logloom.plans.analyses import NAMES, run_analysis
 from logloom.session import build_session
 from logloom.sources import tables
+from logloom.sources.text import read_log_dirs
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="logloom", description=__doc__.splitlines()[0])
     parser.add_argument("-q", type=int, required=True, choices=sorted(NAMES),
                         help="analysis number")
-    parser.add_argument("--tables", required=True, help="folder of the stored tables")
+    inputs = parser.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--tables", help="folder of the stored tables")
+    inputs.add_argument("--logs", action="append", metavar="MACHINE=PATH",
+                        help="raw log directory or glob of one machine (repeatable)")
     parser.add_argument("--machines", default="", help="comma-separated machines (default all)")
     parser.add_argument("--user", default="deploy", help="user name of analysis 2")
     parser.add_argument("--out", default=None, help="output folder of analysis 9")
@@ -27,8 +34,13 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     machines = [m for m in args.machines.split(",") if m] or None
-    report = run_analysis(args.q, tables.log_lines(spark, args.tables),
-                          tables.log_sources(spark, args.tables), machines, args.user, args.out)
+    if args.logs:
+        paths = dict(item.split("=", 1) for item in args.logs)
+        lines, registry = read_log_dirs(spark, paths), None
+    else:
+        lines = tables.log_lines(spark, args.tables)
+        registry = tables.log_sources(spark, args.tables)
+    report = run_analysis(args.q, lines, registry, machines, args.user, args.out)
     for row in report.toLocalIterator():
         print("\t".join("" if v is None else str(v) for v in row))
     return 0

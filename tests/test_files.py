@@ -9,6 +9,7 @@ import pytest
 
 from logloom.plans import jobs
 from logloom.sources import files as raw_files
+from logloom.sources.text import read_log_dirs
 from tests.compare import assert_same_bag
 
 SCHEMA = ("file_id BIGINT, source STRING, path STRING, modified_at TIMESTAMP_NTZ, "
@@ -119,3 +120,22 @@ def test_incremental_ingest_resumes_without_duplicates(spark, odd_files, tmp_pat
     assert_same_bag(got, [tuple(r) for r in raw_files.ingest_log_files(odd_files).collect()])
     quarantined = [r["path"] for r in incremental.ingested_quarantine(spark, state).collect()]
     assert quarantined == ["web-01/part-00003.gz"]
+
+
+def test_log_directories_read_like_raw_files(spark, tmp_path):
+    # made-up log directories: plain, gzip with CRLF, a marker file and a bad byte
+    alpha, beta = tmp_path / "alpha", tmp_path / "beta"
+    alpha.mkdir()
+    beta.mkdir()
+    (alpha / "part-00000").write_bytes(
+        b"Feb 10 08:00:01 alpha systemd: Starting Session 1 of user ann.\n\nbad \xff\n")
+    (alpha / "_SUCCESS").write_bytes(b"")
+    (beta / "part-00000.gz").write_bytes(
+        gzip.compress(b"Feb 11 10:00:00 beta systemd: Starting Session 1 of user bob.\r\nx"))
+    got = read_log_dirs(spark, {"alpha": str(alpha), "beta": str(beta)})
+    assert_same_bag(got.select("source", "line"), [
+        ("alpha", "Feb 10 08:00:01 alpha systemd: Starting Session 1 of user ann."),
+        ("alpha", ""), ("alpha", "bad �"),
+        ("beta", "Feb 11 10:00:00 beta systemd: Starting Session 1 of user bob."),
+        ("beta", "x")])
+    assert got.select("line_id").distinct().count() == 5
