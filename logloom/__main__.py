@@ -1,7 +1,7 @@
 """Command line: run one numbered analysis over a folder of stored tables.
 
     python -m logloom -q 4 --tables /data/logs [--machines web-01,db-02] [--out DIR]
-    python -m logloom -q 6 --logs iliad=/logs/iliad --logs odyssey=/logs/odyssey
+    python -m logloom -q 6 --logs web01=/logs/web01 --logs db02=/logs/db02
 
 ``--tables`` names a folder of stored Parquet tables; ``--logs`` names raw
 syslog directories (or globs), one per machine.  Prints the report rows
