@@ -5,8 +5,8 @@ user and a non-localhost host joins its two nodes.  Components are found by
 min-label propagation over the edge table: every round, each node takes the
 smallest label among itself and its neighbours, as a join of edges with
 labels followed by a ``min`` aggregation (partially aggregated per task, so
-a user such as ``root`` with edges to every host is no hot spot).  Rounds
-stop when no label changes; each round's labels are checkpointed to the
+a user such as ``root`` with edges to every host is no hot spot), and then
+jumps to its label's own label.  Rounds stop when no label changes; each round's labels are checkpointed to the
 shared folder, so lineage stays short and a lost executor recomputes one
 round, not all of them.
 """
@@ -31,23 +31,36 @@ def access_edges(lines: DataFrame) -> DataFrame:
             .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, component``: the smallest node label reachable from each node."""
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``node, component``: the smallest node label reachable from each node.
+
+    Each round takes the smallest label among a node and its neighbours,
+    then jumps every label to its own label (pointer jumping), which
+    shortens long chains geometrically.  Rounds run until no label changes;
+    ``max_rounds`` only guards against runaway jobs and raises instead of
+    returning unfinished labels.
+    """
     edges = edges.checkpoint(eager=True)
     labels = edges.select(F.col("src").alias("node")).distinct() \
         .withColumn("component", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
         offers = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
                   .select(F.col("src").alias("node"), "component"))
-        updated = (labels.unionByName(offers).groupBy("node")
-                   .agg(F.min("component").alias("component"))
-                   .checkpoint(eager=True))
-        changed = (updated.join(labels.withColumnRenamed("component", "old"), "node")
+        lowest = (labels.unionByName(offers).groupBy("node")
+                  .agg(F.min("component").alias("component")))
+        jumped = (lowest.join(lowest.select(F.col("node").alias("component"),
+                                            F.col("component").alias("via")), "component")
+                  .select("node", F.least("component", "via").alias("component"))
+                  .checkpoint(eager=True))
+        changed = (jumped.join(labels.withColumnRenamed("component", "old"), "node")
                    .where(F.col("component") != F.col("old")).limit(1).count())
-        labels = updated
+        labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def user_host_components(lines: DataFrame) -> DataFrame:

@@ -96,3 +96,14 @@ def test_forecast_beats_zero_on_held_out_week(spark, lines):
     model_err = (merged["forecast"] - merged["n_errors"]).abs().mean()
     zero_err = merged["n_errors"].abs().mean()
     assert model_err < zero_err
+
+
+def test_components_settle_on_a_long_chain(spark):
+    # a path of 300 nodes needs many rounds without label jumping
+    names = [f"n{i:04d}" for i in range(300)]
+    pairs = list(zip(names[:-1], names[1:]))
+    rows = pairs + [(b, a) for a, b in pairs] + [("x1", "x2"), ("x2", "x1")]
+    edges = spark.createDataFrame(rows, "src STRING, dst STRING")
+    got = {r["node"]: r["component"] for r in graph.connected_components(edges).collect()}
+    assert all(got[n] == "n0000" for n in names)
+    assert got["x1"] == got["x2"] == "x1"
