@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from logloom.operators.counts import daily_activity_from
+from logloom.operators.counts import DAILY_SOURCE_ACTIVITY_SQL, daily_activity_from
 from logloom.operators.parse import unique_lines
 from logloom.sources import files as raw_files
 
@@ -153,3 +153,8 @@ def daily_summary(spark: SparkSession, state: str) -> DataFrame | None:
     if not last:
         return None
     return spark.read.parquet(f"{state}/summary/run_id={last[0]['run_id']}")
+
+
+# Reference SQL (DuckDB dialect): after every slice is merged, the stored
+# summary is the daily summary of the whole table.
+DAILY_ACTIVITY_UPSERT_SQL = DAILY_SOURCE_ACTIVITY_SQL

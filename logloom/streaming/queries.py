@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators.anonymize import PREFIX
-from logloom.operators.parse import PARSED_COLUMNS, parse
+from logloom.operators.parse import PARSED_COLUMNS, PARSED_LINES_SQL, parse
 from logloom.operators.sessions import top_k_per_group
 from logloom.streaming.core import (dedupe_lines, read_upsert_log, run_until_caught_up,
                                     upsert_log_writer)
@@ -223,3 +223,63 @@ def start_anonymize_logs(stream: DataFrame, dictionary: str, out: str, checkpoin
 
 def read_anonymized(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select("line_id", "source", "line")
+
+
+# Reference SQL (DuckDB dialect) of the final states, over the parsed lines
+# of PARSED_LINES_SQL: a stream that has read the whole table ends here.
+_ON_TIME = """, on_time AS (
+  SELECT * FROM parsed
+  WHERE event_ts IS NOT NULL AND received_at IS NOT NULL
+    AND received_at - event_ts <= INTERVAL 1 DAY
+)"""
+
+STREAM_PARSE_LOGS_SQL = PARSED_LINES_SQL + """
+SELECT line_id, source, line, host, user_name, message, is_start, is_started, is_error,
+       event_ts, received_at FROM parsed
+"""
+
+STREAM_DEDUPE_SINK_SQL = """
+SELECT DISTINCT line_id, source, path, line, received_at FROM log_lines
+"""
+
+STREAM_LINE_COUNTS_SQL = PARSED_LINES_SQL + """
+SELECT source, count(*) AS n_lines FROM parsed GROUP BY source
+"""
+
+STREAM_SESSIONS_PER_USER_SQL = PARSED_LINES_SQL + """
+SELECT source, user_name, count(*) AS n_sessions FROM parsed
+WHERE is_start AND user_name IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_FIRST_SESSIONS_SQL = PARSED_LINES_SQL + """
+SELECT source, user_name, min(event_ts) AS first_ts,
+       arg_min(line_id, (event_ts, line_id)) AS first_line_id
+FROM parsed WHERE is_start AND user_name IS NOT NULL AND event_ts IS NOT NULL
+GROUP BY ALL
+"""
+
+STREAM_SHARED_USERS_SQL = PARSED_LINES_SQL + """
+SELECT user_name, count(DISTINCT source) AS n_sources FROM parsed
+WHERE is_start AND user_name IS NOT NULL GROUP BY user_name
+HAVING count(DISTINCT source) >= 2
+"""
+
+STREAM_ERROR_COUNTS_HOURLY_SQL = PARSED_LINES_SQL + _ON_TIME + """
+SELECT source, date_trunc('hour', event_ts) AS window_start, count(*) AS n_lines,
+       count(*) FILTER (WHERE is_error) AS n_errors
+FROM on_time GROUP BY ALL
+"""
+
+STREAM_ERROR_BURSTS_SQL = PARSED_LINES_SQL + _ON_TIME + """
+SELECT source, time_bucket(INTERVAL 5 MINUTE, event_ts) AS window_start,
+       count(*) AS n_errors
+FROM on_time WHERE is_error GROUP BY ALL HAVING count(*) >= 20
+"""
+
+STREAM_TOP_ERROR_MESSAGES_DAILY_SQL = PARSED_LINES_SQL + _ON_TIME + """
+, c AS (SELECT source, CAST(event_ts AS DATE) AS day, message, count(*) AS n
+        FROM on_time WHERE is_error GROUP BY ALL)
+SELECT source, day, rank, message, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY source, day ORDER BY n DESC, message) AS rank
+  FROM c) WHERE rank <= 5
+"""

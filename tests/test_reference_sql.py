@@ -6,7 +6,9 @@ import pytest
 
 from logloom.operators import (anonymize, compare, counts, errors, lines, parse,
                                quality, sessions)
-from logloom.plans import jobs
+from logloom.plans import incremental, jobs
+from logloom.sources import text
+from logloom.streaming import queries as streams
 from tests.compare import assert_same_bag
 from tests.conftest import duck_for
 
@@ -61,8 +63,35 @@ CASES = {
     "anonymize_logs_stable": (jobs.anonymize_logs_stable, anonymize.ANONYMIZE_LOGS_STABLE_SQL),
     "reidentification_check": (jobs.reidentification_check,
                                anonymize.REIDENTIFICATION_CHECK_SQL),
+    "write_logs": (jobs.write_logs, text.WRITE_LOGS_SQL),
+    "daily_activity_upsert": (jobs.daily_activity_upsert, incremental.DAILY_ACTIVITY_UPSERT_SQL),
+    "stream_parse_logs": (jobs.stream_parse_logs, streams.STREAM_PARSE_LOGS_SQL),
+    "stream_dedupe_sink": (jobs.stream_dedupe_sink, streams.STREAM_DEDUPE_SINK_SQL),
+    "stream_line_counts": (jobs.stream_line_counts, streams.STREAM_LINE_COUNTS_SQL),
+    "stream_sessions_per_user": (jobs.stream_sessions_per_user,
+                                 streams.STREAM_SESSIONS_PER_USER_SQL),
+    "stream_first_sessions": (jobs.stream_first_sessions, streams.STREAM_FIRST_SESSIONS_SQL),
+    "stream_shared_users": (jobs.stream_shared_users, streams.STREAM_SHARED_USERS_SQL),
 }
 
+# Streams that close event-time windows on the arrival clock match only input
+# delivered roughly in arrival order, as the sf tables are (the odd table is not).
+ARRIVAL_ORDER_CASES = {
+    "stream_error_counts_hourly": (jobs.stream_error_counts_hourly,
+                                   streams.STREAM_ERROR_COUNTS_HOURLY_SQL),
+    "stream_error_bursts": (jobs.stream_error_bursts, streams.STREAM_ERROR_BURSTS_SQL),
+    "stream_top_error_messages_daily": (jobs.stream_top_error_messages_daily,
+                                        streams.STREAM_TOP_ERROR_MESSAGES_DAILY_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(ARRIVAL_ORDER_CASES))
+def test_windowed_streams_match_reference_sql(spark, data_root, name):
+    job, sql = ARRIVAL_ORDER_CASES[name]
+    base = f"{data_root}/sf0.01"
+    want = duck_for(base).execute(sql).fetchall()
+    assert_same_bag(job(spark, base), want)
+
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
