@@ -175,3 +175,8 @@ def mask_digits(text: Column | str) -> Column:
 def is_localhost(host_col: Column | str = "host") -> Column:
     """Host names containing 'localhost' (case-sensitive), such as localhost.localdomain."""
     return _col(host_col).contains(LOCALHOST)
+
+
+def hour_of(ts: Column | str) -> Column:
+    """A TIMESTAMP_NTZ truncated to the hour, still TIMESTAMP_NTZ (a wall-clock hour)."""
+    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")

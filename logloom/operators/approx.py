@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions import parsing as P
+
 from logloom.operators.parse import parse, unique_lines
 
 # 2**14 retained hashes: exact below 16384 distinct values, ~0.8% error above
@@ -68,7 +70,7 @@ def hourly_error_counts(lines: DataFrame) -> DataFrame:
     """Error lines per machine-hour, for every hour with at least one timed line."""
     return (unique_lines(lines, "source", "event_ts", "is_error")
             .where(F.col("event_ts").isNotNull())
-            .groupBy("source", F.date_trunc("hour", "event_ts").alias("hour"))
+            .groupBy("source", P.hour_of("event_ts").alias("hour"))
             .agg(F.count_if("is_error").cast("bigint").alias("n_errors")))
 
 

@@ -78,7 +78,7 @@ def error_counts_hourly(lines: DataFrame) -> DataFrame:
     """Lines and error lines per machine and hour of event time."""
     return (unique_lines(lines, "source", "event_ts", "is_error")
             .where(F.col("event_ts").isNotNull())
-            .groupBy("source", F.date_trunc("hour", "event_ts").alias("hour"))
+            .groupBy("source", P.hour_of("event_ts").alias("hour"))
             .agg(F.count("*").alias("n_lines"),
                  F.count_if("is_error").cast("bigint").alias("n_errors")))
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions import parsing as P
+
 from logloom.operators.anonymize import PREFIX
 from logloom.operators.parse import PARSED_COLUMNS, PARSED_LINES_SQL, parse
 from logloom.operators.sessions import top_k_per_group
@@ -126,7 +128,7 @@ def start_error_counts_hourly(stream: DataFrame, out: str, checkpoint: str,
     :mod:`logloom.streaming.windows`.
     """
     timed = with_arrival_clock(_on_time(parse(dedupe_lines(stream))), slack)
-    hourly = (timed.groupBy("source", F.date_trunc("hour", "event_ts").alias("window_start"),
+    hourly = (timed.groupBy("source", P.hour_of("event_ts").alias("window_start"),
                             ARRIVAL_DAY)
               .agg(F.count("*").alias("n_lines"),
                    F.count_if("is_error").cast("bigint").alias("n_errors")))
