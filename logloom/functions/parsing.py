@@ -180,3 +180,14 @@ def is_localhost(host_col: Column | str = "host") -> Column:
 def hour_of(ts: Column | str) -> Column:
     """A TIMESTAMP_NTZ truncated to the hour, still TIMESTAMP_NTZ (a wall-clock hour)."""
     return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+
+
+def fold_case(text: Column | str) -> Column:
+    """Lower-case by the simple (one code point to one) Unicode mapping.
+
+    Spark's ``lower`` applies the full mapping, which differs in two places:
+    capital I with dot above becomes two code points, and a capital sigma at
+    the end of a word becomes the final form.  Mapping those two letters
+    first leaves nothing for the full mapping to do differently.
+    """
+    return F.lower(F.translate(_col(text), "İΣ", "iσ"))

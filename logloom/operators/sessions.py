@@ -96,7 +96,7 @@ def user_case_collisions(lines: DataFrame) -> DataFrame:
     """
     per_name = (start_lines(lines)
                 .groupBy("source", "user_name").agg(F.count("*").alias("n")))
-    return (per_name.withColumn("folded", F.lower("user_name"))
+    return (per_name.withColumn("folded", P.fold_case("user_name"))
             .groupBy("source", "folded")
             .agg(F.sort_array(F.collect_list("user_name")).alias("user_names"),
                  F.sum("n").cast("bigint").alias("n_sessions"))

@@ -118,3 +118,12 @@ def test_filters_reach_the_scan(lines):
     plan = _plan(sel.session_start_lines(lines))
     assert "PushedFilters" in plan or "DataFilters" in plan
     assert "path" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_case_folding_is_one_to_one(spark):
+    from logloom.functions.parsing import fold_case
+    # made-up names with a dotted capital I and a word-final capital sigma
+    df = spark.createDataFrame([("İnci",), ("ΟΔΟΣ",), ("Root",)],
+                               "name STRING")
+    got = [r[0] for r in df.select(fold_case("name")).collect()]
+    assert got == ["inci", "οδοσ", "root"]
