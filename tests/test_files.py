@@ -139,3 +139,23 @@ def test_log_directories_read_like_raw_files(spark, tmp_path):
         ("beta", "Feb 11 10:00:00 beta systemd: Starting Session 1 of user bob."),
         ("beta", "x")])
     assert got.select("line_id").distinct().count() == 5
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_stored_file_report_matches_byte_reading(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    files = spark.read.parquet(f"{base}/log_files.parquet")
+    want = []
+    for r in files.select("file_id", "source", "path", "content").collect():
+        status, lines = reference_lines(r["path"], bytes(r["content"]))
+        if status != "read":
+            want.append((r["file_id"], r["source"], r["path"], status, None, None))
+            continue
+        repaired = 0
+        for raw in lines:
+            try:
+                raw.decode("utf-8")
+            except UnicodeDecodeError:
+                repaired += 1
+        want.append((r["file_id"], r["source"], r["path"], status, len(lines), repaired))
+    assert_same_bag(jobs.ingest_file_report(spark, base), want)
