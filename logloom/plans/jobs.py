@@ -8,6 +8,8 @@ fresh folder inside the shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,18 +247,26 @@ def daily_activity_upsert(spark: SparkSession, base: str, batch_days: int = 14)
     """Merge the delivered lines in arrival slices into a stored daily summary.
 
     Slices are ``batch_days`` of ``received_at``; lines without arrival time
-    form the last slice.  Each slice is one merge; the stored summary after
-    all merges is returned.
+    form the last slice.  Each slice is one merge, read with a range filter
+    on ``received_at`` that reaches the Parquet scan; the stored summary
+    after all merges is returned.
     """
     state = fresh_dir(spark, "daily_activity")
     lines = _lines(spark, base)
-    slice_no = F.floor(F.datediff(F.to_date("received_at"), F.lit("1970-01-01")) / batch_days)
-    keyed = lines.withColumn("_slice", slice_no)
-    slices = [r[0] for r in keyed.select("_slice").distinct().orderBy(F.asc_nulls_last("_slice"))
-              .collect()]
-    for s in slices:
-        cond = F.col("_slice").isNull() if s is None else F.col("_slice") == s
-        incremental.merge_daily_activity(keyed.where(cond).drop("_slice"), state)
+    span = lines.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"),
+                     F.count_if(F.col("received_at").isNull()).alias("n_null")).first()
+    if span["first"] is not None:
+        step = dt.timedelta(days=batch_days)
+        lower = dt.datetime.combine(span["first"].date(), dt.time())
+        while lower <= span["last"]:
+            upper = lower + step
+            incremental.merge_daily_activity(
+                lines.where((F.col("received_at") >= F.lit(lower).cast("timestamp_ntz"))
+                            & (F.col("received_at") < F.lit(upper).cast("timestamp_ntz"))),
+                state)
+            lower = upper
+    if span["n_null"]:
+        incremental.merge_daily_activity(lines.where(F.col("received_at").isNull()), state)
     return incremental.daily_summary(spark, state)
 
 
