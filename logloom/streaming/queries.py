@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions import parsing as P
 
-from logloom.operators.anonymize import PREFIX
+from logloom.operators.anonymize import PREFIX, rewrite_session_lines
+from logloom.operators.numbering import number_within
 from logloom.operators.parse import PARSED_COLUMNS, PARSED_LINES_SQL, parse
 from logloom.operators.sessions import top_k_per_group
 from logloom.streaming.core import (dedupe_lines, read_upsert_log, run_until_caught_up,
@@ -192,9 +193,6 @@ def start_anonymize_logs(stream: DataFrame, dictionary: str, out: str, checkpoin
     written twice.  ``dictionary`` must hold a table (possibly empty) of
     ``source, user_name, pseudonym, assigned_at``.
     """
-    from logloom.operators.anonymize import rewrite_session_lines
-    from logloom.operators.numbering import number_within
-
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         parsed = (parse(batch, ["line_id", "source", "line", "user_name", "is_start",
