@@ -46,17 +46,28 @@ def shared_dir(spark: SparkSession) -> str:
     required, because a machine-local folder would not survive the loss of
     an executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and context is not None:
+        base = context.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="logloom-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except (AttributeError, NotImplementedError):
+        return None
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder, for one run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
