@@ -103,6 +103,13 @@ def _batch(rows: np.ndarray, anchor: np.ndarray | None = None, crowded: np.ndarr
     ], ["doc_id", "start", "n", "anchor", "crowded"])
 
 
+def _deal(key: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """The rows of each bucket.  Anchors are least values, so only a new hash spreads them evenly."""
+    bucket = mixed(key) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets, dtype=np.uint64)))
+
+
 def _joined(rows: np.ndarray) -> np.ndarray:
     """Runs of windows that follow each other in a document made one; ``n`` grows beyond a byte."""
     rows = np.sort(rows[["doc", "start", "n"]].astype([("doc", "i8"), ("start", "i8"), ("n", "i8")]), order=["doc", "start"])
@@ -117,8 +124,7 @@ def _find_stretches(texts: DataFrame, buckets: int) -> DataFrame:
     """Rows of ``bucket`` with packed STRETCH rows, or with windows already known to repeat."""
     def packed(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         first, later = settle(np.concatenate(parts), ("anchor", "content"))
-        cuts = np.searchsorted(first["anchor"], np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64))
-        blobs = [part.tobytes() for part in np.split(first, cuts)]
+        blobs = [first[rows].tobytes() for rows in _deal(first["anchor"], buckets)]
         yield pa.RecordBatch.from_pydict({"bucket": pa.array(range(buckets), pa.int32()), "packed": blobs})
         repeats = _joined(later)
         yield pa.RecordBatch.from_pydict({
@@ -217,14 +223,11 @@ def _compare_windows(texts: DataFrame, open_: DataFrame, buckets: int) -> DataFr
                 new = np.r_[True, windows["key"][order][1:] != windows["key"][order][:-1]]
                 rows = np.concatenate([rows, first])
                 contents += [t.tobytes() for t in texts_[order[new]]]
-            bucket = (mixed(rows["key"]) % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            full = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
+            dealt = _deal(rows["key"], buckets)
             yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array(full, pa.int32()),
-                "items": pa.array([rows[order[cuts[b]:cuts[b + 1]]].tobytes() for b in full], pa.binary()),
-                "content": pa.array([b"".join(contents[i] for i in order[cuts[b]:cuts[b + 1]]) for b in full], pa.binary())})
+                "bucket": pa.array(range(buckets), pa.int32()),
+                "items": pa.array([rows[part].tobytes() for part in dealt], pa.binary()),
+                "content": pa.array([b"".join(contents[i] for i in part) for part in dealt], pa.binary())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, contents = [np.empty(0, item)], []
