@@ -93,17 +93,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
            .select("doc_id", F.inline("cut")).where(F.size("hashes") > 0))
     printed = cut.select("doc_id", "start", "n", simhash(F.col("hashes")).alias("print"),
                          occurrences(F.col("hashes")).alias("window"))
-    index = (items.select("item_id", F.size("hashes").alias("n"), simhash(F.col("hashes")).alias("item_print"),
-                          occurrences(F.col("hashes")).alias("item"))
+    prints = items.select("item_id", "hashes", F.size("hashes").alias("n"), simhash(F.col("hashes")).alias("item_print"))
+    index = (prints.drop("hashes")
              .withColumn("block", F.explode(blocks(F.col("item_print"))))
              .withColumn("flip", F.explode(F.array(*[F.lit(f) for f in flips()])))
-             .select("item_id", "n", "item_print", "item", F.col("block.no").alias("no"),
+             .select("item_id", "n", "item_print", F.col("block.no").alias("no"),
                      F.col("block.bits").bitwiseXOR(F.col("flip")).alias("bits")))
+    # The index has thousands of rows for each item, which size estimates miss: never broadcast it.
     close = (printed.withColumn("block", F.explode(blocks(F.col("print"))))
              .select("doc_id", "start", "n", "print", "window", "block.no", "block.bits")
-             .join(index, ["n", "no", "bits"])
+             .join(index.hint("merge"), ["n", "no", "bits"])
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
-    scored = close.select("doc_id", "item_id", similarity(F.col("window"), F.col("item")).alias("similarity"),
+    known_items = items.select("item_id", occurrences(F.col("hashes")).alias("item"))
+    scored = close.join(broadcast_if_small(known_items), "item_id").select("doc_id", "item_id", similarity(F.col("window"), F.col("item")).alias("similarity"),
                           F.col("start").alias("first_shingle"))
     best = F.max(F.struct("similarity", (-F.col("first_shingle")).alias("place")))
     return (scored.where(F.col("similarity") >= min_similarity).groupBy("doc_id", "item_id")
