@@ -14,9 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.text_stats import let, rates, text_stats
+from logloom.llm.text_stats import RATE_NAMES, let, rates, text_stats
 
-RATE_NAMES = list(rates(F.struct()))
 #: Most labelled documents that rules are learned from, picked by a hash of their id.
 SAMPLE_ROWS = 20_000
 MIN_WORDS = 20

@@ -20,7 +20,7 @@ from logloom.session import shared_dir
 TOPIC = r"(?i)licen[cs]|permi(?:t|ssion)|redistribut|public domain"
 #: A heading such as "MIT License" above the text proper.
 HEADING = r"(?i)^\s*(?:the )?[^\n]{1,60} licen[cs]e\s*\n"
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n©]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\n©]*(?:copyright\b(?!\s+(?:holder|owner|notice|law))|\(c\)|©|all rights reserved)[^\n]*$"
 
 #: Spellings and phrases of equal meaning, in canonical letters; applied in order.
 SPELLINGS = [

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.text_stats import let, rates, text_stats
+from logloom.llm.text_stats import RATE_NAMES, let, rates, text_stats
 from logloom.session import shared_dir
 
 KEEP_SCORE = 0.7
@@ -61,7 +61,7 @@ def _density(n: float, total: np.ndarray, squares: np.ndarray, pooled: np.ndarra
 def fit(labelled: DataFrame, shrink: float = 0.1, ridge: float = 0.02) -> QualityModel:
     """Fit from ``features, quality``; rows with a null in either are passed over."""
     rows = labelled.where(F.col("quality").isin(0, 1) & F.col("features").isNotNull())
-    d = len(rates(F.struct()))
+    d = len(RATE_NAMES)
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
     x = F.col("features")
     sums = {int(r["quality"]): r for r in rows.groupBy("quality").agg(

@@ -125,11 +125,11 @@ def _find_stretches(texts: DataFrame, buckets: int) -> DataFrame:
     def packed(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         first, later = settle(np.concatenate(parts), ("anchor", "content"))
         blobs = [first[rows].tobytes() for rows in _deal(first["anchor"], buckets)]
-        yield pa.RecordBatch.from_pydict({"bucket": pa.array(range(buckets), pa.int32()), "packed": blobs})
+        yield pa.RecordBatch.from_pydict({"bucket": pa.array(range(buckets), pa.int32()), "packed": pa.array(blobs, pa.binary())})
         repeats = _joined(later)
         yield pa.RecordBatch.from_pydict({
             "bucket": pa.array(np.arange(len(repeats), dtype=np.int32) % buckets),
-            "packed": [r.tobytes() for r in repeats]})
+            "packed": pa.array([r.tobytes() for r in repeats], pa.binary())})
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0

@@ -15,6 +15,9 @@ SPACES = r"[\x20\x09-\x0D]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WIDTH = 8
+#: The measures that ``rates`` gives, in order.
+RATE_NAMES = ("symbols_per_word", "upper_share", "marks_per_word", "repeat_share", "dup_lines_per_word",
+              "copied_share", "digits_per_word", "word_length")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -107,16 +110,8 @@ def text_stats(text: Column) -> Column:
 def rates(s: Column) -> dict[str, Column]:
     """Length-free measures of a text from its ``text_stats``; 0 for an empty text.
 
-    The constants in the denominators damp the rates of very short texts.
+    The constant in the denominator damps the rates of very short texts.
     """
-    n = s["n_words"] + 5.0
-    return {
-        "symbols_per_word": s["n_symbols"] / n,
-        "upper_share": s["n_upper"] / n,
-        "marks_per_word": s["n_marks"] / n,
-        "repeat_share": s["n_repeat_words"] / n,
-        "dup_lines_per_word": s["n_dup_lines"] / n,
-        "copied_share": (s["n_words"] - s["n_unique"]) / n,
-        "digits_per_word": s["n_digits"] / n,
-        "word_length": s["word_chars"] / n,
-    }
+    counts = [s["n_symbols"], s["n_upper"], s["n_marks"], s["n_repeat_words"], s["n_dup_lines"],
+              s["n_words"] - s["n_unique"], s["n_digits"], s["word_chars"]]
+    return {name: count / (s["n_words"] + 5.0) for name, count in zip(RATE_NAMES, counts, strict=True)}
