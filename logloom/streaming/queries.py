@@ -19,21 +19,27 @@ from pyspark.sql import functions as F
 
 from logloom.functions import parsing as P
 
-from logloom.operators.anonymize import PREFIX, rewrite_session_lines
+from logloom.operators.anonymize import PREFIX, pseudonym_number, rewrite_session_lines
 from logloom.operators.numbering import number_within
 from logloom.operators.parse import PARSED_COLUMNS, PARSED_LINES_SQL, parse
 from logloom.operators.sessions import top_k_per_group
 from logloom.streaming.core import (dedupe_lines, read_upsert_log, run_until_caught_up,
                                     upsert_log_writer)
-from logloom.streaming.windows import ARRIVAL_DAY, sum_arrival_days, with_arrival_clock
+from logloom.streaming.windows import start_partial_counts, sum_partials
 
 MAX_DELAY = "1 day"
+#: Columns of stored lines.  Machines named like numbers must stay text when read from folder names.
+STORED_SCHEMA = ("line_id BIGINT, source STRING, path STRING, line STRING, host STRING, user_name STRING, "
+                 "message STRING, is_start BOOLEAN, is_started BOOLEAN, is_error BOOLEAN, "
+                 "event_ts TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ")
 
 
-def _on_time(parsed: DataFrame) -> DataFrame:
+def _timed(stream: DataFrame) -> DataFrame:
+    """Each line once, parsed, with ``on_time``."""
     delay = F.col("received_at") - F.col("event_ts")
-    return parsed.where(F.col("event_ts").isNotNull() & F.col("received_at").isNotNull()
-                        & (delay <= F.expr(f"INTERVAL {MAX_DELAY}")))
+    on_time = F.coalesce(delay <= F.expr(f"INTERVAL {MAX_DELAY}"), F.lit(False))
+    return (parse(dedupe_lines(stream), ["source", "message", "is_error", "event_ts", "received_at"])
+            .withColumn("on_time", on_time))
 
 
 def _upsert(df: DataFrame, out: str, checkpoint: str) -> None:
@@ -59,7 +65,7 @@ def start_dedupe_sink(stream: DataFrame, out: str, checkpoint: str) -> None:
 
 def read_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
     """Rows committed by a file sink (uncommitted files of a stopped batch are ignored)."""
-    return spark.read.parquet(out).select(*columns)
+    return spark.read.schema(STORED_SCHEMA).parquet(out).select(*columns)
 
 
 # ------------------------------------------------------------ running aggregates
@@ -120,61 +126,76 @@ def read_shared_users(spark: SparkSession, out: str) -> DataFrame:
             .where(F.col("n_sources") >= 2).select("user_name", "n_sources"))
 
 
-def start_error_counts_hourly(stream: DataFrame, out: str, checkpoint: str,
-                              slack: str = "1 day") -> None:
-    """Lines and errors per machine and event-time hour, on-time lines only.
+def start_error_counts_hourly(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Lines and errors per machine and event-time hour, on-time lines only."""
+    def count(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy("source", P.hour_of("event_ts").alias("window_start"))
+                .agg(F.count_if("on_time").alias("n_lines"),
+                     F.count_if(F.col("on_time") & F.col("is_error")).alias("n_errors"),
+                     F.max("received_at").alias("latest_arrival")))
+
+    start_partial_counts(_timed(stream), count, out, checkpoint)
 
-    Partials are kept per arrival day and dropped from the state once the
-    arrival watermark (latest arrival minus ``slack``) passes that day; see
-    :mod:`logloom.streaming.windows`.
-    """
-    timed = with_arrival_clock(_on_time(parse(dedupe_lines(stream))), slack)
-    hourly = (timed.groupBy("source", P.hour_of("event_ts").alias("window_start"),
-                            ARRIVAL_DAY)
-              .agg(F.count("*").alias("n_lines"),
-                   F.count_if("is_error").cast("bigint").alias("n_errors")))
-    _upsert(hourly.withColumn(ARRIVAL_DAY, F.col(ARRIVAL_DAY + ".start")), out, checkpoint)
 
+def read_error_counts_hourly(spark: SparkSession, out: str, with_final: bool = False) -> DataFrame:
+    """The counts so far; ``is_final`` marks hours that ended a day before the latest arrival.
 
-def read_error_counts_hourly(spark: SparkSession, out: str) -> DataFrame:
-    partials = read_upsert_log(spark, out, ["source", "window_start", ARRIVAL_DAY])
-    return sum_arrival_days(partials, ["source", "window_start"], ["n_lines", "n_errors"])
+    A line that is on time but read later still corrects a final hour.
+    """
+    partials = spark.read.parquet(out)
+    counts = sum_partials(partials, ["source", "window_start"], ["n_lines", "n_errors"])
+    if not with_final:
+        return counts
+    latest = partials.agg(F.max("latest_arrival").alias("latest"))
+    over = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {MAX_DELAY}")
+    return (counts.join(F.broadcast(latest))  # one row
+            .withColumn("is_final", F.col("latest") >= over).drop("latest"))
 
 
-def start_error_bursts(stream: DataFrame, out: str, checkpoint: str,
-                       slack: str = "1 day") -> None:
-    """Error counts per machine and five-minute event-time window, for burst alerts.
+def start_error_bursts(stream: DataFrame, out: str, checkpoint: str, threshold: int = 20) -> None:
+    """Alert once on each machine and five-minute window with ``threshold`` errors or more.
 
-    Counts are kept per arrival day like the hourly counts; the alert
-    threshold applies to the window's total when read, so each alert is
-    one row however often its count grew.
+    ``out/counts`` holds each batch's error counts, ``out/alerts`` the windows
+    that reached the threshold with it.
     """
-    errors = with_arrival_clock(_on_time(parse(dedupe_lines(stream))), slack).where("is_error")
-    five = F.window("event_ts", "5 minutes")
-    counts = (errors.groupBy("source", five.start.alias("window_start"), ARRIVAL_DAY)
-              .agg(F.count("*").alias("n_errors")))
-    _upsert(counts.withColumn(ARRIVAL_DAY, F.col(ARRIVAL_DAY + ".start")), out, checkpoint)
+    def count(batch: DataFrame) -> DataFrame:
+        return (batch.where("on_time AND is_error")
+                .groupBy("source", F.window("event_ts", "5 minutes").start.alias("window_start"))
+                .agg(F.count("*").alias("n_errors")))
+
+    def alert(spark: SparkSession, epoch_id: int) -> None:
+        keys = ["source", "window_start"]
+        counts = spark.read.parquet(f"{out}/counts").where(F.col("epoch") <= epoch_id)
+        touched = counts.where(F.col("epoch") == epoch_id).select(*keys)
+        full = (sum_partials(counts.join(touched, keys, "left_semi"), keys, ["n_errors"])
+                .where(F.col("n_errors") >= threshold))
+        before = sum_partials(counts.where(F.col("epoch") < epoch_id), keys, ["n_errors"])
+        alerted = before.where(F.col("n_errors") >= threshold)
+        (full.join(alerted, keys, "left_anti")
+         .write.mode("overwrite").parquet(f"{out}/alerts/epoch={epoch_id}"))
+
+    start_partial_counts(_timed(stream), count, f"{out}/counts", checkpoint, alert)
+
 
+def read_error_bursts(spark: SparkSession, out: str) -> DataFrame:
+    """Every window alerted on, with its error count so far."""
+    alerts = spark.read.parquet(f"{out}/alerts").select("source", "window_start")
+    counts = sum_partials(spark.read.parquet(f"{out}/counts"), ["source", "window_start"], ["n_errors"])
+    return counts.join(alerts, ["source", "window_start"], "left_semi")
 
-def read_error_bursts(spark: SparkSession, out: str, threshold: int = 20) -> DataFrame:
-    partials = read_upsert_log(spark, out, ["source", "window_start", ARRIVAL_DAY])
-    return (sum_arrival_days(partials, ["source", "window_start"], ["n_errors"])
-            .where(F.col("n_errors") >= threshold))
 
+def start_top_error_messages_daily(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Error-message counts per machine and event day (ranked when read)."""
+    def count(batch: DataFrame) -> DataFrame:
+        return (batch.where("on_time AND is_error")
+                .groupBy("source", F.to_date("event_ts").alias("day"), "message")
+                .agg(F.count("*").alias("n")))
 
-def start_top_error_messages_daily(stream: DataFrame, out: str, checkpoint: str,
-                                   slack: str = "1 day") -> None:
-    """Running error-message counts per machine and event day (ranked when read)."""
-    errors = with_arrival_clock(_on_time(parse(dedupe_lines(stream))), slack).where("is_error")
-    counts = (errors.groupBy("source", F.to_date("event_ts").alias("day"), "message",
-                             ARRIVAL_DAY)
-              .agg(F.count("*").alias("n")))
-    _upsert(counts.withColumn(ARRIVAL_DAY, F.col(ARRIVAL_DAY + ".start")), out, checkpoint)
+    start_partial_counts(_timed(stream), count, out, checkpoint)
 
 
 def read_top_error_messages_daily(spark: SparkSession, out: str, k: int = 5) -> DataFrame:
-    partials = read_upsert_log(spark, out, ["source", "day", "message", ARRIVAL_DAY])
-    counts = sum_arrival_days(partials, ["source", "day", "message"], ["n"])
+    counts = sum_partials(spark.read.parquet(out), ["source", "day", "message"], ["n"])
     return top_k_per_group(counts, ["source", "day"], [F.desc("n"), F.asc("message")], k,
                            ["source", "day", "rank", "message", "n"])
 
@@ -205,7 +226,7 @@ def start_anonymize_logs(stream: DataFrame, dictionary: str, out: str, checkpoin
                  .groupBy("source", "user_name").agg(F.bool_or("is_start").alias("has_start"))
                  .join(known, ["source", "user_name"], "left_anti"))
         top = (known.groupBy("source").agg(F.max(F.regexp_extract(
-            "pseudonym", r"^user-([0-9]+)$", 1).try_cast("bigint")).alias("top")))
+            "pseudonym", pseudonym_number(prefix), 1).try_cast("bigint")).alias("top")))
         new = (number_within(users, "source", [F.desc("has_start"), F.asc("user_name")])
                .join(top, "source", "left")
                .select("source", "user_name",

@@ -1,46 +1,36 @@
-"""Event-time windows that are finalized on the arrival clock.
-
-A line is on time for its event-time window when it arrived at most a day
-after its header time, so a window can receive no more on-time lines once
-lines arriving a day after its end are being read.  Spark's watermark
-follows the largest time seen in one column, and the event time is the
-wrong clock for this: one header dated ahead would close windows early.
-
-So the streaming aggregations group by their event-time keys *and* the
-arrival day, with the watermark on the arrival time.  Spark's own state
-eviction then drops each (keys, arrival day) group once the arrival
-watermark has passed that day, and an event-time window's on-time lines
-span at most three arrival days.  Readers add up the arrival-day partials
-of each window (:func:`sum_arrival_days`).  Lines that arrive more than
-``slack`` out of arrival order, after their arrival day was evicted, are
-left out.
+"""Event-time windows that stay correct however late or disordered lines are read.
+
+Every micro-batch writes the counts of its own new lines under its batch id;
+a retried batch replaces its folder.  A window's count is the sum over all
+batches, so no watermark has to guess when a window is over, and a line read
+long after its neighbours still counts.  Each count carries the latest
+arrival time its batch has seen, which tells readers which windows are final.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ARRIVAL_DAY = "arrival_day"
-
+from logloom.streaming.core import run_until_caught_up
 
-def arrival_instant(received_at: Column) -> Column:
-    """The arrival time as an instant, reading the stored wall-clock time as UTC."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, received_at))
 
+def start_partial_counts(stream: DataFrame, count: Callable[[DataFrame], DataFrame], out: str,
+                         checkpoint: str,
+                         after: Callable[[SparkSession, int], None] | None = None) -> None:
+    """Write ``count(batch)`` for every micro-batch, then call ``after`` with its id."""
+    def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        count(batch).write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+        if after:
+            after(batch.sparkSession, epoch_id)
 
-def with_arrival_clock(on_time: DataFrame, slack: str = "1 day") -> DataFrame:
-    """Add ``arrival_day`` (a grouping key) with the watermark on the arrival time."""
-    return (on_time.withColumn("_arrival", arrival_instant(F.col("received_at")))
-            .withWatermark("_arrival", slack)
-            .withColumn(ARRIVAL_DAY, F.window("_arrival", "1 day")))
+    run_until_caught_up(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
 
-def sum_arrival_days(partials: DataFrame, keys: Sequence[str],
-                     counts: Sequence[str]) -> DataFrame:
-    """Add up the arrival-day partials of each key."""
+def sum_partials(partials: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Add up the counts of all batches; keys without any counted line are left out."""
     return (partials.groupBy(*keys)
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in counts]))
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+            .where(F.col(counts[0]) > 0))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import anonymize, compare, counts, parse, sessions
 from logloom.operators.sessions import top_k_per_group
+from logloom.plans import jobs
 from logloom.streaming import core, queries
 from tests.compare import assert_same_bag, spark_rows
 
@@ -74,9 +75,7 @@ def test_first_sessions(spark, arrivals, tmp_path, lines):
 
 
 def test_error_counts_hourly(spark, arrivals, tmp_path, lines):
-    # the odd table is far out of arrival order, so no arrival day may be evicted here
-    out = run_in_slices(spark, arrivals, tmp_path, queries.start_error_counts_hourly,
-                        slack="3650 days")
+    out = run_in_slices(spark, arrivals, tmp_path, queries.start_error_counts_hourly)
     want = (on_time(parse.parse_logs(lines))
             .groupBy("source", F.date_trunc("hour", "event_ts"))
             .agg(F.count("*"), F.count_if("is_error")))
@@ -84,19 +83,19 @@ def test_error_counts_hourly(spark, arrivals, tmp_path, lines):
 
 
 def test_error_bursts(spark, arrivals, tmp_path, lines):
-    out = run_in_slices(spark, arrivals, tmp_path, queries.start_error_bursts,
-                        slack="3650 days")
+    out = run_in_slices(spark, arrivals, tmp_path, queries.start_error_bursts, threshold=3)
     want = (on_time(parse.parse_logs(lines)).where("is_error")
             .groupBy("source", F.window("event_ts", "5 minutes").start.alias("w"))
             .agg(F.count("*").alias("n")).where("n >= 3"))
-    got = queries.read_error_bursts(spark, out, threshold=3)
+    got = queries.read_error_bursts(spark, out)
     assert got.count() > 0
     assert_same_bag(got, spark_rows(want))
+    alerts = spark.read.parquet(f"{out}/alerts")
+    assert alerts.count() == got.count()  # each alert once, in whichever batch completed it
 
 
 def test_top_error_messages_daily(spark, arrivals, tmp_path, lines):
-    out = run_in_slices(spark, arrivals, tmp_path, queries.start_top_error_messages_daily,
-                        slack="3650 days")
+    out = run_in_slices(spark, arrivals, tmp_path, queries.start_top_error_messages_daily)
     daily = (on_time(parse.parse_logs(lines)).where("is_error")
              .groupBy("source", F.to_date("event_ts").alias("day"), "message")
              .agg(F.count("*").alias("n")))
@@ -148,8 +147,8 @@ def test_anonymize_keeps_pseudonyms_and_grows_without_gaps(spark, arrivals, tmp_
     assert_same_bag(got, spark_rows(want))
 
 
-def test_windows_close_on_the_arrival_clock(spark, tmp_path):
-    """A window stops counting once lines arriving a day after it are read."""
+def test_a_line_read_late_still_counts(spark, tmp_path):
+    """Only a line's own two times decide whether it is on time, not when it is read."""
     # made-up lines: two on-time errors for 10:00, then a line arriving three days
     # later moves the arrival clock, then a disordered on-time line for 10:00
     rows = [
@@ -169,8 +168,19 @@ def test_windows_close_on_the_arrival_clock(spark, tmp_path):
     for i, part in enumerate([[0, 1], [2], [3]]):
         table = pa.Table.from_pandas(frame.iloc[part], preserve_index=False)
         pq.write_table(table, feed / f"part-{i}.parquet")
-        queries.start_error_counts_hourly(core.line_stream(spark, str(feed)), out, cp,
-                                          slack="1 hour")
+        queries.start_error_counts_hourly(core.line_stream(spark, str(feed)), out, cp)
     got = {(r["window_start"].day, r["window_start"].hour, r["n_lines"], r["n_errors"])
            for r in queries.read_error_counts_hourly(spark, out).collect()}
-    assert got == {(1, 10, 2, 2), (4, 12, 1, 0)}
+    assert got == {(1, 10, 3, 3), (4, 12, 1, 0)}
+    final = {r["window_start"].day: r["is_final"]
+             for r in queries.read_error_counts_hourly(spark, out, with_final=True).collect()}
+    assert final == {1: True, 4: False}
+
+
+def test_stream_jobs_read_a_file_or_a_folder(spark, data_root, tmp_path):
+    table = pq.read_table(f"{data_root}/sf0.001/log_lines.parquet")
+    (tmp_path / "log_lines.parquet").mkdir()
+    for i in range(3):
+        pq.write_table(table.slice(i * 3000, 3000 if i < 2 else None), tmp_path / f"log_lines.parquet/part-{i}.parquet")
+    for job in (jobs.stream_line_counts, jobs.stream_error_counts_hourly):
+        assert_same_bag(job(spark, str(tmp_path)), spark_rows(job(spark, f"{data_root}/sf0.001")))
