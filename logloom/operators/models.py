@@ -22,50 +22,49 @@ WILDCARD = "<*>"
 
 # ------------------------------------------------------------ error templates
 
-def error_template_mining(lines: DataFrame, max_values: int = 4) -> DataFrame:
+def error_template_mining(lines: DataFrame, min_share: float = 0.2) -> DataFrame:
     """Cluster error messages into templates and count lines per template and machine.
 
     Messages are cut into space-separated tokens; tokens holding a digit
     (process ids, sectors, ports, addresses) become ``<*>``.  Messages with
     the same number of tokens and the same first token form a cluster, as in
-    a one-level parse tree; within a cluster every token position that takes
-    more than ``max_values`` distinct values is a parameter and becomes
-    ``<*>`` as well.  The template is the cluster's tokens with parameters
-    masked.  Work runs on distinct messages, so a burst of identical lines
-    costs one row.
+    a one-level parse tree.  A token position whose most frequent value is in
+    less than ``min_share`` of the cluster's lines is a parameter and becomes
+    ``<*>`` as well; a share, unlike a number of values, means the same
+    however long the log is.  Lines are counted per machine and message
+    first, so a burst of identical lines costs one row.
     """
-    errors = error_messages(lines)
-    messages = (errors.groupBy("message").agg(F.count("*").alias("n"))
+    counted = error_messages(lines).groupBy("source", "message").agg(F.count("*").alias("n"))
+    messages = (counted.groupBy("message").agg(F.sum("n").alias("n"))
                 .withColumn("tokens", F.transform(
                     F.split(F.btrim("message"), " +"),
                     lambda t: F.when(t.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(t))))
     messages = messages.withColumn(
         "cluster", F.concat_ws("|", F.size("tokens").cast("string"), F.col("tokens")[0]))
-    by_position = (messages.select("cluster", F.posexplode("tokens").alias("pos", "token"))
-                   .groupBy("cluster", "pos")
-                   .agg(F.count_distinct("token").alias("n_values")))
-    variable = (by_position.where(F.col("n_values") > max_values)
+    by_value = (messages.select("cluster", "n", F.posexplode("tokens").alias("pos", "token"))
+                .groupBy("cluster", "pos", "token").agg(F.sum("n").alias("n")))
+    variable = (by_value.groupBy("cluster", "pos").agg((F.max("n") / F.sum("n")).alias("share"))
+                .where(F.col("share") < min_share)
                 .groupBy("cluster").agg(F.collect_set("pos").alias("variable")))
     templates = (messages.join(variable, "cluster", "left")
                  .select("message", F.array_join(F.transform(
                      "tokens", lambda t, i: F.when(
                          F.array_contains(F.coalesce("variable", F.array().cast("array<int>")), i),
                          F.lit(WILDCARD)).otherwise(t)), " ").alias("template")))
-    return (errors.join(templates, "message")
+    return (counted.join(templates, "message")
             .groupBy("source", "template")
-            .agg(F.count("*").alias("n_lines"),
-                 F.count_distinct("message").alias("n_messages"),
+            .agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_messages"),
                  F.min("message").alias("example")))
 
 
 # ------------------------------------------------------------ error-rate anomalies
 
-def error_rate_anomalies(lines: DataFrame, history_hours: int = 168, min_history: int = 24,
+def error_rate_anomalies(lines: DataFrame, min_history: int = 24,
                          threshold: float = 4.0, min_errors: int = 5) -> DataFrame:
     """Score each machine-hour's error count against that machine's preceding hours.
 
     The baseline of an hour is the mean and standard deviation of the
-    machine's previous ``history_hours`` hours that had timed lines (hours
+    machine's earlier hours that had timed lines (hours
     without errors count as 0).  The score is the excess over the mean in
     units of ``sqrt(max(variance, mean, 1))``, a Poisson-style floor so quiet
     machines do not flag single errors.  An hour is flagged when the score
@@ -75,7 +74,7 @@ def error_rate_anomalies(lines: DataFrame, history_hours: int = 168, min_history
     per_hour = hourly_error_counts(lines).withColumn(
         "t", F.unix_seconds(F.col("hour").cast("timestamp")) / 3600)
     w = (Window.partitionBy("source").orderBy("t")
-         .rangeBetween(-history_hours, -1))
+         .rangeBetween(Window.unboundedPreceding, -1))
     scored = (per_hour
               .withColumn("baseline_hours", F.count("*").over(w))
               .withColumn("baseline_mean", F.avg("n_errors").over(w))
@@ -145,34 +144,36 @@ def error_messages_with_day(lines: DataFrame) -> DataFrame:
             .select("source", F.to_date("event_ts").alias("day"), "is_error"))
 
 
-def error_count_forecast(lines: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
+def error_count_forecast(lines: DataFrame, horizon: int = 7, half_life_days: float = 14.0) -> DataFrame:
     """Forecast each machine's daily error lines for the ``horizon`` days after its last day.
 
-    The model is fitted per machine on its last ``history_days`` days: a
-    least-squares line through the daily counts plus a day-of-week offset
-    (mean residual of that weekday).  Intervals are +-1.96 residual
+    The model is fitted per machine on its whole history, where a day's
+    weight halves every ``half_life_days``: a least-squares line through the
+    daily counts plus a day-of-week offset (mean residual of that weekday).  Intervals are +-1.96 residual
     standard deviations; forecasts and bounds are clipped at 0.  Fitting
     uses only sums per machine, so it is one aggregation.
     """
     daily = daily_error_counts(lines)
     last = daily.groupBy("source").agg(F.max("day").alias("last_day"))
     recent = (daily.join(last, "source")
-              .where(F.col("day") > F.date_sub("last_day", history_days))
               .withColumn("t", F.datediff("day", "last_day").cast("double"))
+              .withColumn("w", F.pow(F.lit(0.5), -F.col("t") / half_life_days))
               .withColumn("y", F.col("n_errors").cast("double")))
     fit = recent.groupBy("source", "last_day").agg(
-        F.count("*").alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"))
+        *[F.sum(F.expr(product)).alias(name) for name, product in [
+            ("n", "w"), ("st", "w * t"), ("sy", "w * y"), ("stt", "w * t * t"), ("sty", "w * t * y")]])
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom) \
+    slope = F.when(denom > 1e-9, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom) \
         .otherwise(F.lit(0.0))
     fit = (fit.withColumn("slope", slope)
            .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n")))
     resid = (recent.join(fit.select("source", "slope", "intercept"), "source")
              .withColumn("r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t")))
              .withColumn("dow", F.dayofweek("day")))
-    weekday = resid.groupBy("source", "dow").agg(F.avg("r").alias("dow_effect"))
-    spread = resid.groupBy("source").agg(F.stddev_pop("r").alias("sigma"))
+    weekday = resid.groupBy("source", "dow").agg(
+        (F.sum(F.col("w") * F.col("r")) / F.sum("w")).alias("dow_effect"))
+    spread = resid.groupBy("source").agg(
+        F.sqrt(F.sum(F.expr("w * r * r")) / F.sum("w")).alias("sigma"))
     ahead = fit.select("source", "last_day", "slope", "intercept",
                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     ahead = (ahead.withColumn("day", F.date_add("last_day", F.col("h")))

@@ -59,7 +59,7 @@ def test_templates_cover_every_error_line_once(lines):
         assert re.match(pattern, r["example"].strip(" ")), (r["template"], r["example"])
 
 
-def test_error_rate_baseline_is_the_preceding_week(lines):
+def test_error_rate_baseline_is_all_earlier_hours(lines):
     got = models.error_rate_anomalies(lines).toPandas()
     hourly = approx.hourly_error_counts(lines).toPandas()
     assert len(got) == len(hourly)
@@ -67,7 +67,7 @@ def test_error_rate_baseline_is_the_preceding_week(lines):
     mine = got[got["source"] == source].sort_values("hour").reset_index(drop=True)
     for i in range(0, len(mine), max(1, len(mine) // 25)):
         hour = mine.loc[i, "hour"]
-        past = mine[(mine["hour"] < hour) & (mine["hour"] >= hour - pd.Timedelta(hours=168))]
+        past = mine[mine["hour"] < hour]
         assert mine.loc[i, "baseline_hours"] == len(past)
         if len(past):
             assert math.isclose(mine.loc[i, "baseline_mean"], past["n_errors"].mean())
