@@ -35,6 +35,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--machines", default="", help="comma-separated machines (default all)")
     parser.add_argument("--user", default="deploy", help="user name of analysis 2")
     parser.add_argument("--out", default=None, help="output folder of analysis 9")
+    parser.add_argument("--force", action="store_true",
+                        help="let analysis 9 write session lines whose user cannot be read")
+    parser.add_argument("--keyword", default="error", help="word that analyses 5 and 6 look for")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
@@ -53,7 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         lines = tables.log_lines(spark, args.tables)
         registry = tables.log_sources(spark, args.tables)
-    _print_rows(run_analysis(args.q, lines, registry, machines, args.user, args.out))
+    _print_rows(run_analysis(args.q, lines, registry, machines, args.user, args.out,
+                             args.force, args.keyword))
     return 0
 
 

@@ -179,7 +179,8 @@ def is_localhost(host_col: Column | str = "host") -> Column:
 
 def hour_of(ts: Column | str) -> Column:
     """A TIMESTAMP_NTZ truncated to the hour, still TIMESTAMP_NTZ (a wall-clock hour)."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    # date_trunc would go through the session's time zone, where an hour can be missing
+    return _col(ts) - F.make_dt_interval(mins=F.minute(_col(ts)), secs=F.date_part(F.lit("SECOND"), _col(ts)))
 
 
 def fold_case(text: Column | str) -> Column:

@@ -14,8 +14,10 @@ lines join it, the other lines bypass the join.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,9 +92,13 @@ def anonymization_audit(lines: DataFrame, anonymized: DataFrame | None = None) -
     Unparsed session lines have no readable user; they pass through
     unchanged and may still hold a name.
     """
-    fields = session_line_fields(lines)
-    if anonymized is None:
+    if anonymized is None:  # counts need no text
+        fields = (unique_lines(lines, "source", "user_name", "is_start", "is_started")
+                  .withColumn("is_session", F.col("is_start") | F.col("is_started"))
+                  .withColumn("line", F.lit("")))
         anonymized = rewrite_session_lines(fields, number_users(users_from_fields(fields)))
+    else:
+        fields = session_line_fields(lines)
     return audit_from_fields(fields, anonymized)
 
 
@@ -130,9 +136,9 @@ def anonymize_logs(lines: DataFrame, path: str, max_files: int = 4, force: bool
 
     Fails without writing if ``path`` exists, and refuses to write while
     session lines without a readable user exist (they may hold a name),
-    unless ``force``.  The pseudonym map is stored as Parquet in
-    ``path/_pseudonyms`` (a folder text readers skip) and returned with the
-    per-machine counts.
+    unless ``force``.  The pseudonym map is returned with the per-machine
+    counts and never stored with the logs, which may go to people who must
+    not see the names.
 
     The unique parsed lines are checkpointed once to the shared folder; the
     dictionary, the check for unparsed lines, the rewrite and the counts all
@@ -151,13 +157,14 @@ def anonymize_logs(lines: DataFrame, path: str, max_files: int = 4, force: bool
             raise UnparsedSessionLines(
                 "session lines without a readable user exist; pass force=True to write")
     write_text_by_source(anonymized, path, max_files=max_files)
-    mapping.write.mode("errorifexists").parquet(f"{path}/_pseudonyms")
     return AnonymizeResult(path=path, mapping=mapping, counts=counts, lines=anonymized)
 
 
 # ------------------------------------------------ dictionary kept across runs
 
-_PSEUDONYM_NUMBER = r"^user-([0-9]+)$"
+def pseudonym_number(prefix: str) -> str:
+    """Pattern for the number of a pseudonym with this prefix."""
+    return f"^{re.escape(prefix)}([0-9]+)$"
 
 
 def merge_pseudonyms(lines: DataFrame, existing: DataFrame, prefix: str = PREFIX) -> DataFrame:
@@ -171,7 +178,7 @@ def merge_pseudonyms(lines: DataFrame, existing: DataFrame, prefix: str = PREFIX
     current = session_user_order(lines)
     new = current.join(existing, ["source", "user_name"], "left_anti")
     top = (existing.groupBy("source")
-           .agg(F.max(F.regexp_extract("pseudonym", _PSEUDONYM_NUMBER, 1).try_cast("bigint"))
+           .agg(F.max(F.regexp_extract("pseudonym", pseudonym_number(prefix), 1).try_cast("bigint"))
                 .alias("top")))
     numbered = (number_within(new, "source", [F.desc("has_start"), F.asc("user_name")])
                 .join(top, "source", "left")
@@ -195,7 +202,9 @@ def upsert_pseudonym_table(lines: DataFrame, path: str,
     try:
         stored = spark.read.parquet(path)
         first = False
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         if seed is None:
             stored = spark.createDataFrame(
                 [], "source STRING, user_name STRING, pseudonym STRING, "

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import parsing as P
-from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
+from logloom.operators.parse import PARSED_LINES_SQL, parse, unique_lines
 
 
 def _with_registered(counts: DataFrame, sources: DataFrame | None,
@@ -44,19 +44,23 @@ def user_session_count(lines: DataFrame, name: str, exact: bool = False,
     """
     if exact:
         hit = F.col("is_start") & (F.col("user_name") == F.lit(name))
-        base = unique_lines(lines, "source", "is_start", "user_name")
+        fields = parse(lines, ["line_id", "source", "is_start", "user_name"])
     else:
         hit = F.col("line").contains(P.START_MARK) & F.col("line").contains(name)
-        base = unique_lines(lines, "source", "line")
-    counts = base.groupBy("source").agg(F.count_if(hit).cast("bigint").alias("n_sessions"))
+        fields = lines
+    # matched before the copies are dropped, so that no text is shuffled
+    base = fields.select("line_id", "source", hit.alias("hit")).distinct()
+    counts = base.groupBy("source").agg(F.count_if("hit").cast("bigint").alias("n_sessions"))
     return _with_registered(counts, sources, ["n_sessions"])
 
 
-def error_counts(lines: DataFrame, sources: DataFrame | None = None) -> DataFrame:
-    """Lines per machine that mention 'error' in any letter case; 0 when none."""
-    counts = (unique_lines(lines, "source", "is_error")
+def error_counts(lines: DataFrame, sources: DataFrame | None = None,
+                 keyword: str = "error") -> DataFrame:
+    """Lines per machine that mention ``keyword`` in any letter case; 0 when none."""
+    hit = P.contains_ignoring_ascii_case("line", keyword)
+    counts = (lines.select("line_id", "source", hit.alias("hit")).distinct()
               .groupBy("source")
-              .agg(F.count_if("is_error").cast("bigint").alias("n_errors")))
+              .agg(F.count_if("hit").cast("bigint").alias("n_errors")))
     return _with_registered(counts, sources, ["n_errors"])
 
 
@@ -103,9 +107,10 @@ def daily_activity_from(base: DataFrame) -> DataFrame:
 
 def process_tag_counts(lines: DataFrame) -> DataFrame:
     """Lines and error lines per process tag (``sshd``, ``kernel``, ...), pids removed."""
-    return (unique_lines(lines, "source", "host", "message", "is_error")
+    return (parse(lines, ["line_id", "source", "host", "message", "is_error"])
             .where(F.col("host").isNotNull())
-            .groupBy("source", P.process_tag("message").alias("tag"))
+            .select("line_id", "source", P.process_tag("message").alias("tag"), "is_error").distinct()
+            .groupBy("source", "tag")
             .agg(F.count("*").alias("n_lines"),
                  F.count_if("is_error").cast("bigint").alias("n_errors")))
 

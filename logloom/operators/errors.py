@@ -16,15 +16,14 @@ from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
 from logloom.operators.sessions import top_k_per_group
 
 
-def error_messages(lines: DataFrame) -> DataFrame:
-    """Unique error lines with ``source, message``."""
-    return (unique_lines(lines, "source", "message", "is_error")
-            .where("is_error").select("line_id", "source", "message"))
+def error_messages(lines: DataFrame, keyword: str = "error") -> DataFrame:
+    """Unique lines that mention ``keyword`` in any letter case, with ``source, message``."""
+    return unique_lines(lines.where(P.contains_ignoring_ascii_case("line", keyword)), "source", "message")
 
 
-def top_error_messages(lines: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` most frequent error messages per machine, ties by message."""
-    counts = error_messages(lines).groupBy("source", "message").agg(F.count("*").alias("n"))
+def top_error_messages(lines: DataFrame, k: int = 5, keyword: str = "error") -> DataFrame:
+    """The ``k`` most frequent messages with ``keyword`` per machine, ties by message."""
+    counts = error_messages(lines, keyword).groupBy("source", "message").agg(F.count("*").alias("n"))
     return top_k_per_group(counts, "source", [F.desc("n"), F.asc("message")], k,
                            ["source", "rank", "message", "n"])
 

@@ -37,7 +37,7 @@ def number_within(df: DataFrame, group: str, order: list[Column | str],
          .rowsBetween(Window.unboundedPreceding, -1))
     offsets = slices_df.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     # one row per (task, group) pair a task touches: at most tasks + groups rows
-    offsets = F.broadcast(offsets.select(group, "_slice", "_offset", "_first_id"))
+    offsets = offsets.select(group, "_slice", "_offset", "_first_id")
     return (ranged.withColumn("_slice", slice_of)
             .join(offsets, [group, "_slice"])
             .withColumn(out, (F.col("_offset") + F.col("_row_id") - F.col("_first_id"))

@@ -87,7 +87,8 @@ def unique_lines(lines: DataFrame, *columns: str) -> DataFrame:
 
 def parse_logs(lines: DataFrame) -> DataFrame:
     """The parsed line table: one row per distinct ``line_id``."""
-    return unique_lines(lines, *PARSED_COLUMNS[1:])
+    raw = lines.select("line_id", "source", "line", "received_at").distinct()  # before parsing doubles the text
+    return parse(raw, PARSED_COLUMNS)
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
@@ -95,14 +96,16 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", "source", "path", "line", "received_at").distinct()
 
 
-def store_by_source(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a line table as Parquet partitioned by ``source``.
+def store_by_source(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a line table as Parquet partitioned by ``source``; return the stored table.
 
     The rebalance hint clusters rows by source so each task writes few
     files, while adaptive execution splits a large machine's rows over many
     tasks and merges small ones.
     """
     df.hint("rebalance", "source").write.mode(mode).partitionBy("source").parquet(path)
+    # with its schema: a machine named 001 would be read as the number 1 otherwise
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 # Reference SQL (DuckDB dialect) of the parsed line table, over a view named

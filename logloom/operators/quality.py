@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import parsing as P
-from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
+from logloom.operators.parse import PARSED_LINES_SQL, parse, unique_lines
 
 # lines longer than this many characters count as very long
 LONG_LINE_CHARS = 8192
@@ -26,26 +26,30 @@ def ascii_lower(c):
 
 def unparsed_line_report(lines: DataFrame, long_line_chars: int = LONG_LINE_CHARS) -> DataFrame:
     """Per machine: lines without header, blank lines, session lines without user, very long lines."""
-    base = unique_lines(lines, "source", "line", "host", "user_name", "is_start", "is_started")
     session = F.col("is_start") | F.col("is_started")
-    blank = F.btrim("line", F.lit(P.CONTROL_AND_SPACE)) == ""
+    base = parse(lines, ["line_id", "source", "line", "host", "user_name", "is_start", "is_started"]).select(
+        "line_id", "source", F.col("host").isNull().alias("no_header"),
+        (F.btrim("line", F.lit(P.CONTROL_AND_SPACE)) == "").alias("blank"),
+        (session & F.col("user_name").isNull()).alias("no_user"),
+        (F.length("line") > long_line_chars).alias("long")).distinct()
     return (base.groupBy("source")
             .agg(F.count("*").alias("n_lines"),
-                 F.count_if(F.col("host").isNull()).cast("bigint").alias("n_no_header"),
-                 F.count_if(blank).cast("bigint").alias("n_blank"),
-                 F.count_if(session & F.col("user_name").isNull()).cast("bigint")
+                 F.count_if("no_header").cast("bigint").alias("n_no_header"),
+                 F.count_if("blank").cast("bigint").alias("n_blank"),
+                 F.count_if("no_user").cast("bigint")
                  .alias("n_session_no_user"),
-                 F.count_if(F.length("line") > long_line_chars).cast("bigint").alias("n_long")))
+                 F.count_if("long").cast("bigint").alias("n_long")))
 
 
 def redelivery_report(lines: DataFrame) -> DataFrame:
     """Per machine: table rows, distinct lines, redelivered copies and lines with repeated text.
 
     Three narrowing aggregations: copies per line, lines per text, totals per
-    machine.  A text repeated very often (blank lines) is pre-aggregated on
+    machine.  Texts are shuffled as their digests.  A text repeated very often (blank lines) is pre-aggregated on
     each task before it is shuffled.
     """
-    per_line = lines.groupBy("source", "line_id", "line").agg(F.count("*").alias("copies"))
+    text = F.unhex(F.sha2(F.col("line").cast("binary"), 256)).alias("line")
+    per_line = lines.groupBy("source", "line_id", text).agg(F.count("*").alias("copies"))
     per_text = (per_line.groupBy("source", "line")
                 .agg(F.count("*").alias("ids"), F.sum("copies").alias("rows")))
     return (per_text.groupBy("source")
@@ -81,7 +85,7 @@ def source_activity_span(lines: DataFrame) -> DataFrame:
 
 def silent_sources(lines: DataFrame, sources: DataFrame) -> DataFrame:
     """Registered machines that delivered no line."""
-    return (sources.join(lines.select("source"), "source", "left_anti")
+    return (sources.join(lines.select("source").distinct(), "source", "left_anti")
             .select("source", "site", "role", "retired_at"))
 
 

@@ -44,8 +44,13 @@ def _report(number: int, df: DataFrame, source, item, value) -> DataFrame:
 
 def run_analysis(number: int, lines: DataFrame, sources: DataFrame | None = None,
                  machines: Sequence[str] | None = None, user: str = "deploy",
-                 out_path: str | None = None) -> DataFrame:
-    """Run analysis ``number`` over ``machines`` (all when None) and return its report."""
+                 out_path: str | None = None, force: bool = False,
+                 keyword: str = "error") -> DataFrame:
+    """Run analysis ``number`` over ``machines`` (all when None) and return its report.
+
+    Analysis 9 refuses to write session lines without a readable user unless
+    ``force``; 5 and 6 look for ``keyword``.
+    """
     if machines:
         lines = lines.where(F.col("source").isin(list(machines)))
         sources = None if sources is None else sources.where(F.col("source").isin(list(machines)))
@@ -57,23 +62,23 @@ def run_analysis(number: int, lines: DataFrame, sources: DataFrame | None = None
         3: lambda: _report(3, sessions.session_users(lines), "source", "user_name", F.lit(1)),
         4: lambda: _report(4, sessions.sessions_per_user(lines), "source", "user_name",
                            "n_sessions"),
-        5: lambda: _report(5, counts.error_counts(lines, sources), "source", none, "n_errors"),
-        6: lambda: _report(6, errors.top_error_messages(lines), "source", "message", "n"),
+        5: lambda: _report(5, counts.error_counts(lines, sources, keyword), "source", none, "n_errors"),
+        6: lambda: _report(6, errors.top_error_messages(lines, keyword=keyword), "source", "message", "n"),
         7: lambda: _report(7, compare.users_on_all_sources(lines), none, "user_name", F.lit(1)),
         8: lambda: _report(8, compare.users_on_one_source(lines), "source",
                            F.concat_ws(" ", "user_name", "host"), F.lit(1)),
-        9: lambda: _anonymize_report(lines, out_path),
+        9: lambda: _anonymize_report(lines, out_path, force),
     }
     if number not in runners:
         raise ValueError(f"no analysis {number}; choose one of {sorted(runners)}")
     return runners[number]()
 
 
-def _anonymize_report(lines: DataFrame, out_path: str | None) -> DataFrame:
+def _anonymize_report(lines: DataFrame, out_path: str | None, force: bool) -> DataFrame:
     if out_path is None:
         audit = anonymize.anonymization_audit(lines)
     else:
-        audit = anonymize.anonymize_logs(lines, out_path, force=True).counts
+        audit = anonymize.anonymize_logs(lines, out_path, force=force).counts
     rows = audit.select("source", F.explode(F.create_map(
         F.lit("n_input"), "n_input", F.lit("n_output"), "n_output",
         F.lit("n_rewritten"), "n_rewritten", F.lit("n_unparsed"), "n_unparsed")))

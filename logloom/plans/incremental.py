@@ -77,7 +77,7 @@ def ingest_new_files(files: DataFrame, state: str) -> str:
 def decoded_rows(spark: SparkSession, state: str) -> DataFrame:
     """Decoded rows of all committed runs (lines plus file status rows)."""
     commits = _committed_runs(spark, state)
-    rows = spark.read.parquet(f"{state}/lines")
+    rows = spark.read.schema(f"{raw_files.DECODED_SCHEMA}, run_id STRING").parquet(f"{state}/lines")
     return rows.join(commits.select("run_id"), "run_id", "left_semi")
 
 

@@ -34,15 +34,13 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 def parse_logs(spark: SparkSession, base: str) -> DataFrame:
     """Parse all lines, store the table partitioned by source, and return it."""
     path = fresh_dir(spark, "parsed")
-    parse.store_by_source(parse.parse_logs(_lines(spark, base)), path)
-    return spark.read.parquet(path).select(*parse.PARSED_COLUMNS)
+    return parse.store_by_source(parse.parse_logs(_lines(spark, base)), path)
 
 
 def dedupe_log_lines(spark: SparkSession, base: str) -> DataFrame:
     """Store the delivered lines without redelivered copies and return the stored table."""
     path = fresh_dir(spark, "clean_lines")
-    parse.store_by_source(parse.dedupe_lines(_lines(spark, base)), path)
-    return spark.read.parquet(path).select("line_id", "source", "path", "line", "received_at")
+    return parse.store_by_source(parse.dedupe_lines(_lines(spark, base)), path)
 
 
 def line_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -223,7 +221,7 @@ def host_mismatch_lines(spark: SparkSession, base: str) -> DataFrame:
 def ingest_log_files(spark: SparkSession, base: str) -> DataFrame:
     """Decode every stored raw file once; store the line table and the quarantine list."""
     store, _ = raw_files.store_ingested(tables.log_files(spark, base), fresh_dir(spark, "ingest"))
-    return raw_files.file_lines(spark.read.parquet(store))
+    return raw_files.file_lines(spark.read.schema(raw_files.DECODED_SCHEMA).parquet(store))
 
 
 def read_logs(spark: SparkSession, base: str) -> DataFrame:
@@ -235,11 +233,10 @@ def ingest_file_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_new_files(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest files not seen before into a stored line table; a second run finds none."""
+    """Ingest files not seen before into a stored line table."""
     state = fresh_dir(spark, "ingest_state")
     files = tables.log_files(spark, base)
     incremental.ingest_new_files(files, state)
-    incremental.ingest_new_files(files, state)
     return incremental.ingested_lines(spark, state)
 
 
@@ -275,16 +272,10 @@ def substring_session_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pseudonym_map_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert this run's users into a stored copy of the kept dictionary, twice.
-
-    The second run over the same lines adds nothing; the first run's merge
-    is returned.
-    """
+    """Upsert this run's users into a stored copy of the kept dictionary."""
     path = fresh_dir(spark, "pseudonyms")
     lines, seed = _lines(spark, base), tables.user_pseudonyms(spark, base)
-    merged = anonymize.upsert_pseudonym_table(lines, path, seed)
-    anonymize.upsert_pseudonym_table(lines, path)
-    return merged
+    return anonymize.upsert_pseudonym_table(lines, path, seed)
 
 
 def anonymize_logs_stable(spark: SparkSession, base: str, max_files: int = 4) -> DataFrame:
@@ -315,10 +306,13 @@ def approx_hourly_error_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_hourly_error_quantiles(_lines(spark, base))
 
 
-def analysis_entry(spark: SparkSession, base: str) -> DataFrame:
-    """Reports of all nine numbered analyses over every machine, in one table."""
-    return analyses.run_all(_lines(spark, base), tables.log_sources(spark, base),
-                            out_path=fresh_dir(spark, "analysis_9"))
+def analysis_entry(spark: SparkSession, base: str, number: int | None = None,
+                   machines: list[str] | None = None) -> DataFrame:
+    """The report of one numbered analysis, or of all nine, over the machines given or all."""
+    lines, registry = _lines(spark, base), tables.log_sources(spark, base)
+    if number is None:
+        return analyses.run_all(lines, registry, machines)
+    return analyses.run_analysis(number, lines, registry, machines)
 
 
 # ------------------------------------------------------------------ streams
@@ -332,7 +326,8 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def _line_stream(spark: SparkSession, base: str) -> DataFrame:
     stream_core.use_rocksdb_state(spark)
-    return stream_core.line_stream(spark, base, file_glob="log_lines.parquet")
+    # as a pattern, the path may name one file or a folder of them
+    return stream_core.line_stream(spark, tables.table_path(base, "log_line[s]"))
 
 
 def stream_parse_logs(spark: SparkSession, base: str) -> DataFrame:
@@ -379,8 +374,8 @@ def stream_error_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_error_bursts(spark: SparkSession, base: str, threshold: int = 20) -> DataFrame:
     out, cp = _stream_dirs(spark, "stream_error_bursts")
-    streams.start_error_bursts(_line_stream(spark, base), out, cp)
-    return streams.read_error_bursts(spark, out, threshold)
+    streams.start_error_bursts(_line_stream(spark, base), out, cp, threshold)
+    return streams.read_error_bursts(spark, out)
 
 
 def stream_top_error_messages_daily(spark: SparkSession, base: str) -> DataFrame:

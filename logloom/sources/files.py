@@ -148,6 +148,6 @@ def store_ingested(files: DataFrame, path: str) -> tuple[str, str]:
     """
     store = f"{path}/decoded"
     decode_files(files).hint("rebalance", "source").write.partitionBy("source").parquet(store)
-    decoded = files.sparkSession.read.parquet(store)
+    decoded = files.sparkSession.read.schema(DECODED_SCHEMA).parquet(store)
     quarantine(decoded).write.parquet(f"{path}/quarantine")
     return store, f"{path}/quarantine"
