@@ -14,10 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.llm.label_sample import SAMPLE_ROWS, sample_labels
 from logloom.llm.text_stats import RATE_NAMES, let, rates, text_stats
 
-#: Most labelled documents that rules are learned from, picked by a hash of their id.
-SAMPLE_ROWS = 20_000
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
@@ -120,9 +119,7 @@ def rule_number(stats: Column, rules: list[Rule]) -> Column:
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Learn from at most ``sample_rows`` labelled documents; no labels, no rules."""
-    sample = (labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    measured = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    measured = (docs.select("doc_id", "text").join(F.broadcast(sample_labels(labels, sample_rows)), "doc_id")
                 .select("doc_id", "quality", let(text_stats(F.col("text")), lambda s: F.array(
                     *[v for v in rates(s).values()])).alias("x")))
     rows = sorted((r["doc_id"], r["quality"], tuple(r["x"])) for r in measured.collect())

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.llm.label_sample import SAMPLE_ROWS, sample_labels
 from logloom.llm.text_stats import RATE_NAMES, let, rates, text_stats
 from logloom.session import shared_dir
 
@@ -120,15 +121,17 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text scores as good.
 
-    Labels are joined to the statistics, not to the texts, so no text is
-    shuffled.
+    The model is fitted on at most ``sample_rows`` labelled documents, so that
+    only those texts are measured twice; every document is scored.  No text
+    is shuffled.
     """
-    learned = (docs.where(~held_out(F.col("doc_id")))
-               .select("doc_id", let(text_stats(F.col("text")), features).alias("features"))
-               .join(labels.select("doc_id", "quality"), "doc_id"))
-    model = fit(learned)
+    shared_dir(docs.sparkSession)
+    sample = sample_labels(labels.where(~held_out(F.col("doc_id"))), sample_rows)
+    learned = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+               .select("quality", let(text_stats(F.col("text")), features).alias("features")))
+    model = fit(learned.checkpoint())  # stored, as filters on the features would measure the texts again
     keep = let(let(text_stats(F.col("text")), features), lambda x: score(x, model)) >= KEEP_SCORE
     return docs.where(keep)

@@ -94,7 +94,7 @@ def text_stats(text: Column) -> Column:
     """
     def measured(t: Column) -> Column:
         def of(ws: Column) -> Column:
-            upper = F.filter(ws, lambda w: (w == F.upper(w)) & (w != F.lower(w)) & (F.length(w) > 1))
+            upper = F.filter(ws, lambda w: (w != F.lower(w)) & (w == F.upper(w)) & (F.length(w) > 1))
             stats = {
                 "n_words": F.size(ws), "word_chars": F.length(F.array_join(ws, "")),
                 "n_symbols": count_of(t, SYMBOLS), "n_dup_lines": repeated_lines(t),
