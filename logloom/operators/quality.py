@@ -63,8 +63,13 @@ def redelivery_report(lines: DataFrame) -> DataFrame:
 
 def late_lines(lines: DataFrame, threshold_s: int = 3600) -> DataFrame:
     """Lines received more than ``threshold_s`` seconds after their header time."""
+    return late_only(unique_lines(lines, "source", "event_ts", "received_at"), threshold_s)
+
+
+def late_only(parsed: DataFrame, threshold_s: int = 3600) -> DataFrame:
+    """The late ones among parsed lines, with their delay; works on streams too."""
     delay_us = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("received_at"))
-    return (unique_lines(lines, "source", "event_ts", "received_at")
+    return (parsed
             .where(F.col("event_ts").isNotNull() & F.col("received_at").isNotNull())
             .withColumn("_us", delay_us)
             .where(F.col("_us") > F.lit(threshold_s * 1_000_000))

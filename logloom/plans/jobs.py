@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import (anonymize, approx, compare, counts, errors, graph,
-                               lines as sel, models, parse, quality, sessions)
+                               lines as sel, models, parse, quality, sessions, timelines)
 from logloom.plans import analyses, incremental
 from logloom.session import fresh_dir
 from logloom.sources import files as raw_files
@@ -336,6 +336,12 @@ def stream_parse_logs(spark: SparkSession, base: str) -> DataFrame:
     return streams.read_table(spark, out, parse.PARSED_COLUMNS)
 
 
+def stream_late_lines(spark: SparkSession, base: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_late")
+    streams.start_late_lines(_line_stream(spark, base), out, cp)
+    return streams.read_table(spark, out, ["line_id", "source", "event_ts", "received_at", "delay_s"])
+
+
 def stream_dedupe_sink(spark: SparkSession, base: str) -> DataFrame:
     out, cp = _stream_dirs(spark, "stream_clean")
     streams.start_dedupe_sink(_line_stream(spark, base), out, cp)
@@ -414,3 +420,23 @@ def error_count_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def user_host_components(spark: SparkSession, base: str) -> DataFrame:
     return graph.user_host_components(_lines(spark, base))
+
+
+def keyword_top_messages(spark: SparkSession, base: str) -> DataFrame:
+    return errors.keyword_top_messages(_lines(spark, base))
+
+
+def silent_periods(spark: SparkSession, base: str) -> DataFrame:
+    return timelines.silent_periods(_lines(spark, base))
+
+
+def user_machine_hops(spark: SparkSession, base: str) -> DataFrame:
+    return timelines.user_machine_hops(_lines(spark, base))
+
+
+def session_durations(spark: SparkSession, base: str) -> DataFrame:
+    return timelines.session_durations(_lines(spark, base), tables.logind_lines(spark, base))
+
+
+def user_error_exposure(spark: SparkSession, base: str) -> DataFrame:
+    return timelines.user_error_exposure(_lines(spark, base), tables.logind_lines(spark, base))

@@ -2,7 +2,8 @@
 
 ``<base>/<name>.parquet`` holds each table: ``log_lines`` (one row per
 delivered line, redelivered copies included), ``log_files`` (raw files as
-stored per machine), ``log_sources`` (machine registry) and
+stored per machine), ``logind_lines`` (lines of the login
+manager), ``log_sources`` (machine registry) and
 ``user_pseudonyms`` (a dictionary kept from an earlier anonymization).
 """
 
@@ -23,6 +24,10 @@ def log_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "log_lines")
 
 
+def logind_lines(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "logind_lines")
+
+
 def log_files(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "log_files")
 

@@ -22,6 +22,7 @@ from logloom.functions import parsing as P
 from logloom.operators.anonymize import PREFIX, pseudonym_number, rewrite_session_lines
 from logloom.operators.numbering import number_within
 from logloom.operators.parse import PARSED_COLUMNS, PARSED_LINES_SQL, parse
+from logloom.operators.quality import late_only
 from logloom.operators.sessions import top_k_per_group
 from logloom.streaming.core import (dedupe_lines, read_upsert_log, run_until_caught_up,
                                     upsert_log_writer)
@@ -31,7 +32,7 @@ MAX_DELAY = "1 day"
 #: Columns of stored lines.  Machines named like numbers must stay text when read from folder names.
 STORED_SCHEMA = ("line_id BIGINT, source STRING, path STRING, line STRING, host STRING, user_name STRING, "
                  "message STRING, is_start BOOLEAN, is_started BOOLEAN, is_error BOOLEAN, "
-                 "event_ts TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ")
+                 "event_ts TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, delay_s BIGINT")
 
 
 def _timed(stream: DataFrame) -> DataFrame:
@@ -63,6 +64,15 @@ def start_dedupe_sink(stream: DataFrame, out: str, checkpoint: str) -> None:
                         .partitionBy("source"), checkpoint)
 
 
+def start_late_lines(stream: DataFrame, out: str, checkpoint: str, threshold_s: int = 3600) -> None:
+    """Append each line that arrives over ``threshold_s`` seconds after its header time, once.
+
+    Only ids of late lines are kept in state.
+    """
+    late = late_only(parse(stream, ["line_id", "source", "event_ts", "received_at"]), threshold_s)
+    run_until_caught_up(dedupe_lines(late).writeStream.format("parquet").option("path", out), checkpoint)
+
+
 def read_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
     """Rows committed by a file sink (uncommitted files of a stopped batch are ignored)."""
     return spark.read.schema(STORED_SCHEMA).parquet(out).select(*columns)

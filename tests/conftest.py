@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["log_lines", "log_files", "log_sources", "user_pseudonyms"]
+TABLES = ["log_lines", "logind_lines", "log_files", "log_sources", "user_pseudonyms"]
 
 
 @pytest.fixture(scope="session")

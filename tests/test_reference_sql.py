@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from logloom.operators import (anonymize, compare, counts, errors, lines, parse,
-                               quality, sessions)
+                               quality, sessions, timelines)
 from logloom.plans import incremental, jobs
 from logloom.sources import text
 from logloom.streaming import queries as streams
@@ -63,6 +63,12 @@ CASES = {
     "anonymize_logs_stable": (jobs.anonymize_logs_stable, anonymize.ANONYMIZE_LOGS_STABLE_SQL),
     "reidentification_check": (jobs.reidentification_check,
                                anonymize.REIDENTIFICATION_CHECK_SQL),
+    "keyword_top_messages": (jobs.keyword_top_messages, errors.KEYWORD_TOP_MESSAGES_SQL),
+    "silent_periods": (jobs.silent_periods, timelines.SILENT_PERIODS_SQL),
+    "user_machine_hops": (jobs.user_machine_hops, timelines.USER_MACHINE_HOPS_SQL),
+    "session_durations": (jobs.session_durations, timelines.SESSION_DURATIONS_SQL),
+    "user_error_exposure": (jobs.user_error_exposure, timelines.USER_ERROR_EXPOSURE_SQL),
+    "stream_late_lines": (jobs.stream_late_lines, quality.LATE_LINES_SQL),
     "write_logs": (jobs.write_logs, text.WRITE_LOGS_SQL),
     "daily_activity_upsert": (jobs.daily_activity_upsert, incremental.DAILY_ACTIVITY_UPSERT_SQL),
     "stream_parse_logs": (jobs.stream_parse_logs, streams.STREAM_PARSE_LOGS_SQL),
