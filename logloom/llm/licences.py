@@ -17,7 +17,9 @@ from logloom.llm.text_stats import let
 from logloom.session import shared_dir
 
 #: A text with none of these words neither is nor states a licence.
-TOPIC = r"(?i)licen[cs]|permi(?:t|ssion)|redistribut|public domain"
+TOPIC = r"(?i)licen[cs]|permi(?:t|ssion)|redistribut|public domain|all rights reserved"
+#: A single line that reserves all rights, be it alone or after a copyright notice.
+RESERVED = r"(?i)^[^\p{L}\n©]*(?:(?:copyright\b|\(c\)|©)[^\n]*\b)?all rights reserved[^\p{L}\p{N}]*$"
 #: A heading such as "MIT License" above the text proper.
 HEADING = r"(?i)^\s*(?:the )?[^\n]{1,60} licen[cs]e\s*\n"
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\n©]*(?:copyright\b(?!\s+(?:holder|owner|notice|law))|\(c\)|©|all rights reserved)[^\n]*$"
@@ -49,6 +51,7 @@ NOTICES = {
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "All-rights-reserved": "All rights reserved.",
 }
 
 #: Entire texts of short licences.
@@ -84,9 +87,10 @@ def known_licences(spark: SparkSession) -> DataFrame:
 
 
 def _plain(text: Column) -> Column:
-    """Lower case, without copyright lines and punctuation."""
+    """Lower case, without copyright lines and punctuation; a line that reserves all rights says only that."""
     lower = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
-    return F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " ")
+    return (F.when(text.rlike(RESERVED), F.lit("all rights reserved"))
+            .otherwise(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " ")))
 
 
 def _digest(plain: Column) -> Column:

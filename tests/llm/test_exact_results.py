@@ -196,6 +196,15 @@ def test_licences(spark):
     assert found == {(1, "MIT", True, 1), (2, "MIT", False, 1)}  # the first text is a single line, too
 
 
+def test_reserved_rights(spark):
+    docs = spark.createDataFrame([
+        (1, "words\nAll rights reserved.\nwords"), (2, "words\n© 2001 Nobody. All Rights Reserved\n"),
+        (3, "All rights reserved."), (4, "not all rights reserved here are yours")], "doc_id long, text string")
+    found = {tuple(r) for r in licences.find_licences(docs).collect()}
+    assert found == {(1, "All-rights-reserved", False, 1), (2, "All-rights-reserved", False, 1),
+                     (3, "All-rights-reserved", True, 1)}
+
+
 def test_shingle_sets_ignore_ascii_case_only():
     assert (word_sets.shingle_set("A b\tC d É") == word_sets.shingle_set("a B c D É")).all()
     assert len(np.intersect1d(word_sets.shingle_set("a b c É"), word_sets.shingle_set("a b c é"))) == 0
