@@ -9,6 +9,9 @@ wherever it has a line of its own.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,13 @@ TOPIC = r"(?i)licen[cs]|permi(?:t|ssion)|redistribut|public domain|all rights re
 RESERVED = r"(?i)^[^\p{L}\n©]*(?:(?:copyright\b|\(c\)|©)[^\n]*\b)?all rights reserved[^\p{L}\p{N}]*$"
 #: A heading such as "MIT License" above the text proper.
 HEADING = r"(?i)^\s*(?:the )?[^\n]{1,60} licen[cs]e\s*\n"
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n©]*(?:copyright\b(?!\s+(?:holder|owner|notice|law))|\(c\)|©|all rights reserved)[^\n]*$"
+#: A copyright notice, but not a licence's own sentence or list item that goes on with "copyright" or "(c)".
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n©]*(?:©|(?i:all rights reserved)|(?i:copyright|\(c\))(?:"
+                  r"[ \t:,]*(?:©|[\d\[<{]|(?i:\(c\)|copyright|by\b))"
+                  r"|[ \t]+(?!(?i:holder|owner|notice|law|licen|you\b))\p{Lu}))[^\n]*$")
+
+#: What stands between a licence's terms and an appendix on how to apply them.
+END_OF_TERMS = re.compile(r"END OF TERMS AND CONDITIONS")
 
 #: Spellings and phrases of equal meaning, in canonical letters; applied in order.
 SPELLINGS = [
@@ -37,6 +46,12 @@ SPELLINGS = [
     (r"\b(?:version |v)(?=\d)", ""),
     (r"^(?:(?:this|the) \w+ is |(?:is )?)(?:licensed|released|distributed|published|available|provided) under "
      r"(?:the )?(?:terms of )?(?:the )?", "under "),
+    (r"\bhttps\b", "http"),
+    (r"\b(?:59 temple place suite 330|51 franklin st(?:reet)? fifth floor) boston ma \d{5} \d{4} usa\b", ""),
+    (r"\b[1-3] (?=redistributions|neither)", ""),
+    (r"\bneither the name of .{1,100}? nor the names of\b", "neither the name of the owner nor the names of"),
+    (r"\bprovided by .{1,100}? as is\b", "provided by the owner as is"),
+    (r"\bin no event shall .{1,100}? be liable\b", "in no event shall the owner be liable"),
 ]
 
 #: Notices of common licences, as they stand in documents.
@@ -54,7 +69,7 @@ NOTICES = {
     "All-rights-reserved": "All rights reserved.",
 }
 
-#: Entire texts of short licences.
+#: Entire texts of short licences; longer ones are files in ``licence_texts``.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -79,16 +94,24 @@ THIS SOFTWARE.""",
 }
 
 
+def licence_texts() -> list[tuple[str, str]]:
+    """Licences with their entire texts; those with an appendix also without it."""
+    files = [f for f in resources.files(__package__).joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    texts = [*TEXTS.items(), *((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files)]
+    ends = [(name, text, END_OF_TERMS.search(text)) for name, text in texts]
+    return texts + [(name, text[:at]) for name, text, end in ends if end for at in end.span()]
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence, text`` of the notices and texts above; a wider table can take its place."""
-    rows = [*NOTICES.items(), *TEXTS.items()]
+    """``licence, text`` of the notices and entire texts; a wider table can take its place."""
+    rows = [*NOTICES.items(), *licence_texts()]
     return spark.range(1).select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in rows])).alias("r")).select("r.*")
 
 
 def _plain(text: Column) -> Column:
     """Lower case, without copyright lines and punctuation; a line that reserves all rights says only that."""
-    lower = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
+    lower = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, ""))
     return (F.when(text.rlike(RESERVED), F.lit("all rights reserved"))
             .otherwise(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " ")))
 
@@ -111,7 +134,7 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     known = known_licences(docs.sparkSession) if known is None else known
-    digests = (known.select("licence", _digest(_plain(F.col("text"))).alias("digest"))
+    digests = (known.select("licence", _digest(_plain(F.regexp_replace("text", HEADING, ""))).alias("digest"))
                .where("digest IS NOT NULL").distinct().checkpoint())
 
     def units(text: Column) -> Column:

@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 import re
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -196,6 +197,27 @@ def test_licences(spark):
     assert found == {(1, "MIT", True, 1), (2, "MIT", False, 1)}  # the first text is a single line, too
 
 
+def test_entire_texts_in_any_line_width(spark):
+    """Each stored text is found as it stands, and with its terms wrapped anew below the heading."""
+    names, rows = [], []
+    for name, text in licences.licence_texts():
+        head, *rest = re.split(r"\n\s*\n", text)
+        if name.startswith("GPL"):
+            head, rest = head + "\n\n" + rest[0], rest[1:]
+        narrow = "\n\n".join([head, *(p if "<year>" in p else textwrap.fill(p, 50, break_long_words=False)
+                                      for p in rest)])
+        names += [name, name]
+        rows += [text, narrow]
+    bsd = dict(licences.licence_texts())["BSD-3-Clause"]
+    names.append("BSD-3-Clause")
+    rows.append("BSD 3-Clause License\n\nCopyright (c) 2001, Nobody\nAll rights reserved.\n\n"
+                + bsd.replace("the copyright holder nor", "Nobody Inc. nor").replace("1. ", "* ").replace("2. ", "* "))
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {(r["doc_id"], r["licence"]) for r in licences.find_licences(docs).where("whole_text").collect()}
+    assert found == set(enumerate(names))
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0"} <= set(names)
+
+
 def test_reserved_rights(spark):
     docs = spark.createDataFrame([
         (1, "words\nAll rights reserved.\nwords"), (2, "words\n© 2001 Nobody. All Rights Reserved\n"),
