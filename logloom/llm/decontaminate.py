@@ -73,7 +73,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     """``doc_id, item_id, similarity, first_shingle``: each item found in each document, at its best place.
 
     Items of under five words, and null texts, are never found.  Rows that
-    repeat a doc_id or item_id count as one.  Other columns are ignored.
+    repeat a doc_id or item_id count as one; rows without a doc_id cannot be
+    named and are left out.  Other columns are ignored.
     """
     shared_dir(docs.sparkSession)
     items = (benchmark.select("item_id", shingles(F.col("text")).alias("hashes"))
@@ -114,6 +115,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, in which no benchmark item is found."""
-    hit = find_items(docs, benchmark).select("doc_id").distinct().checkpoint()
-    return docs.join(broadcast_if_small(hit), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs``, all columns unchanged, in which no benchmark item is found.
+
+    Texts are searched and dropped by their hash, so a row's doc_id may be null or repeat.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    hit = find_items(texts, benchmark).select(F.col("doc_id").alias("_text")).distinct().checkpoint()
+    return docs.join(broadcast_if_small(hit), F.xxhash64(docs["text"]) == F.col("_text"), "left_anti").select(docs.columns)

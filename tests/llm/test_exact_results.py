@@ -139,6 +139,16 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     assert found[0, 0] == found[1, 1] == 1 and found[2, 2] == 55 / 57
 
 
+def test_benchmark_items_are_dropped_without_an_id(spark):
+    rng = random.Random(9)
+    item = " ".join(invented(rng, 30))
+    clean = " ".join(invented(rng, 60))
+    docs = spark.createDataFrame([(None, f"{clean} {item}"), (None, clean), (1, item), (1, clean), (None, None)],
+                                 "doc_id long, text string")
+    left = decontaminate.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert Counter(tuple(r) for r in left.collect()) == Counter([(None, clean), (1, clean), (None, None)])
+
+
 def test_shards_are_even_and_stable(docs):
     rows = sharding.shard_documents(docs, 4).collect()
     for s in range(4):
