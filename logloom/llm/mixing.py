@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from logloom.llm.text_stats import let, words
-from logloom.session import shared_dir
+from logloom.session import fresh_dir, shared_dir
 
 WEIGHTS = (3.0, 1.0, 2.0)
 #: Words taken in all, as a multiple of the words there are.
@@ -142,29 +142,31 @@ def pack(sized: DataFrame, plan: list[Source]) -> DataFrame:
             .withColumn("first", F.col("offset") + F.col("earlier")).drop("part", "offset", "earlier"))
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, row: Column | None = None) -> DataFrame:
     """``doc_id, source, size, text_hash, copy``: one narrow row per document, stored once.
 
-    ``copy`` tells rows apart that are equal in all else.
+    ``copy`` tells rows apart that are equal in all else; it is ``row``, if given.
     """
     shared_dir(docs.sparkSession)
+    row = F.monotonically_increasing_id() if row is None else row
     return docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"),
                        F.xxhash64("text").alias("text_hash"),
-                       F.monotonically_increasing_id().alias("copy")).checkpoint()
+                       row.alias("copy")).checkpoint()
 
 
-def mix(docs: DataFrame, block: int = BLOCK, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+def mix(docs: DataFrame, block: int = BLOCK, seed: int = 7, row: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The mix and the documents it was made from.
 
     First the mix: ``shard, slot, round, source_no, first, from_word,
     n_words``, one row for each piece of a document in a slot.  Then the
     documents with ``source_size, target, source_no, first``; the last two
-    identify a document that has words.
+    identify a document that has words.  ``copy`` is the document's ``row``,
+    a column of numbers that do not repeat, if one is given.
 
     A null text has no words and null is a source of its own.  One row per
     source is held on the driver.  Other columns are ignored.
     """
-    sized = measure(docs)
+    sized = measure(docs, row)
     sizes = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     plan = plan_sources(sizes, block)
     packed = pack(sized, plan)
@@ -204,17 +206,20 @@ def mixed_documents(docs: DataFrame, block: int = 1024) -> DataFrame:
     """The mix as documents, with the columns of ``docs``.
 
     A document appears once for each time the mix goes through its source,
-    with the words it takes then; documents without words are left out.  The
-    doc_id should be unique: rows that repeat one share their words' spans.
+    with the words it takes then; documents without words are left out.  Rows
+    are told apart by a number, not by their doc_id, which may be null or
+    repeat; for that, ``docs`` is stored once in the shared folder.
     ``n_chars`` is brought up to date where there is such a column.
     """
-    mixed, sized = mix(docs, block)
+    folder = fresh_dir(docs.sparkSession, "mix")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    mixed, sized = mix(rows, block, row=F.col("_row"))
     spans = (mixed.groupBy("source_no", "first", "round")
              .agg(F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("_spans"))
-             .join(sized.where("size > 0").select("source_no", "first", F.col("doc_id").alias("_id")),
-                   ["source_no", "first"]).select("_id", "_spans"))
-    out = (docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")))
-           .withColumn("text", _text_of(F.col("text"), F.col("_spans"))))
+             .join(sized.where("size > 0").select("source_no", "first", F.col("copy").alias("_row")),
+                   ["source_no", "first"]).select("_row", "_spans"))
+    out = rows.join(spans, "_row").withColumn("text", _text_of(F.col("text"), F.col("_spans")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select([F.col(f"`{c}`") for c in docs.columns])

@@ -172,6 +172,16 @@ def test_mix_meets_targets(docs):
     assert sorted(mixing.permute(np.arange(777), n[:777], n[:777])) == list(range(777))
 
 
+def test_mixed_rows_may_share_an_id(spark):
+    """Each row gives its own words, at most twice, and the mix meets its total."""
+    texts = [" ".join(f"r{i}w{k}" for k in range(50)) for i in range(40)] + ["same words here"] * 5
+    docs = spark.createDataFrame([(None if i % 2 else 7, t, "s") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string")
+    taken = Counter(w for r in mixing.mixed_documents(docs, block=16).collect() for w in r["text"].split())
+    assert all(n <= 2 for w, n in taken.items() if w[0] == "r")
+    assert abs(sum(taken.values()) - mixing.TOTAL * sum(len(t.split()) for t in texts)) <= 2 * 16
+
+
 def test_archives_round_trip_and_show_damage():
     payload = "päge ".encode() * 50_000
     digest = hashlib.sha256(payload).hexdigest()
