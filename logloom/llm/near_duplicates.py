@@ -1,6 +1,6 @@
 """Link near-duplicate documents and keep one of each group.
 
-Documents are compared as sets of four-word shingles.  A set's signature has
+Documents are compared as sets of word shingles.  A set's signature has
 32 values of 16 bits; sets with a similarity of 0.8 or more differ in at most
 15 of them (but for about 3 in 10,000 at exactly 0.8).  The signature is cut
 into 8 chunks of 4 values: two signatures that differ in at most 15 places
@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from logloom.llm.bounded import broadcast_if_small
 from logloom.llm.components import connected_components
-from logloom.llm.word_sets import SIGNATURE, shingle_set, signature
+from logloom.llm.word_sets import SHINGLE, SIGNATURE, shingle_set, signature
 from logloom.session import shared_dir
 
 MIN_PERCENT = 80
+#: Words in a shingle where near duplicates are dropped: as many as in the search for benchmark items.
+DROP_SHINGLE = 5
 CHUNK = 4
 RADIUS = 2 * SIGNATURE // CHUNK - 1
 #: Documents in a block of a bucket, and shingles in a block of a cluster.
@@ -49,11 +51,11 @@ def index_keys(sign: np.ndarray) -> np.ndarray:
     return np.concatenate(keys, axis=1)
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     """``doc_id, n_shingles, set_a, set_b, sign``; the two numbers identify the set."""
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sets = [shingle_set(t) for t in frame["text"]]
+            sets = [shingle_set(t, width) for t in frame["text"]]
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"], "n_shingles": [len(s) for s in sets],
                 "set_a": [s.sum(dtype=np.uint64).astype(np.int64) for s in sets],
@@ -169,7 +171,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     return members.mapInPandas(link, "a long, b long")
 
 
-def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+def confirmed_links(docs: DataFrame, clusters: DataFrame, width: int = SHINGLE) -> DataFrame:
     """Links ``a, b`` between documents of a cluster whose full sets are similar enough.
 
     ``clusters`` has ``doc_id, cluster, blocks``.
@@ -179,7 +181,7 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
             found = []
             for _, part in frame.groupby(["cluster", "lane"], sort=False):
                 part = part.drop_duplicates(["doc_id", "text"])
-                doc, sets = part["doc_id"].to_numpy(), [shingle_set(t) for t in part["text"]]
+                doc, sets = part["doc_id"].to_numpy(), [shingle_set(t, width) for t in part["text"]]
                 size = np.array([len(s) for s in sets])
 
                 def similar(x: int, y: int, sets: list[np.ndarray] = sets) -> bool:
@@ -198,17 +200,17 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
             .mapInPandas(confirm, "a long, b long"))
 
 
-def group_documents(docs: DataFrame) -> DataFrame:
+def group_documents(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id that links lead to; only that
-    document is kept.  Texts with under four words are one shingle; texts
-    without words have none and are linked with nothing, as are rows without
-    a doc_id, which are kept.  Rows that repeat a doc_id are one document.
-    Other columns are ignored.
+    document is kept.  Shingles have ``width`` words; texts with fewer are one
+    shingle.  Texts without words have none and are linked with nothing, as
+    are rows without a doc_id, which are kept.  Rows that repeat a doc_id are
+    one document.  Other columns are ignored.
     """
     shared_dir(docs.sparkSession)
-    sketches = sketch(docs).checkpoint()
+    sketches = sketch(docs, width).checkpoint()
     same = ["n_shingles", "set_a", "set_b"]
     sets = (sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(same)
             .agg(F.min("doc_id").alias("doc_id"), F.first("sign").alias("sign")).checkpoint())
@@ -216,7 +218,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
         F.col("node").alias("doc_id"), F.col("component").alias("cluster")).checkpoint()
     sizes = (clusters.join(sets.select("doc_id", "n_shingles"), "doc_id").groupBy("cluster")
              .agg(F.ceil(F.sum("n_shingles") / CLUSTER_BLOCK).alias("blocks")))
-    links = confirmed_links(docs, clusters.join(sizes, "cluster"))
+    links = confirmed_links(docs, clusters.join(sizes, "cluster"), width)
     groups = connected_components(links).select(F.col("node").alias("least"), "component").checkpoint()
     named = (sets.select(*same, F.col("doc_id").alias("least")).join(broadcast_if_small(groups), "least", "left")
              .select(*same, F.coalesce("component", "least").alias("component_id")).checkpoint())
@@ -225,11 +227,11 @@ def group_documents(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, width: int = DROP_SHINGLE) -> DataFrame:
     """``docs`` with one document of each group, all columns unchanged.
 
     Of rows that repeat a doc_id, one is left.
     """
-    gone = group_documents(docs).where("NOT kept").select("doc_id").distinct().checkpoint()
+    gone = group_documents(docs, width).where("NOT kept").select("doc_id").distinct().checkpoint()
     left = docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(docs.columns)
     return left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(left.where("doc_id IS NULL"))

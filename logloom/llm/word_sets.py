@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Words in a shingle, unless another width is asked for.
 SHINGLE = 4
 #: Values in a signature.  Two sets with a fifth of their union apart differ in 6 or 7 on average.
 SIGNATURE = 32
@@ -53,10 +54,10 @@ def word_hashes(text: str | None) -> np.ndarray:
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of all runs of four words; of the whole text if it has fewer words."""
+def shingle_set(text: str | None, width: int = SHINGLE) -> np.ndarray:
+    """Sorted distinct hashes of all runs of ``width`` words; of the whole text if it has fewer words."""
     words = word_hashes(text)
-    width = min(SHINGLE, len(words))
+    width = min(width, len(words))
     if not width:
         return words
     runs = np.full(len(words) - width + 1, width, np.uint64)

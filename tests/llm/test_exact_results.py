@@ -83,6 +83,18 @@ def test_near_duplicate_groups(docs, texts, monkeypatch):
     assert len(set(group)) < len(group)
 
 
+def test_dropping_compares_five_words(spark):
+    """Scattered edits leave four-word shingles more alike than five-word ones."""
+    words = [f"w{i}" for i in range(400)]
+    edited = ["x" if i % 40 == 20 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words))],
+                                 "doc_id long, text string")
+    alike = lambda n: 100 * (401 - n - 10 * n) / (401 - n + 10 * n)
+    assert alike(5) < near_duplicates.MIN_PERCENT <= alike(4)
+    assert {r["component_id"] for r in near_duplicates.group_documents(docs).collect()} == {1}
+    assert {r["doc_id"] for r in near_duplicates.drop_near_duplicates(docs).collect()} == {1, 2}
+
+
 def test_blocks_of_a_group_meet(docs, monkeypatch):
     whole = {tuple(r) for r in near_duplicates.group_documents(docs).collect()}
     monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK", 2)
