@@ -13,8 +13,10 @@ not grow with a record's length unless payloads are asked for.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,6 +34,8 @@ from logloom.session import fresh_dir, shared_dir
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
 STEP = 1 << 16
+#: Digests that are checked, as archives name them.
+DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 
 ARCHIVES = "path string, n_records long"
 RECORDS = ("page_id long, url string, record_type string, payload_bytes long, "
@@ -156,34 +160,52 @@ class _Members:
 
 
 def _page(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The page_id in a record's id; none in ids that other writers give."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+    return int(found[1]) if found else None
+
+
+def _matches(seen: hashlib._Hash, digest: str) -> bool:
+    """Whether a digest field, in hex or base32, has the value of ``seen``."""
+    value = digest.rpartition(":")[2].rstrip("=")
+    return value.lower() == seen.hexdigest() or value.upper() == base64.b32encode(seen.digest()).decode().rstrip("=")
 
 
 def read_records(stream: BinaryIO, with_payload: bool = True) -> Iterator[tuple]:
-    """The records of one archive in order, as tuples of the RECORDS columns.
+    """The records of one archive in order, of every type, as tuples of the RECORDS columns.
 
-    ``intact`` is false where a payload does not match its digest.  A record
-    that cannot be followed to its end gives a last row with ``record_type``
-    'damaged', and the rest of the archive is not read.
+    The payload is what follows the HTTP header, or all of a record without
+    one.  ``intact`` is false where a payload does not match its digest; a
+    record need not have one.  A record that cannot be followed to its end
+    gives a last row with ``record_type`` 'damaged', and the rest of the
+    archive is not read.
     """
     members = _Members(stream)
     try:
         while members.next_member():
-            warc = members.header()
-            http = members.header()
-            digest = warc["warc-payload-digest"].removeprefix("sha256:")
-            size, intact, payload = int(http["content-length"]), True, None
-            if warc["warc-type"] == "response":
-                seen, parts = hashlib.sha256(), []
-                for part in members.take(int(warc["content-length"]) - members.header_bytes):
-                    seen.update(part)
+            warc, http = members.header(), {}
+            kind, size, digest = warc["warc-type"], int(warc["content-length"]), warc.get("warc-payload-digest")
+            if size and warc.get("content-type", "").lower().startswith("application/http"):
+                http = members.header()
+                size -= members.header_bytes
+                if size < 0:
+                    raise ValueError("an HTTP header is longer than its record")
+            intact, payload = True, None
+            if kind == "revisit":
+                length = http.get("content-length", "")
+                size = int(length) if length.isdecimal() else None
+            else:
+                name = (digest or "").partition(":")[0].lower().replace("-", "")
+                seen, parts = hashlib.new(name) if name in DIGESTS else None, []
+                for part in members.take(size):
+                    if seen:
+                        seen.update(part)
                     if with_payload:
                         parts.append(part)
-                intact = seen.hexdigest() == digest
+                intact = seen is None or _matches(seen, digest)
                 payload = b"".join(parts) if with_payload else None
-            yield (_page(warc["warc-record-id"]), warc.get("warc-target-uri"), warc["warc-type"], size,
-                   digest, _page(warc.get("warc-refers-to")), intact, payload)
+            yield (_page(warc.get("warc-record-id")), warc.get("warc-target-uri"), kind, size,
+                   digest and digest.removeprefix("sha256:"), _page(warc.get("warc-refers-to")), intact, payload)
     except (EOFError, KeyError, ValueError, zlib.error):
         yield (None, None, "damaged", None, None, None, False, None)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import io
 import random
@@ -206,6 +208,23 @@ def test_archives_round_trip_and_show_damage():
     assert [r[2:7:4] for r in warc.read_records(io.BytesIO(wrong + record[:-30]))] == [("response", False), ("damaged", False)]
 
 
+def test_archives_of_crawlers_are_read():
+    """A made-up archive with the kinds of records that crawlers write."""
+    def record(kind, block, *fields):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:0-1>", *fields, f"Content-Length: {len(block)}"]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+    http, sha1 = "Content-Type: application/http; msgtype=", base64.b32encode(hashlib.sha1(b"<p>x").digest()).decode()
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>x"
+    data = (record("warcinfo", b"software: x\r\n", "Content-Type: application/warc-fields")
+            + record("request", b"GET / HTTP/1.1\r\nHost: x\r\n\r\n", http + "request")
+            + record("response", page, http + "response", f"WARC-Payload-Digest: sha1:{sha1}")
+            + record("response", page + b"y", http + "response", f"WARC-Payload-Digest: sha1:{sha1}")
+            + record("revisit", b"") + record("metadata", b"a: b"))
+    assert [(r[2], r[3], r[6], r[7]) for r in warc.read_records(io.BytesIO(data))] == [
+        ("warcinfo", 13, True, b"software: x\r\n"), ("request", 0, True, b""), ("response", 4, True, b"<p>x"),
+        ("response", 5, False, b"<p>xy"), ("revisit", None, True, None), ("metadata", 4, True, b"a: b")]
+
+
 def test_main_text_of_unseen_pages():
     labeller = page_text.fit(labelled_pages())
     right = total = 0
