@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import (decision_list, decontaminate, licences, mixing, near_duplicates, page_text, quality_model,
-                         repeated_text, sharding, warc)
+from logloom.llm import (credentials, decision_list, decontaminate, divergence, licences, mixing, near_duplicates,
+                         page_text, phrases, quality_model, repeated_text, sharding, warc)
+from logloom.llm.labelled_credentials import labelled_credentials
 from logloom.llm.labelled_pages import labelled_pages
 from logloom.sources.tables import read_table
 
@@ -67,3 +68,25 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Known licences that documents consist of or state."""
     return licences.find_licences(read_table(spark, tables, "documents"))
+
+
+def source_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """How the vocabulary of each source differs from the other sources of its language."""
+    return divergence.source_divergence(read_table(spark, tables, "documents"))
+
+
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language that stand out most against the frequency of their parts."""
+    return phrases.collocations(read_table(spark, tables, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where passwords, keys and tokens stand in each document, with counts of those that fixed patterns find."""
+    found = credentials.find_credentials(read_table(spark, tables, "documents"),
+                                         credentials.learn_formats(labelled_credentials()))
+    fixed = F.filter("spans", lambda s: s["kind"].isin(credentials.FIXED))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *[F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in credentials.FIXED],
+        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

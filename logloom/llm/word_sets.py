@@ -41,17 +41,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per word, in order."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
+def hashed_words(data: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each run of bytes that ``space``, one flag per byte value, does not mark."""
     gap = np.ones(len(data) + 2, np.int8)
-    gap[1:-1] = _SPACE[data]
+    gap[1:-1] = space[data]
     edges = np.flatnonzero(np.diff(gap))
     starts, ends = edges[::2], edges[1::2]
     up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * up[:-1], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    return starts, ends, mixed((sums[ends] - sums[starts]) * down[starts])
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """One hash per word, in order."""
+    return hashed_words(np.frombuffer((text or "").encode(), np.uint8))[2]
 
 
 def shingle_set(text: str | None, width: int = SHINGLE) -> np.ndarray:
