@@ -6,10 +6,11 @@ the next one, so every phrase lies within the chunk that holds its first
 word, and is counted there only.  Phrases are then counted once in each
 distinct chunk and weighted with the chunk's frequency.
 
-They are counted by length.  A phrase can only be frequent if both phrases
-one word shorter in it are, so only those are counted.  What is frequent is
-looked up in a bit table of fixed size: a false hit there costs a count that
-is dropped afterwards, and nothing is missed.
+A phrase can only be frequent if all shorter phrases in it are, so only those
+are spelled out and counted.  Which words and pairs are frequent is first found
+from counts of their hashes alone, and looked up in bit tables of fixed size.
+Phrases that share a hash can only raise each other's count there, so nothing
+is missed; what is counted in vain is dropped afterwards.
 """
 
 from __future__ import annotations
@@ -35,28 +36,26 @@ OVERLAP = MAX_WORDS - 1
 CHUNK_WORDS = 32
 #: Distinct chunks that a task holds before it passes them on.
 MAX_CHUNKS = 200_000
-#: Bits of a phrase's hash that pick its place in the bit table of 8 MB.
-TABLE_BITS = 26
+#: Bits of a phrase's hash that are counted, and those that pick its place in a bit table of 8 MB.
+KEY_BITS, TABLE_BITS = 32, 26
 
-_BLANKS = re.compile(rb"[ \t]+")
-_BREAK = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
-_SPACE = _BREAK | np.isin(np.arange(256), list(b" \t"))
+_BLANKS, _BREAKS = re.compile(rb"[ \t]+"), re.compile(rb" ?[.,;:!?\n\v\f\r][ .,;:!?\n\v\f\r]*")
+_SPACE = np.isin(np.arange(256), list(b" \n."))
 
 
 def chunks(text: str) -> Iterator[tuple[bytes, int]]:
-    """The chunks of a text, each with the number of its words that do not belong to the next chunk."""
-    data = _BLANKS.sub(b" ", text.encode().lower())
-    codes = np.frombuffer(data, np.uint8)
-    starts, ends, words = hashed_words(codes, _SPACE)
+    """The chunks of a text, each with the number of its words that do not belong to the next chunk.
+
+    One space stands between words, and a line end where phrases end.
+    """
+    data = _BREAKS.sub(b"\n", _BLANKS.sub(b" ", text.encode().lower()))
+    starts, ends, words = hashed_words(np.frombuffer(data, np.uint8), _SPACE)
     if not len(words):
         return
-    piece = np.cumsum(_BREAK[codes])[starts]
-    first = np.r_[True, piece[1:] != piece[:-1]]
-    piece_end = np.r_[np.flatnonzero(first)[1:], len(words)][np.cumsum(first) - 1]
-    called = np.r_[mixed(words[:-1] + mixed(words[1:])) % np.uint64(CHUNK_WORDS) == 0, False]
-    begin = np.flatnonzero(first | (called & (np.arange(len(words)) + OVERLAP <= piece_end)))
+    called = mixed(words[:-1] + mixed(words[1:])) % np.uint64(CHUNK_WORDS) == 0
+    begin = np.flatnonzero(np.r_[True, called[1:], False][:len(words)])
     stop = np.r_[begin[1:], len(words)]
-    until = np.where(stop == piece_end[begin], stop, stop + OVERLAP)
+    until = np.minimum(stop + OVERLAP, len(words))
     for a, b, n in zip(starts[begin].tolist(), ends[until - 1].tolist(), (stop - begin).tolist()):
         yield data[a:b], n
 
@@ -84,66 +83,86 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "chunk", "own").agg(F.sum("n").alias("n")))
 
 
-def bit_table(phrases: DataFrame) -> np.ndarray:
-    """One bit for each value that the upper bits of a hash can take, set for those of ``phrases``."""
-    place = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    found = phrases.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    table[found["at"].to_numpy(np.int64)] = found["bits"]
-    return table.view(np.uint64)
-
-
 def _listed(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     place = hashes >> np.uint64(64 - TABLE_BITS)
     return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def count_phrases(dictionary: DataFrame, size: int, shorter: np.ndarray | None) -> DataFrame:
-    """``lang, phrase, hash, n`` of phrases of ``size`` words; ``shorter`` is the bit table for one word less."""
+class Phrases:
+    """All phrases of a frame of chunks, each in the chunk that owns its first word."""
+
+    def __init__(self, frame: pd.DataFrame) -> None:
+        self.data = ".".join(frame["chunk"]).encode()
+        codes = np.frombuffer(self.data, np.uint8)
+        self.starts, self.ends, self.words = hashed_words(codes, _SPACE)
+        self.chunk = np.cumsum(codes == ord("."))[self.starts]
+        self.lang, self.weight = frame["lang"].to_numpy(), frame["n"].to_numpy()
+        at = np.arange(len(self.words))
+        self.owned = at < (np.searchsorted(self.chunk, np.arange(len(frame))) + frame["own"].to_numpy())[self.chunk]
+        piece = np.cumsum((codes == ord(".")) | (codes == ord("\n")))[self.starts]
+        self.left = np.searchsorted(piece, piece, side="right") - at
+        seeds = frame["lang"].map({lang: zlib.crc32(lang.encode()) for lang in frame["lang"].unique()})
+        self.hashes = [seeds.to_numpy(np.uint64)[self.chunk]]
+        for i in range(MAX_WORDS):
+            self.hashes.append(mixed(self.hashes[-1] + np.r_[self.words[i:], self.words[:i]]))
+
+    def counted(self, size: int, tables: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One place, the hash and the weighted count of each phrase of ``size`` words whose parts ``tables`` lists."""
+        at = np.flatnonzero(self.owned & (self.left >= size))
+        if part := max((k for k in tables if k <= size), default=0):
+            for i in range(size - part + 1):
+                at = at[_listed(tables[part], self.hashes[part][at + i])]
+        at = at[np.argsort(self.hashes[size][at], kind="stable")]
+        found = self.hashes[size][at]
+        new = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][:len(found)])
+        counts = np.add.reduceat(self.weight[self.chunk[at]], new) if len(new) else new
+        return at[new], found[new], counts
+
+
+def bit_table(dictionary: DataFrame, size: int, tables: dict[int, np.ndarray], min_count: int) -> np.ndarray:
+    """One bit for each value of the first TABLE_BITS bits of a hash, set if a phrase there may be frequent."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            if not len(frame):
-                continue
-            data = "\n".join(frame["chunk"]).encode()
-            codes = np.frombuffer(data, np.uint8)
-            starts, ends, words = hashed_words(codes, _SPACE)
-            chunk = np.cumsum(codes == 10)[starts]
-            seeds = frame["lang"].map({lang: zlib.crc32(lang.encode()) for lang in frame["lang"].unique()})
-            begin = np.searchsorted(chunk, np.arange(len(frame) + 1))
-            end = np.minimum(begin[:-1] + frame["own"].to_numpy() + size - 1, begin[1:])[chunk]
-            whole = np.flatnonzero(np.arange(len(words)) + size <= end)
-            hashes, less = seeds.to_numpy(np.uint64)[chunk], None
-            for i in range(size):
-                less, hashes = hashes, mixed(hashes + np.r_[words[i:], words[:i]])
-            if shorter is not None:
-                whole = whole[_listed(shorter, less[whole]) & _listed(shorter, less[whole + 1])]
-            if not len(whole):
-                continue
-            whole = whole[np.argsort(hashes[whole], kind="stable")]
-            found = hashes[whole]
-            new = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
-            one = whole[new]
-            spans = zip(starts[one].tolist(), ends[one + size - 1].tolist())
-            yield pd.DataFrame({
-                "lang": frame["lang"].to_numpy()[chunk[one]], "phrase": [data[a:b].decode() for a, b in spans],
-                "hash": found[new].view(np.int64), "n": np.add.reduceat(frame["n"].to_numpy()[chunk[whole]], new)})
-
-    return (dictionary.mapInPandas(count, "lang string, phrase string, hash long, n long")
-            .groupBy("lang", "phrase").agg(F.first("hash").alias("hash"), F.sum("n").alias("n")))
+            if len(frame):
+                _, hashes, n = Phrases(frame).counted(size, tables)
+                yield pd.DataFrame({"key": (hashes >> np.uint64(64 - KEY_BITS)).astype(np.uint32).view(np.int32), "n": n})
+
+    place = F.shiftrightunsigned("key", KEY_BITS - TABLE_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    found = (dictionary.mapInPandas(count, "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= min_count).groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits"))
+             .toPandas())
+    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
+    table[found["at"].to_numpy(np.int64)] = found["bits"]
+    return table.view(np.uint64)
+
+
+def count_phrases(dictionary: DataFrame, sizes: list[int], tables: dict[int, np.ndarray], min_count: int) -> DataFrame:
+    """``lang, phrase, size, n`` of phrases found ``min_count`` times or more."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                phrases = Phrases(frame)
+                for size in sizes:
+                    at, _, n = phrases.counted(size, tables)
+                    if not len(at):
+                        continue
+                    spans = zip(phrases.starts[at].tolist(), phrases.ends[at + size - 1].tolist())
+                    yield pd.DataFrame({"lang": phrases.lang[phrases.chunk[at]], "size": size, "n": n,
+                                        "phrase": [phrases.data[a:b].decode() for a, b in spans]})
+
+    return (dictionary.mapInPandas(count, "lang string, phrase string, size int, n long")
+            .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).checkpoint())
 
 
 def frequent_phrases(dictionary: DataFrame, min_count: int) -> DataFrame:
     """``lang, phrase, size, n`` of all phrases of up to MAX_WORDS words found ``min_count`` times or more."""
-    levels, table = [], None
-    for size in range(1, MAX_WORDS + 1):
-        level = count_phrases(dictionary, size, table).where(F.col("n") >= min_count).checkpoint()
-        table = bit_table(level)
-        levels.append(level.select("lang", "phrase", F.lit(size).alias("size"), "n"))
-    whole = levels[0]
-    for level in levels[1:]:
-        whole = whole.unionByName(level)
-    return whole
+    tables = {1: bit_table(dictionary, 1, {}, min_count)}
+    tables[2] = bit_table(dictionary, 2, tables, min_count)
+    short = count_phrases(dictionary, [1, 2, 3], tables, min_count)
+    triples = short.where("size = 3").select("lang", F.col("phrase").alias("chunk"), F.lit(1).alias("own"), "n")
+    tables = {3: bit_table(triples, 3, {}, min_count)}
+    return short.unionByName(count_phrases(dictionary, [4, 5], tables, min_count))
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHRASES) -> DataFrame:
