@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import (anonymize, approx, compare, counts, errors, graph,
-                               lines as sel, models, parse, quality, sessions, timelines)
+                               lines as sel, models, parse, quality, sessions, sharing, timelines)
 from logloom.plans import analyses, incremental
 from logloom.session import fresh_dir
 from logloom.sources import files as raw_files
@@ -186,6 +186,12 @@ def anonymize_logs(spark: SparkSession, base: str, max_files: int = 4,
     return result.lines
 
 
+def anonymize_for_sharing(spark: SparkSession, base: str) -> DataFrame:
+    """Rename users, hosts and machines in all lines, write the logs, and return the written lines."""
+    return sharing.anonymize_for_sharing(_lines(spark, base), fresh_dir(spark, "shared_logs"),
+                                         fresh_dir(spark, "real_names")).lines
+
+
 def write_logs(spark: SparkSession, base: str, max_files: int = 4) -> DataFrame:
     """Write each distinct line as text, one folder per machine, and read it back."""
     path = fresh_dir(spark, "text_logs")
