@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import (anonymize, approx, compare, counts, errors, graph,
-                               lines as sel, models, parse, quality, sessions, sharing, timelines)
+                               lines as sel, models, parse, quality, sessions, sharing, similarity,
+                               timelines)
 from logloom.plans import analyses, incremental
 from logloom.session import fresh_dir
 from logloom.sources import files as raw_files
@@ -424,6 +425,11 @@ def error_count_forecast(spark: SparkSession, base: str) -> DataFrame:
     return models.error_count_forecast(_lines(spark, base))
 
 
+def source_similarity_top(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The machines most similar to each machine by their session users."""
+    return similarity.source_similarity_top(_lines(spark, base), k)
+
+
 def user_host_components(spark: SparkSession, base: str) -> DataFrame:
     return graph.user_host_components(_lines(spark, base))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from logloom.operators import (anonymize, compare, counts, errors, lines, parse,
-                               quality, sessions, timelines)
+                               quality, sessions, similarity, timelines)
 from logloom.plans import incremental, jobs
 from logloom.sources import text
 from logloom.streaming import queries as streams
@@ -63,6 +63,7 @@ CASES = {
     "anonymize_logs_stable": (jobs.anonymize_logs_stable, anonymize.ANONYMIZE_LOGS_STABLE_SQL),
     "reidentification_check": (jobs.reidentification_check,
                                anonymize.REIDENTIFICATION_CHECK_SQL),
+    "source_similarity_top": (jobs.source_similarity_top, similarity.SOURCE_SIMILARITY_TOP_SQL),
     "keyword_top_messages": (jobs.keyword_top_messages, errors.KEYWORD_TOP_MESSAGES_SQL),
     "silent_periods": (jobs.silent_periods, timelines.SILENT_PERIODS_SQL),
     "user_machine_hops": (jobs.user_machine_hops, timelines.USER_MACHINE_HOPS_SQL),
