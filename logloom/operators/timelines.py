@@ -60,7 +60,8 @@ def user_machine_hops(lines: DataFrame, max_gap_s: int = 3600) -> DataFrame:
             .agg(F.count("*").alias("n_hops"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")))
 
 
-def _numbered(lines: DataFrame, pattern: str) -> DataFrame:
+def numbered_lines(lines: DataFrame, pattern: str) -> DataFrame:
+    """Lines with an event time in which ``pattern`` finds a session number."""
     number = F.regexp_extract("line", pattern, 1).try_cast("bigint")
     return (parse(lines, ["source", "line", "user_name", "is_start", "event_ts"])
             .select("source", number.alias("session_no"), "user_name", "is_start", "event_ts")
@@ -73,9 +74,9 @@ def session_durations(lines: DataFrame, login_lines: DataFrame) -> DataFrame:
     A close belongs to the latest start of its machine and session number
     that is not after it, since numbers are used again.
     """
-    starts = (_numbered(lines, START_NUMBER).where("is_start AND user_name IS NOT NULL")
+    starts = (numbered_lines(lines, START_NUMBER).where("is_start AND user_name IS NOT NULL")
               .select("source", "session_no", "user_name", F.col("event_ts").alias("started_at")).distinct())
-    closes = _numbered(login_lines, CLOSE_NUMBER).select("source", "session_no", F.col("event_ts").alias("at"))
+    closes = numbered_lines(login_lines, CLOSE_NUMBER).select("source", "session_no", F.col("event_ts").alias("at"))
     marks = (closes.distinct().withColumn("start", F.lit(None).cast("timestamp_ntz"))
              .unionByName(starts.select("source", "session_no", F.col("started_at").alias("at"),
                                         F.col("started_at").alias("start")).distinct()))
@@ -146,7 +147,7 @@ FROM steps WHERE from_source <> source AND date_diff('second', from_ts, event_ts
 GROUP BY ALL
 """
 
-_SESSIONS_SQL = PARSED_LINES_SQL + r"""
+SESSIONS_SQL = PARSED_LINES_SQL + r"""
 , starts AS (
   SELECT DISTINCT source, TRY_CAST(regexp_extract(line, 'Starting Session ([0-9]+)', 1) AS BIGINT) AS session_no,
          user_name, event_ts AS started_at
@@ -164,12 +165,12 @@ sessions AS (
   WHERE s.session_no IS NOT NULL GROUP BY ALL)
 """
 
-SESSION_DURATIONS_SQL = _SESSIONS_SQL + """
+SESSION_DURATIONS_SQL = SESSIONS_SQL + """
 SELECT *, date_diff('second', started_at, ended_at) FROM sessions
 """
 
 # Counts second by second, without merging sessions.
-USER_ERROR_EXPOSURE_SQL = _SESSIONS_SQL + """
+USER_ERROR_EXPOSURE_SQL = SESSIONS_SQL + """
 , closed AS (SELECT * FROM sessions WHERE ended_at IS NOT NULL),
 online AS (
   SELECT source, user_name, count(DISTINCT second) AS online_s

@@ -332,9 +332,13 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _line_stream(spark: SparkSession, base: str) -> DataFrame:
+    return _stream(spark, base, "log_line[s]")
+
+
+def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     stream_core.use_rocksdb_state(spark)
     # as a pattern, the path may name one file or a folder of them
-    return stream_core.line_stream(spark, tables.table_path(base, "log_line[s]"))
+    return stream_core.line_stream(spark, tables.table_path(base, name))
 
 
 def stream_parse_logs(spark: SparkSession, base: str) -> DataFrame:
@@ -379,6 +383,13 @@ def stream_shared_users(spark: SparkSession, base: str) -> DataFrame:
     return streams.read_shared_users(spark, out)
 
 
+def stream_open_sessions(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Sessions open after all lines; a later run on the same ``folder`` goes on from its state."""
+    folder = folder or fresh_dir(spark, "open_sessions")
+    streams.start_open_sessions(_line_stream(spark, base), _stream(spark, base, "logind_line[s]"), folder)
+    return streams.read_open_sessions(spark, folder)
+
+
 def stream_error_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
     out, cp = _stream_dirs(spark, "stream_errors_hourly")
     streams.start_error_counts_hourly(_line_stream(spark, base), out, cp)

@@ -4,20 +4,16 @@
   Parquet files (new files are picked up in arrival order).
 * Append-only results go to Spark's file sink, whose commit log makes each
   micro-batch land exactly once across restarts.
-* Running aggregates go to an *upsert log*: every micro-batch writes the
-  rows it changed into its own ``epoch=<id>`` folder, replacing that folder
-  if the batch is retried, so a retry never doubles anything; the current
-  state is the newest row of each key (:func:`read_upsert_log`).
+* Running aggregates go to a log of batches (:mod:`logloom.streaming.levels`):
+  every micro-batch writes the rows it changed, a retried batch replaces its
+  own rows, and the current state is the newest row of each key.
 * Both keep their progress in a checkpoint folder; restarting a query with
   the same checkpoint resumes after the last committed batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 LOG_LINES_SCHEMA = ("line_id BIGINT, source STRING, path STRING, line STRING, "
@@ -58,22 +54,6 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str,
     return query
 
 
-def upsert_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each batch's changed rows to ``path/epoch=<id>``."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
-    return write
-
-
-def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Current state of an upsert log: the row of the newest epoch for each key."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "epoch"]
-    w = Window.partitionBy(*keys).orderBy(F.desc("epoch"))
-    return (log.withColumn("_newest", F.row_number().over(w))
-            .where(F.col("_newest") == 1).select(*keys, *values))
-
-
 def dedupe_lines(stream: DataFrame) -> DataFrame:
     """Drop redelivered copies however far apart they arrive (line ids are kept in state)."""
     return stream.dropDuplicates(["line_id"])

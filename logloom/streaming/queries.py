@@ -14,7 +14,9 @@ header time; other lines are left out of those windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import parsing as P
@@ -24,9 +26,9 @@ from logloom.operators.numbering import number_within
 from logloom.operators.parse import PARSED_COLUMNS, PARSED_LINES_SQL, parse
 from logloom.operators.quality import late_only
 from logloom.operators.sessions import top_k_per_group
-from logloom.streaming.core import (dedupe_lines, read_upsert_log, run_until_caught_up,
-                                    upsert_log_writer)
-from logloom.streaming.windows import start_partial_counts, sum_partials
+from logloom.operators.timelines import CLOSE_NUMBER, SESSIONS_SQL, START_NUMBER, numbered_lines
+from logloom.streaming.core import dedupe_lines, run_until_caught_up
+from logloom.streaming.levels import BatchLog, newest, totals
 
 MAX_DELAY = "1 day"
 #: Columns of stored lines.  Machines named like numbers must stay text when read from folder names.
@@ -43,9 +45,15 @@ def _timed(stream: DataFrame) -> DataFrame:
             .withColumn("on_time", on_time))
 
 
-def _upsert(df: DataFrame, out: str, checkpoint: str) -> None:
-    run_until_caught_up(df.writeStream.outputMode("update")
-                        .foreachBatch(upsert_log_writer(out)), checkpoint)
+def _upsert(df: DataFrame, out: str, checkpoint: str, *keys: str) -> None:
+    """Log the rows that each batch changes; the newest row of each of ``keys`` counts."""
+    log = BatchLog(out, newest(*keys))
+    run_until_caught_up(df.writeStream.outputMode("update").foreachBatch(
+        lambda batch, epoch: log.write(batch.withColumn("epoch", F.lit(epoch)), epoch)), checkpoint)
+
+
+def _current(spark: SparkSession, out: str, *keys: str) -> DataFrame:
+    return BatchLog(out, newest(*keys)).read(spark).drop("epoch")
 
 
 # ------------------------------------------------------------ append sinks
@@ -83,11 +91,11 @@ def read_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
 def start_line_counts(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Running line count per machine."""
     counts = dedupe_lines(stream).groupBy("source").agg(F.count("*").alias("n_lines"))
-    _upsert(counts, out, checkpoint)
+    _upsert(counts, out, checkpoint, "source")
 
 
 def read_line_counts(spark: SparkSession, out: str) -> DataFrame:
-    return read_upsert_log(spark, out, ["source"])
+    return _current(spark, out, "source")
 
 
 def start_sessions_per_user(stream: DataFrame, out: str, checkpoint: str) -> None:
@@ -95,11 +103,11 @@ def start_sessions_per_user(stream: DataFrame, out: str, checkpoint: str) -> Non
     starts = (parse(dedupe_lines(stream), ["source", "user_name", "is_start"])
               .where(F.col("is_start") & F.col("user_name").isNotNull()))
     _upsert(starts.groupBy("source", "user_name").agg(F.count("*").alias("n_sessions")),
-            out, checkpoint)
+            out, checkpoint, "source", "user_name")
 
 
 def read_sessions_per_user(spark: SparkSession, out: str) -> DataFrame:
-    return read_upsert_log(spark, out, ["source", "user_name"])
+    return _current(spark, out, "source", "user_name")
 
 
 def start_first_sessions(stream: DataFrame, out: str, checkpoint: str) -> None:
@@ -112,11 +120,12 @@ def start_first_sessions(stream: DataFrame, out: str, checkpoint: str) -> None:
     first = (starts.groupBy("source", "user_name")
              .agg(F.min(F.struct("event_ts", "line_id")).alias("first")))
     _upsert(first.select("source", "user_name", F.col("first.event_ts").alias("first_ts"),
-                         F.col("first.line_id").alias("first_line_id")), out, checkpoint)
+                         F.col("first.line_id").alias("first_line_id")), out, checkpoint,
+            "source", "user_name")
 
 
 def read_first_sessions(spark: SparkSession, out: str) -> DataFrame:
-    return read_upsert_log(spark, out, ["source", "user_name"])
+    return _current(spark, out, "source", "user_name")
 
 
 def start_shared_users(stream: DataFrame, out: str, checkpoint: str) -> None:
@@ -128,14 +137,29 @@ def start_shared_users(stream: DataFrame, out: str, checkpoint: str) -> None:
     pairs = (parse(stream, ["source", "user_name", "is_start"])
              .where(F.col("is_start") & F.col("user_name").isNotNull())
              .select("user_name", "source").dropDuplicates(["user_name", "source"]))
-    _upsert(pairs.groupBy("user_name").agg(F.count("*").alias("n_sources")), out, checkpoint)
+    _upsert(pairs.groupBy("user_name").agg(F.count("*").alias("n_sources")), out, checkpoint,
+            "user_name")
 
 
 def read_shared_users(spark: SparkSession, out: str) -> DataFrame:
-    return (read_upsert_log(spark, out, ["user_name"])
+    return (_current(spark, out, "user_name")
             .where(F.col("n_sources") >= 2).select("user_name", "n_sources"))
 
 
+# Event-time windows stay right however late lines are read: each batch adds the
+# counts of its own new lines, so no watermark has to guess when a window is over.
+HOURLY = totals(["source", "window_start"], ["n_lines", "n_errors"], ("latest_arrival",))
+BURSTS = totals(["source", "window_start"], ["n_errors"])
+DAILY_MESSAGES = totals(["source", "day", "message"], ["n"])
+
+
+def _add_up(stream: DataFrame, count: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+            out: str, checkpoint: str) -> None:
+    """Log ``count`` of each batch."""
+    log = BatchLog(out, merge)
+    run_until_caught_up(stream.writeStream.foreachBatch(lambda batch, epoch: log.write(count(batch), epoch)), checkpoint)
+
+
 def start_error_counts_hourly(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Lines and errors per machine and event-time hour, on-time lines only."""
     def count(batch: DataFrame) -> DataFrame:
@@ -144,7 +168,7 @@ def start_error_counts_hourly(stream: DataFrame, out: str, checkpoint: str) -> N
                      F.count_if(F.col("on_time") & F.col("is_error")).alias("n_errors"),
                      F.max("received_at").alias("latest_arrival")))
 
-    start_partial_counts(_timed(stream), count, out, checkpoint)
+    _add_up(_timed(stream), count, HOURLY, out, checkpoint)
 
 
 def read_error_counts_hourly(spark: SparkSession, out: str, with_final: bool = False) -> DataFrame:
@@ -152,8 +176,8 @@ def read_error_counts_hourly(spark: SparkSession, out: str, with_final: bool = F
 
     A line that is on time but read later still corrects a final hour.
     """
-    partials = spark.read.parquet(out)
-    counts = sum_partials(partials, ["source", "window_start"], ["n_lines", "n_errors"])
+    partials = BatchLog(out, HOURLY).read(spark)
+    counts = partials.where("n_lines > 0").drop("latest_arrival")
     if not with_final:
         return counts
     latest = partials.agg(F.max("latest_arrival").alias("latest"))
@@ -173,25 +197,23 @@ def start_error_bursts(stream: DataFrame, out: str, checkpoint: str, threshold:
                 .groupBy("source", F.window("event_ts", "5 minutes").start.alias("window_start"))
                 .agg(F.count("*").alias("n_errors")))
 
-    def alert(spark: SparkSession, epoch_id: int) -> None:
-        keys = ["source", "window_start"]
-        counts = spark.read.parquet(f"{out}/counts").where(F.col("epoch") <= epoch_id)
-        touched = counts.where(F.col("epoch") == epoch_id).select(*keys)
-        full = (sum_partials(counts.join(touched, keys, "left_semi"), keys, ["n_errors"])
-                .where(F.col("n_errors") >= threshold))
-        before = sum_partials(counts.where(F.col("epoch") < epoch_id), keys, ["n_errors"])
-        alerted = before.where(F.col("n_errors") >= threshold)
-        (full.join(alerted, keys, "left_anti")
-         .write.mode("overwrite").parquet(f"{out}/alerts/epoch={epoch_id}"))
+    log, keys = BatchLog(f"{out}/counts", BURSTS), ["source", "window_start"]
 
-    start_partial_counts(_timed(stream), count, f"{out}/counts", checkpoint, alert)
+    def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        log.write(count(batch), epoch_id)
+        spark = batch.sparkSession
+        over = lambda batches: log.read(spark, batches).where(F.col("n_errors") >= threshold).select(*keys)
+        reached = over(epoch_id + 1)
+        (reached.join(over(epoch_id), keys, "left_anti") if epoch_id else reached
+         ).write.mode("overwrite").parquet(f"{out}/alerts/epoch={epoch_id}")
+
+    run_until_caught_up(_timed(stream).writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def read_error_bursts(spark: SparkSession, out: str) -> DataFrame:
     """Every window alerted on, with its error count so far."""
-    alerts = spark.read.parquet(f"{out}/alerts").select("source", "window_start")
-    counts = sum_partials(spark.read.parquet(f"{out}/counts"), ["source", "window_start"], ["n_errors"])
-    return counts.join(alerts, ["source", "window_start"], "left_semi")
+    alerts = spark.read.schema("source STRING, window_start TIMESTAMP_NTZ").parquet(f"{out}/alerts")
+    return BatchLog(f"{out}/counts", BURSTS).read(spark).join(alerts, ["source", "window_start"], "left_semi")
 
 
 def start_top_error_messages_daily(stream: DataFrame, out: str, checkpoint: str) -> None:
@@ -201,15 +223,46 @@ def start_top_error_messages_daily(stream: DataFrame, out: str, checkpoint: str)
                 .groupBy("source", F.to_date("event_ts").alias("day"), "message")
                 .agg(F.count("*").alias("n")))
 
-    start_partial_counts(_timed(stream), count, out, checkpoint)
+    _add_up(_timed(stream), count, DAILY_MESSAGES, out, checkpoint)
 
 
 def read_top_error_messages_daily(spark: SparkSession, out: str, k: int = 5) -> DataFrame:
-    counts = sum_partials(spark.read.parquet(out), ["source", "day", "message"], ["n"])
+    counts = BatchLog(out, DAILY_MESSAGES).read(spark)
     return top_k_per_group(counts, ["source", "day"], [F.desc("n"), F.asc("message")], k,
                            ["source", "day", "rank", "message", "n"])
 
 
+# ------------------------------------------------------------ open sessions
+
+#: A row without a user is the latest close of that machine and session number.
+LATEST = totals(["source", "session_no", "user_name"], [], ("at",))
+
+
+def start_open_sessions(lines: DataFrame, login_lines: DataFrame, folder: str) -> None:
+    """Follow session starts in ``lines`` and closes in ``login_lines``, keeping all state in ``folder``.
+
+    Only the latest start of each user and the latest close are kept for a
+    machine and session number, so copies, lines in any order and a close
+    read before its start change nothing.  A later call on the same folder
+    goes on where the last one stopped.
+    """
+    starts = (numbered_lines(lines, START_NUMBER).where("is_start AND user_name IS NOT NULL")
+              .select("source", "session_no", "user_name", F.col("event_ts").alias("at")))
+    closes = numbered_lines(login_lines, CLOSE_NUMBER).select(
+        "source", "session_no", F.lit(None).cast("string").alias("user_name"), F.col("event_ts").alias("at"))
+    _add_up(starts.unionByName(closes), LATEST, LATEST, f"{folder}/state", f"{folder}/checkpoint")
+
+
+def read_open_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """``source, session_no, user_name, started_at`` of sessions that are open now."""
+    last = Window.partitionBy("source", "session_no")
+    return (BatchLog(f"{folder}/state", LATEST).read(spark)
+            .withColumn("_start", F.max(F.when(F.col("user_name").isNotNull(), F.col("at"))).over(last))
+            .withColumn("_close", F.max(F.when(F.col("user_name").isNull(), F.col("at"))).over(last))
+            .where("user_name IS NOT NULL AND at = _start AND (_close IS NULL OR _close < at)")
+            .select("source", "session_no", "user_name", F.col("at").alias("started_at")))
+
+
 # ------------------------------------------------------------ anonymization
 
 def start_anonymize_logs(stream: DataFrame, dictionary: str, out: str, checkpoint: str,
@@ -314,3 +367,9 @@ SELECT source, day, rank, message, n FROM (
   SELECT *, row_number() OVER (PARTITION BY source, day ORDER BY n DESC, message) AS rank
   FROM c) WHERE rank <= 5
 """
+
+STREAM_OPEN_SESSIONS_SQL = SESSIONS_SQL + """
+SELECT source, session_no, user_name, started_at FROM sessions s
+WHERE ended_at IS NULL AND NOT EXISTS (
+  SELECT * FROM sessions l WHERE l.source = s.source AND l.session_no = s.session_no AND l.started_at > s.started_at)
+"""

@@ -78,6 +78,7 @@ CASES = {
     "stream_sessions_per_user": (jobs.stream_sessions_per_user,
                                  streams.STREAM_SESSIONS_PER_USER_SQL),
     "stream_first_sessions": (jobs.stream_first_sessions, streams.STREAM_FIRST_SESSIONS_SQL),
+    "stream_open_sessions": (jobs.stream_open_sessions, streams.STREAM_OPEN_SESSIONS_SQL),
     "stream_shared_users": (jobs.stream_shared_users, streams.STREAM_SHARED_USERS_SQL),
 }
 
