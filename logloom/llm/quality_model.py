@@ -126,12 +126,16 @@ def keep_good(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
 
     The model is fitted on at most ``sample_rows`` labelled documents, so that
     only those texts are measured twice; every document is scored.  No text
-    is shuffled.
+    is shuffled.  Null labels, and labels of no document, teach nothing; without
+    a good and a poor document to learn from, nothing can be judged, and an
+    error is raised.
     """
     shared_dir(docs.sparkSession)
     sample = sample_labels(labels.where(~held_out(F.col("doc_id"))), sample_rows)
     learned = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
                .select("quality", let(text_stats(F.col("text")), features).alias("features")))
     model = fit(learned.checkpoint())  # stored, as filters on the features would measure the texts again
+    if model.good is None and not docs.isEmpty():
+        raise ValueError("labels must mark good (1) and poor (0) documents among those given, outside the held-out quarter")
     keep = let(let(text_stats(F.col("text")), features), lambda x: score(x, model)) >= KEEP_SCORE
     return docs.where(keep)

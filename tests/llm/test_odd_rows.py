@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.llm import (decision_list, decontaminate, licences, mixing, near_duplicates, page_text, quality_model,
                          repeated_text, sharding, warc)
@@ -102,3 +103,78 @@ def test_pages(spark):
     labeller = page_text.fit(labelled_pages(20), rounds=20)
     texts = {r["page_id"]: r["text"] for r in page_text.extract_text(pages, labeller).collect()}
     assert texts[1] == texts[2] == "" and page_text.extract_text(pages.limit(0), labeller).count() == 0
+
+
+#: Beyond what a double can hold exactly.
+BIG = (1 << 60) + 1
+
+
+def test_large_ids_stay_exact_beside_nulls(spark):
+    same = "the same payload over and over " * 9
+    pages = spark.createDataFrame([(BIG, "u", f"<p>{same}"), (BIG + 1, "u", f"<p>{same}"), (None, "u", "x")],
+                                  "page_id long, url string, html string").coalesce(1)
+    got = {r["page_id"]: r["refers_to"] for r in warc.archive_pages(pages).collect()}
+    assert got == {BIG: None, BIG + 1: BIG, None: None}
+    texts = page_text.extract_text(pages, page_text.fit(labelled_pages(20), rounds=20))
+    assert {r["page_id"] for r in texts.collect()} == {BIG, BIG + 1, None}
+    docs = spark.createDataFrame([(BIG, same), (BIG + 1, same), (None, same), (BIG + 2, None)], "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: (r["component_id"], r["kept"]) for r in near_duplicates.group_documents(docs).collect()}
+    assert got == {BIG: (BIG, True), BIG + 1: (BIG, False), None: (None, True), BIG + 2: (BIG + 2, True)}
+
+
+def test_rows_that_share_an_id_but_not_their_text_stay(spark):
+    other = " ".join(f"other{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, LONG, "a"), (1, other, "b"), (2, other + " x", "c"), (None, LONG, "d"), (None, "no id", "e"),
+                                  (3, "", "f"), (4, "", "g")], "doc_id long, text string, _row string")
+    assert {r["_row"] for r in near_duplicates.drop_near_duplicates(docs.drop("_row").withColumn("n", F.col("doc_id"))).withColumn(
+        "_row", F.concat_ws(":", "doc_id", F.substring("text", 1, 6))).collect()} == {"1:w0x0 w", "1:other0", "no id", "3:", "4:"}
+
+
+@pytest.mark.parametrize("quality", [None, 0, 1])
+def test_labels_without_both_classes_are_an_error(odd, empty, quality):
+    labels = odd.sparkSession.createDataFrame([(i, quality) for i in range(10)], "doc_id long, quality int")
+    with pytest.raises(ValueError, match="good"):
+        quality_model.keep_good(odd, labels)
+    assert quality_model.keep_good(empty, labels).count() == 0
+
+
+def test_mixed_texts_keep_their_line_breaks(spark):
+    text = "\n\n".join(f"word{i} and\tmore" for i in range(400))
+    docs = spark.createDataFrame([(i, text.replace("word", f"w{i}x"), f"s{i}") for i in range(4)], "doc_id long, text string, source string")
+    rows = mixing.mixed_documents(docs, block=64).collect()
+    parts = [r["text"] for r in rows if r["text"].count("and") < 400]
+    assert parts and all("\n\n" in p and "and\tmore" in p and p == p.strip() for p in parts)
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    docs = spark.createDataFrame([(1, "So: what IS it, then?"), (2, "what it is"), (None, "what is it")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "What is it?"), (8, "then"), (9, None)], "item_id long, text string")
+    assert {tuple(r) for r in decontaminate.find_items(docs, items).collect()} == {(1, 7, 1.0, 1), (1, 8, 1.0, 4)}
+    assert decontaminate.drop_contaminated(docs, items).count() == 3
+    assert decontaminate.drop_contaminated(docs, items, min_words=3).count() == 1
+
+
+def test_all_stages_of_the_corpus(spark, tmp_path):
+    """Made-up documents: prose in two sources, symbol soup marked poor, copies, and one with a benchmark item."""
+    import random
+
+    import corpus_pipeline
+
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choice("aeioubdlmnrst") for _ in range(rng.randint(2, 8))) for _ in range(n)) + "."
+    junk = lambda: " ".join(rng.choice(["###", "$$$ 99", "AAA", "%%%"]) for _ in range(80))
+    item = prose(30)
+    texts = [prose(120) if i % 3 else junk() for i in range(240)]
+    texts[1] = texts[2] = texts[4]
+    texts[5] += " " + item
+    docs = [(i, t, "en", f"s{i % 2}", len(t)) for i, t in enumerate(texts)]
+    tables = {"documents": (docs, "doc_id long, text string, lang string, source string, n_chars long"),
+              "labels": ([(i, int(i % 3 > 0), 0) for i in range(240)], "doc_id long, quality int, toxic int"),
+              "benchmark": ([(1, item)], "item_id long, text string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    left = {r["doc_id"] for r in out}
+    clean = {i for i in range(240) if i % 3} - {2, 4, 5}
+    assert left <= clean and len(left) >= 0.95 * len(clean) and 1 in left
+    assert {r["shard"] for r in out} <= set(range(16)) and len({r["source"] for r in out}) == 2
