@@ -53,16 +53,16 @@ def index_keys(sign: np.ndarray) -> np.ndarray:
 
 def sketch(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     """``doc_id, n_shingles, set_a, set_b, sign``; the two numbers identify the set."""
-    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            sets = [shingle_set(t, width) for t in frame["text"]]
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"], "n_shingles": [len(s) for s in sets],
-                "set_a": [s.sum(dtype=np.uint64).astype(np.int64) for s in sets],
-                "set_b": [(s * (s >> np.uint64(7))).sum(dtype=np.uint64).astype(np.int64) for s in sets],
-                "sign": [signature(s).tobytes() for s in sets]})
-    return docs.select("doc_id", "text").mapInPandas(
-        measure, "doc_id long, n_shingles long, set_a long, set_b long, sign binary")
+    # Only texts go to Python: beside nulls, pandas would round large ids.
+    @F.pandas_udf("n_shingles long, set_a long, set_b long, sign binary")
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_set(t, width) for t in texts]
+        return pd.DataFrame({
+            "n_shingles": [len(s) for s in sets],
+            "set_a": [s.sum(dtype=np.uint64).astype(np.int64) for s in sets],
+            "set_b": [(s * (s >> np.uint64(7))).sum(dtype=np.uint64).astype(np.int64) for s in sets],
+            "sign": [signature(s).tobytes() for s in sets]})
+    return docs.select("doc_id", measure("text").alias("_set")).select("doc_id", "_set.*")
 
 
 def reach(sign: np.ndarray, size: np.ndarray,
@@ -223,15 +223,26 @@ def group_documents(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     named = (sets.select(*same, F.col("doc_id").alias("least")).join(broadcast_if_small(groups), "least", "left")
              .select(*same, F.coalesce("component", "least").alias("component_id")).checkpoint())
     return (sketches.drop("sign").join(named, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = DROP_SHINGLE) -> DataFrame:
-    """``docs`` with one document of each group, all columns unchanged.
+    """``docs`` with one document of each group, all columns unchanged: that with the smallest doc_id, if any has one.
 
-    Of rows that repeat a doc_id, one is left.
+    Rows are told apart by doc_id and text together, so rows that share a
+    doc_id but not their text stay, and rows without a doc_id are compared
+    like all others.  Of rows equal in both, one is left.  Texts without words
+    are no duplicates of each other.
     """
-    gone = group_documents(docs, width).where("NOT kept").select("doc_id").distinct().checkpoint()
-    left = docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(docs.columns)
-    return left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(left.where("doc_id IS NULL"))
+    row = F.xxhash64("doc_id", "text").alias("_row")
+    groups = group_documents(docs.select(row.alias("doc_id"), "text"), width).checkpoint()
+    members = groups.where("n_shingles > 0").select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = (members.join(docs.select(row, "doc_id").distinct(), "_row").groupBy("component_id")
+             .agg(F.min(rank).alias("first")).select("first._row"))
+    gone = members.join(first, "_row", "left_anti").select("_row").checkpoint()
+    twice = groups.groupBy(F.col("doc_id").alias("_row")).count().where("count > 1").select("_row").checkpoint()
+    left = docs.withColumn("_row", row).join(broadcast_if_small(gone), "_row", "left_anti")
+    repeated = left.join(broadcast_if_small(twice), "_row", "left_semi").dropDuplicates(["_row"])
+    return left.join(broadcast_if_small(twice), "_row", "left_anti").unionByName(repeated).select(docs.columns)
