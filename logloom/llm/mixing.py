@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from logloom.llm.text_stats import let, words
+from logloom.llm.text_stats import SPACES, WORD_CHARACTER, let, words
 from logloom.session import fresh_dir, shared_dir
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -193,13 +193,13 @@ def words_taken(docs: DataFrame) -> DataFrame:
 
 
 def _text_of(text: Column, spans: Column) -> Column:
-    """The words of ``text`` in the given spans, joined by spaces; the text itself if they are all."""
+    """The words of ``text`` in the given spans, with the white space after each; the text itself if they are all."""
     def cut(ws: Column) -> Column:
         parts = F.transform(spans, lambda s: F.array_join(
-            F.slice(ws, (s["from_word"] + 1).cast("int"), s["n_words"].cast("int")), " "))
+            F.slice(ws, (s["from_word"] + 1).cast("int"), s["n_words"].cast("int")), ""))
         whole = F.aggregate(spans, F.lit(0).cast("long"), lambda a, s: a + s["n_words"]) >= F.size(ws)
-        return F.when(whole, text).otherwise(F.array_join(parts, " "))
-    return let(words(text), cut)
+        return F.when(whole, text).otherwise(F.regexp_replace(F.array_join(parts, ""), SPACES + r"\z", ""))
+    return let(F.regexp_extract_all(text, F.lit(WORD_CHARACTER + "+" + SPACES[:-1] + "*"), F.lit(0)), cut)
 
 
 def mixed_documents(docs: DataFrame, block: int = 1024) -> DataFrame:
