@@ -28,10 +28,30 @@ WIDTH = BITS // BLOCKS
 RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of all runs of five words, in order; case and punctuation do not count."""
-    tokens = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return let(F.array_remove(tokens, ""), lambda ws: window_hashes(ws, SHINGLE))
+def shingles(text: Column, width: int = SHINGLE) -> Column:
+    """Hashes of all runs of ``width`` words, in order; case and punctuation do not count."""
+    return let(_tokens(text), lambda ws: window_hashes(ws, width))
+
+
+def _tokens(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+
+
+def find_short_items(docs: DataFrame, benchmark: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id, item_id, similarity, first_shingle`` of items too short for a shingle, found word for word.
+
+    Documents are only searched for the lengths that such items have.
+    """
+    items = (benchmark.select("item_id", "text", F.size(_tokens(F.col("text"))).alias("n"))
+             .where(F.col("n").between(min_words, SHINGLE - 1)).checkpoint())
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double, first_shingle int")
+    for (n,) in items.select("n").distinct().collect():
+        known = items.where(F.col("n") == n).select("item_id", shingles(F.col("text"), n)[0].alias("words")).distinct()
+        found = found.unionByName(
+            docs.select("doc_id", F.posexplode(shingles(F.col("text"), n)).alias("first_shingle", "words"))
+            .join(broadcast_if_small(known.checkpoint()), "words")
+            .select("doc_id", "item_id", F.lit(1.0).alias("similarity"), "first_shingle"))
+    return found
 
 
 def simhash(hashes: Column) -> Column:
@@ -69,10 +89,12 @@ def similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY,
+               min_words: int = 1) -> DataFrame:
     """``doc_id, item_id, similarity, first_shingle``: each item found in each document, at its best place.
 
-    Items of under five words, and null texts, are never found.  Rows that
+    Items of under five words are found where all their words stand in a row;
+    those of under ``min_words`` words, and null texts, never.  Rows that
     repeat a doc_id or item_id count as one; rows without a doc_id cannot be
     named and are left out.  Other columns are ignored.
     """
@@ -109,16 +131,18 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     scored = close.join(broadcast_if_small(known_items), "item_id").select("doc_id", "item_id", similarity(F.col("window"), F.col("item")).alias("similarity"),
                           F.col("start").alias("first_shingle"))
     best = F.max(F.struct("similarity", (-F.col("first_shingle")).alias("place")))
-    return (scored.where(F.col("similarity") >= min_similarity).groupBy("doc_id", "item_id")
+    short = find_short_items(docs.where("doc_id IS NOT NULL"), benchmark, min_words)
+    return (scored.where(F.col("similarity") >= min_similarity).unionByName(short).groupBy("doc_id", "item_id")
             .agg(best.alias("best"))
             .select("doc_id", "item_id", "best.similarity", (-F.col("best.place")).alias("first_shingle")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = SHINGLE) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, in which no benchmark item is found.
 
-    Texts are searched and dropped by their hash, so a row's doc_id may be null or repeat.
+    Items of under ``min_words`` words do not count: an item such as ``What is
+    it?`` stands in many clean documents.  Texts are searched and dropped by their hash, so a row's doc_id may be null or repeat.
     """
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    hit = find_items(texts, benchmark).select(F.col("doc_id").alias("_text")).distinct().checkpoint()
+    hit = find_items(texts, benchmark, min_words=min_words).select(F.col("doc_id").alias("_text")).distinct().checkpoint()
     return docs.join(broadcast_if_small(hit), F.xxhash64(docs["text"]) == F.col("_text"), "left_anti").select(docs.columns)
