@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption "
@@ -219,15 +220,16 @@ def extract_text(pages: DataFrame, labeller: Labeller) -> DataFrame:
     Blocks are joined by one newline.  A page without main text, or with a
     null html, has an empty text.  Other columns are ignored.
     """
-    def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    # Only the html goes to Python: beside nulls, pandas would round large ids.
+    @F.pandas_udf("string")
+    def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
             known: dict[tuple[str, ...], tuple[float, float]] = {}
             texts = []
-            for page in frame.pop("html"):
+            for page in batch:
                 blocks = page_blocks(page or "")
                 texts.append("\n".join(b.text for b, main in zip(blocks, labeller.label(blocks, known)) if main))
-            yield frame.assign(text=texts, n_chars=[len(t) for t in texts])
+            yield pd.Series(texts, dtype=object)
 
-    ids = pages.select("page_id", "url", "html")
-    kind = ids.schema["page_id"].dataType.simpleString()
-    return ids.mapInPandas(extract, f"page_id {kind}, url string, text string, n_chars long")
+    return (pages.select("page_id", "url", extract("html").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
