@@ -54,7 +54,8 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
     long = rows.where(F.octet_length("html") >= MIN_REVISIT_BYTES).select("page_id", "digest")
     stored = (long.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    revisits = (long.join(stored, "digest").where("page_id <> refers_to").distinct().checkpoint())
+    # Repeats go first: after the join, nothing then keeps Spark from splitting a payload that many pages share.
+    revisits = long.distinct().join(stored, "digest").where("page_id <> refers_to").checkpoint()
     return rows.join(broadcast_if_small(revisits), ["page_id", "digest"], "left")
 
 
@@ -62,8 +63,8 @@ def _header(*fields: tuple[str, object]) -> bytes:
     return b"".join(f"{k}: {v}\r\n".encode() for k, v in fields if v is not None) + b"\r\n"
 
 
-def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str,
-                 refers_to: int | None, date: str) -> bytes:
+def record_bytes(page_id: str | None, url: str | None, payload: bytes, digest: str,
+                 refers_to: str | None, date: str) -> bytes:
     """One WARC record as a gzip member."""
     head = b"HTTP/1.1 200 OK\r\n" + _header(
         ("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload)))
@@ -92,9 +93,7 @@ def write_archives(marked: DataFrame, folder: str, date: str = "2000-01-01T00:00
         store.create_dir(base, recursive=True)
         done, out, path, n = [], None, "", 0
         for frame in frames:
-            refs = [None if pd.isna(r) else int(r) for r in frame["refers_to"]]
-            ids = [None if pd.isna(i) else int(i) for i in frame["page_id"]]
-            for page_id, url, html, digest, ref in zip(ids, frame["url"], frame["html"], frame["digest"], refs):
+            for page_id, url, html, digest, ref in zip(*[frame[c] for c in ("page_id", "url", "html", "digest", "refers_to")]):
                 if out is None:
                     path, n = f"{base}/{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(path, compression=None)
@@ -109,7 +108,8 @@ def write_archives(marked: DataFrame, folder: str, date: str = "2000-01-01T00:00
             done.append((path, n))
         yield pd.DataFrame(done, columns=["path", "n_records"])
 
-    columns = marked.select("page_id", "url", "html", "digest", "refers_to")
+    # Ids go as text: beside nulls, pandas would round large numbers.
+    columns = marked.select(F.col("page_id").cast("string"), "url", "html", "digest", F.col("refers_to").cast("string"))
     columns.mapInPandas(write, ARCHIVES).write.parquet(f"{folder}/archives.parquet")
     return marked.sparkSession.read.schema(ARCHIVES).parquet(f"{folder}/archives.parquet")
 
@@ -213,11 +213,12 @@ def read_records(stream: BinaryIO, with_payload: bool = True) -> Iterator[tuple]
 def read_archives(archives: DataFrame, folder: str, with_payload: bool = True,
                   batch_bytes: int = 32 << 20) -> DataFrame:
     """All records of the archives listed in ``path``, with the columns of RECORDS."""
-    names = [c.strip().split()[0] for c in RECORDS.split(",")]
+    columns = [c.split() for c in RECORDS.split(",")]
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
-        out = pd.DataFrame(rows, columns=names)
-        return out.astype({"page_id": "Int64", "payload_bytes": "Int64", "refers_to": "Int64"})
+        # With its type given from the start, a number beside a null is not rounded.
+        return pd.DataFrame({name: pd.Series([row[i] for row in rows], dtype="Int64" if kind == "long" else object)
+                             for i, (name, kind) in enumerate(columns)})
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = fs.FileSystem.from_uri(folder)
