@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from logloom.operators.matching import whole_token_occurrences
 from logloom.operators.numbering import number_within
 from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
-from logloom.sources.text import write_text_by_source
+from logloom.sources.text import read_text_by_source, write_text_by_source
 
 PREFIX = "user-"
 
@@ -89,6 +89,9 @@ def anonymize_lines(lines: DataFrame, mapping: DataFrame | None = None) -> DataF
 def anonymization_audit(lines: DataFrame, anonymized: DataFrame | None = None) -> DataFrame:
     """Per machine: input lines, output lines, rewritten and unparsed session lines.
 
+    ``anonymized`` is the output as read back; without it, output lines are
+    those that a run would write.
+
     Unparsed session lines have no readable user; they pass through
     unchanged and may still hold a name.
     """
@@ -143,13 +146,13 @@ def anonymize_logs(lines: DataFrame, path: str, max_files: int = 4, force: bool
     The unique parsed lines are checkpointed once to the shared folder; the
     dictionary, the check for unparsed lines, the rewrite and the counts all
     read that copy instead of scanning and de-duplicating the input again.
+    Output lines are counted in the written files, not in the plan.
     """
     fields = session_line_fields(lines).checkpoint(eager=True)
     if mapping is None:
         mapping = number_users(users_from_fields(fields))
     mapping = mapping.checkpoint(eager=True)
     anonymized = rewrite_session_lines(fields, mapping)
-    counts = audit_from_fields(fields, anonymized)
     if not force:
         unparsed = (fields.where(F.col("is_session") & F.col("user_name").isNull())
                     .limit(1).count())
@@ -157,6 +160,7 @@ def anonymize_logs(lines: DataFrame, path: str, max_files: int = 4, force: bool
             raise UnparsedSessionLines(
                 "session lines without a readable user exist; pass force=True to write")
     write_text_by_source(anonymized, path, max_files=max_files)
+    counts = audit_from_fields(fields, read_text_by_source(lines.sparkSession, path))
     return AnonymizeResult(path=path, mapping=mapping, counts=counts, lines=anonymized)
 
 

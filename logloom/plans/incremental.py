@@ -25,15 +25,22 @@ from logloom.operators.parse import unique_lines
 from logloom.sources import files as raw_files
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+COMMITS = "run_id STRING, kind STRING, committed_at TIMESTAMP"
+MANIFEST = "path STRING, modified_at TIMESTAMP_NTZ, source STRING, run_id STRING"
+LEDGER = "line_id BIGINT, source STRING, is_start BOOLEAN, user_name STRING, is_error BOOLEAN, run_id STRING, day DATE"
+SUMMARY = "source STRING, day DATE, n_lines BIGINT, n_starts BIGINT, n_users BIGINT, n_errors BIGINT, run_id STRING"
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of this state; without rows if nothing, or nothing but empty batches, was written yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], schema)
 
 
-def _committed_runs(spark: SparkSession, state: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{state}/commits")
+def _committed_runs(spark: SparkSession, state: str) -> DataFrame:
+    return _stored(spark, f"{state}/commits", COMMITS)
 
 
 def _commit(spark: SparkSession, state: str, run_id: str, **info) -> None:
@@ -44,13 +51,9 @@ def _commit(spark: SparkSession, state: str, run_id: str, **info) -> None:
 
 # ---------------------------------------------------------------- raw files
 
-def ingested_manifest(spark: SparkSession, state: str) -> DataFrame | None:
-    """Files of committed runs: ``path, modified_at, run_id``."""
-    commits = _committed_runs(spark, state)
-    manifest = _read_or_none(spark, f"{state}/manifest")
-    if commits is None or manifest is None:
-        return None
-    return manifest.join(commits.select("run_id"), "run_id", "left_semi")
+def ingested_manifest(spark: SparkSession, state: str) -> DataFrame:
+    """Files of committed runs: ``path, modified_at, source, run_id``."""
+    return _stored(spark, f"{state}/manifest", MANIFEST).join(_committed_runs(spark, state), "run_id", "left_semi")
 
 
 def ingest_new_files(files: DataFrame, state: str) -> str:
@@ -62,10 +65,7 @@ def ingest_new_files(files: DataFrame, state: str) -> str:
     """
     spark = files.sparkSession
     run_id = uuid.uuid4().hex
-    done = ingested_manifest(spark, state)
-    todo = files if done is None else files.join(
-        done.select("path", "modified_at"), ["path", "modified_at"], "left_anti")
-    todo = todo.checkpoint(eager=True)
+    todo = files.join(ingested_manifest(spark, state), ["path", "modified_at"], "left_anti").checkpoint(eager=True)
     (raw_files.decode_files(todo).hint("rebalance", "source")
      .write.partitionBy("source").parquet(f"{state}/lines/run_id={run_id}"))
     (todo.select("path", "modified_at", "source", F.lit(run_id).alias("run_id"))
@@ -100,7 +100,7 @@ def merge_daily_activity(batch: DataFrame, state: str) -> str:
     or a redelivered line changes nothing.  New lines are appended to a
     ledger partitioned by event day; the summary rows of the days the batch
     touches are recomputed from the ledger (distinct users cannot be added
-    up), and a new summary version replaces those rows.  Returns the run id.
+    up) and written as the newest version of those rows.  Returns the run id.
     """
     spark = batch.sparkSession
     fresh = (unique_lines(batch, "source", "event_ts", "is_start", "user_name", "is_error")
@@ -108,51 +108,34 @@ def merge_daily_activity(batch: DataFrame, state: str) -> str:
              .select("line_id", "source", F.to_date("event_ts").alias("day"),
                      "is_start", F.when(F.col("is_start"), F.col("user_name")).alias("user_name"),
                      "is_error"))
-    ledger = merged_ledger(spark, state)
-    if ledger is not None:
-        # only days the batch touches can hold its line ids again
-        days = fresh.select("day").distinct()
-        seen = ledger.join(days, "day", "left_semi").select("line_id")
-        fresh = fresh.join(seen, "line_id", "left_anti")
+    # only days the batch touches can hold its line ids again
+    seen = merged_ledger(spark, state).join(fresh.select("day").distinct(), "day", "left_semi")
+    fresh = fresh.join(seen, "line_id", "left_anti")
     run_id = uuid.uuid4().hex
     fresh = fresh.withColumn("run_id", F.lit(run_id)).checkpoint(eager=True)
     fresh.write.mode("append").partitionBy("day").parquet(f"{state}/ledger")
     touched = fresh.select("source", "day").distinct()
     ledger = merged_ledger(spark, state, extra_run=run_id)
     updated = daily_activity_from(ledger.join(touched, ["source", "day"], "left_semi"))
-    previous = daily_summary(spark, state)
-    kept = None if previous is None else previous.join(touched, ["source", "day"], "left_anti")
-    summary = updated if kept is None else kept.unionByName(updated)
-    summary.write.parquet(f"{state}/summary/run_id={run_id}")
+    updated.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{state}/summary")
     _commit(spark, state, run_id, kind="daily")
     return run_id
 
 
-def merged_ledger(spark: SparkSession, state: str, extra_run: str | None = None) -> DataFrame | None:
+def merged_ledger(spark: SparkSession, state: str, extra_run: str | None = None) -> DataFrame:
     """Ledger rows of committed runs (plus ``extra_run``, being committed)."""
-    ledger = _read_or_none(spark, f"{state}/ledger")
-    if ledger is None:
-        return None
-    commits = _committed_runs(spark, state)
-    runs = [] if commits is None else [commits.select("run_id")]
+    runs = _committed_runs(spark, state).select("run_id")
     if extra_run:
-        runs.append(spark.createDataFrame([(extra_run,)], "run_id STRING"))
-    if not runs:
-        return None
-    allowed = runs[0] if len(runs) == 1 else runs[0].unionByName(runs[1])
-    return ledger.join(allowed, "run_id", "left_semi")
+        runs = runs.unionByName(spark.createDataFrame([(extra_run,)], "run_id STRING"))
+    return _stored(spark, f"{state}/ledger", LEDGER).join(runs, "run_id", "left_semi")
 
 
-def daily_summary(spark: SparkSession, state: str) -> DataFrame | None:
-    """The summary version of the last committed run, or None before the first."""
-    commits = _committed_runs(spark, state)
-    if commits is None:
-        return None
-    last = (commits.where(F.col("kind") == "daily")
-            .orderBy(F.desc("committed_at"), F.desc("run_id")).limit(1).collect())
-    if not last:
-        return None
-    return spark.read.parquet(f"{state}/summary/run_id={last[0]['run_id']}")
+def daily_summary(spark: SparkSession, state: str) -> DataFrame:
+    """The newest committed row of each machine and day."""
+    row = F.struct("n_lines", "n_starts", "n_users", "n_errors")
+    return (_stored(spark, f"{state}/summary", SUMMARY).join(_committed_runs(spark, state), "run_id")
+            .groupBy("source", "day").agg(F.max_by(row, F.struct("committed_at", "run_id")).alias("row"))
+            .select("source", "day", "row.*"))
 
 
 # Reference SQL (DuckDB dialect): after every slice is merged, the stored

@@ -171,7 +171,8 @@ def pseudonym_map(spark: SparkSession, base: str) -> DataFrame:
 
 
 def anonymization_audit(spark: SparkSession, base: str) -> DataFrame:
-    return anonymize.anonymization_audit(_lines(spark, base))
+    """Anonymize and write the logs, and reconcile the written files with the input."""
+    return anonymize.anonymize_logs(_lines(spark, base), fresh_dir(spark, "anonymized"), force=True).counts
 
 
 def anonymize_logs(spark: SparkSession, base: str, max_files: int = 4,

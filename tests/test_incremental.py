@@ -47,3 +47,16 @@ def test_stopped_merge_is_invisible(spark, data_root, tmp_path):
     incremental.merge_daily_activity(lines, state)
     assert_same_bag(incremental.daily_summary(spark, state),
                     spark_rows(counts.daily_source_activity(lines)))
+
+
+def test_batches_without_event_times_may_come_first(spark, data_root, tmp_path):
+    lines = spark.read.parquet(f"{data_root}/odd/log_lines.parquet")
+    state = str(tmp_path / "daily")
+    for batch in (lines.where("received_at IS NULL"), lines.limit(0), lines.where("received_at IS NOT NULL")):
+        incremental.merge_daily_activity(batch, state)
+    assert_same_bag(incremental.daily_summary(spark, state), spark_rows(counts.daily_source_activity(lines)))
+
+
+def test_an_empty_table_has_an_empty_summary(spark, data_root, tmp_path):
+    spark.read.parquet(f"{data_root}/odd/log_lines.parquet").limit(0).write.parquet(str(tmp_path / "log_lines.parquet"))
+    assert jobs.daily_activity_upsert(spark, str(tmp_path)).collect() == []
