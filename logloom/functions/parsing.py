@@ -172,6 +172,12 @@ def mask_digits(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), "[0-9]+", "#")
 
 
+def mask_numbered_words(text: Column | str) -> Column:
+    """Replace every maximal run of ASCII letters and digits that holds a digit by '#'."""
+    # possessive and only tried where a run begins, so that long runs are read once
+    return F.regexp_replace(_col(text), "(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", "#")
+
+
 def is_localhost(host_col: Column | str = "host") -> Column:
     """Host names containing 'localhost' (case-sensitive), such as localhost.localdomain."""
     return _col(host_col).contains(LOCALHOST)

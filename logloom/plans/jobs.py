@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators import (anonymize, approx, compare, counts, errors, graph,
-                               lines as sel, models, parse, quality, sessions, sharing, similarity,
+from logloom.operators import (access, anonymize, approx, changes, compare, counts, errors, graph,
+                               incidents, lines as sel, models, parse, quality, sessions, sharing, similarity,
                                timelines)
 from logloom.plans import analyses, incremental
 from logloom.session import fresh_dir
@@ -26,6 +26,8 @@ from logloom.streaming import queries as streams
 
 # user name counted by the single-user session count: the deployment account
 DEFAULT_USER = "deploy"
+# machine whose break-in is traced: the one that all other machines are reached through
+DEFAULT_ENTRY_MACHINE = "bastion-01"
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -464,3 +466,24 @@ def session_durations(spark: SparkSession, base: str) -> DataFrame:
 
 def user_error_exposure(spark: SparkSession, base: str) -> DataFrame:
     return timelines.user_error_exposure(_lines(spark, base), tables.logind_lines(spark, base))
+
+
+def sudo_audit(spark: SparkSession, base: str) -> DataFrame:
+    return access.sudo_audit(_lines(spark, base), tables.logind_lines(spark, base))
+
+
+def compromise_spread(spark: SparkSession, base: str, start: str = DEFAULT_ENTRY_MACHINE,
+                      since: str | None = None) -> DataFrame:
+    return access.compromise_spread(_lines(spark, base), start, since)
+
+
+def error_incidents(spark: SparkSession, base: str, gap_s: int = 120, min_errors: int = 20) -> DataFrame:
+    return incidents.error_incidents(_lines(spark, base), gap_s, min_errors)
+
+
+def burst_precursors(spark: SparkSession, base: str) -> DataFrame:
+    return incidents.burst_precursors(_lines(spark, base))
+
+
+def message_changes(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    return changes.message_changes(_lines(spark, base), days)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from logloom.operators import (anonymize, compare, counts, errors, lines, parse,
-                               quality, sessions, similarity, timelines)
+from logloom.operators import (access, anonymize, changes, compare, counts, errors, incidents,
+                               lines, parse, quality, sessions, similarity, timelines)
 from logloom.plans import incremental, jobs
 from logloom.sources import text
 from logloom.streaming import queries as streams
@@ -70,6 +70,9 @@ CASES = {
     "session_durations": (jobs.session_durations, timelines.SESSION_DURATIONS_SQL),
     "user_error_exposure": (jobs.user_error_exposure, timelines.USER_ERROR_EXPOSURE_SQL),
     "stream_late_lines": (jobs.stream_late_lines, quality.LATE_LINES_SQL),
+    "sudo_audit": (jobs.sudo_audit, access.SUDO_AUDIT_SQL),
+    "error_incidents": (jobs.error_incidents, incidents.ERROR_INCIDENTS_SQL),
+    "message_changes": (jobs.message_changes, changes.MESSAGE_CHANGES_SQL),
     "write_logs": (jobs.write_logs, text.WRITE_LOGS_SQL),
     "daily_activity_upsert": (jobs.daily_activity_upsert, incremental.DAILY_ACTIVITY_UPSERT_SQL),
     "stream_parse_logs": (jobs.stream_parse_logs, streams.STREAM_PARSE_LOGS_SQL),
