@@ -11,11 +11,9 @@ with ``source`` and ``path`` (``SOURCE/NAME``).  Reading rules:
 * bytes that are not valid UTF-8 become U+FFFD, one per maximal invalid
   subsequence (Unicode's recommended substitution).
 
-Decompression has no Spark built-in, so one small Arrow-batched Python step
-decodes each file; Spark partitions the files over tasks, and everything
-after it (grouping, reports, writes) is Spark.  Arrow batches are bounded
-in bytes (``spark.sql.execution.arrow.maxBytesPerBatch``) and output rows are
-emitted in bounded chunks, so large files do not pile up in a task.
+Spark splits and repairs the text.  Only decompression has no Spark built-in:
+one small Python step unpacks the ``.gz`` files and hands their text back in
+pieces of bounded size, cut between lines.  Plain files meet no Python.
 """
 
 from __future__ import annotations
@@ -31,78 +29,68 @@ from pyspark.sql import functions as F
 
 DECODED_SCHEMA = ("file_id BIGINT, source STRING, path STRING, modified_at TIMESTAMP_NTZ, "
                   "status STRING, reason STRING, line_no BIGINT, line STRING, repaired BOOLEAN")
+PIECES_SCHEMA = ("file_id BIGINT, source STRING, path STRING, modified_at TIMESTAMP_NTZ, "
+                 "status STRING, reason STRING, lines_before BIGINT, content BINARY")
 
 READ, SKIPPED, UNREADABLE = "read", "skipped", "unreadable"
-_LINE_BREAK = re.compile(rb"\r\n|\r|\n")
-_CHUNK_ROWS = 20_000
-
-
-def split_lines(data: bytes) -> list[bytes]:
-    """Lines of ``data`` without terminators; no extra line after a final one."""
-    if not data:
-        return []
-    parts = _LINE_BREAK.split(data)
-    if parts[-1] == b"":
-        parts.pop()
-    return parts
-
-
-def decode_line(raw: bytes) -> tuple[str, bool]:
-    """Text of one line and whether invalid bytes had to be replaced."""
-    try:
-        return raw.decode("utf-8"), False
-    except UnicodeDecodeError:
-        return raw.decode("utf-8", errors="replace"), True
-
-
-def file_status(path: str, content: bytes) -> tuple[str, str | None, bytes]:
-    """(status, reason, bytes to split) of one stored file."""
-    name = path.rsplit("/", 1)[-1]
-    if name.startswith(("_", ".")):
-        return SKIPPED, "marker or hidden file", b""
-    if name.endswith(".gz"):
-        try:
-            return READ, None, gzip.decompress(content)
-        except (EOFError, OSError, zlib.error) as err:
-            return UNREADABLE, f"gzip: {err}", b""
-    return READ, None, content
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["file_id", "source", "path", "modified_at", "status", "reason", "line_no", "line",
-            "repaired"]
-    out: dict[str, list] = {c: [] for c in cols}
-
-    def emit(fid, src, path, mod, status, reason, no, line, repaired):
-        for c, v in zip(cols, (fid, src, path, mod, status, reason, no, line, repaired)):
-            out[c].append(v)
-
-    def flush():
-        frame = pd.DataFrame(out, columns=cols)
-        frame["line_no"] = frame["line_no"].astype("Int64")
-        frame["repaired"] = frame["repaired"].astype("boolean")
-        for c in cols:
-            out[c].clear()
-        return frame
-
-    for pdf in batches:
-        for fid, src, path, mod, content in zip(pdf["file_id"], pdf["source"], pdf["path"],
-                                                 pdf["modified_at"], pdf["content"]):
-            status, reason, data = file_status(path, bytes(content or b""))
-            emit(fid, src, path, mod, status, reason, None, None, None)
-            for no, raw in enumerate(split_lines(data), start=1):
-                text, repaired = decode_line(raw)
-                emit(fid, src, path, mod, status, None, no, text, repaired)
-                if len(out["line_no"]) >= _CHUNK_ROWS:
-                    yield flush()
-    if out["line_no"]:
-        yield flush()
+LINE_BREAK = r"\r\n|\r|\n"
+PIECE_BYTES = 8 << 20
+
+
+def cut_between_lines(data: bytes, size: int = PIECE_BYTES) -> Iterator[tuple[int, bytes]]:
+    """``data`` in pieces of about ``size`` bytes, each with the number of lines before it; at least one piece."""
+    line_break = re.compile(LINE_BREAK.encode())
+    start = lines = 0
+    while start < len(data) or not start:
+        found = line_break.search(data, start + size)
+        end = found.end() if found else len(data)
+        piece = data[start:end]
+        yield lines, piece
+        if not piece:
+            return
+        lines += piece.count(b"\n") + piece.count(b"\r") - piece.count(b"\r\n")
+        start = end
+
+
+def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for i, packed in enumerate(batch["content"]):
+            row = batch.iloc[[i]]
+            try:
+                data = gzip.decompress(packed or b"")
+            except (EOFError, OSError, zlib.error) as err:
+                yield row.assign(status=UNREADABLE, reason=f"gzip: {err}", lines_before=0, content=None)
+                continue
+            for lines, piece in cut_between_lines(data):
+                yield row.assign(status=READ, reason=None, lines_before=lines, content=piece)
 
 
 def decode_files(files: DataFrame) -> DataFrame:
     """One status row per file (``line_no`` NULL) plus one row per line of each readable file."""
-    return (files.select("file_id", "source", "path", "modified_at", "content")
-            .mapInPandas(_decode_batches, DECODED_SCHEMA))
+    files = files.select("file_id", "source", "path", "modified_at", "content")
+    name = F.substring_index("path", "/", -1)
+    marker = name.startswith("_") | name.startswith(".")
+    packed = ~marker & name.endswith(".gz")
+    plain = files.where(~packed).select(
+        "file_id", "source", "path", "modified_at", F.when(marker, SKIPPED).otherwise(READ).alias("status"),
+        F.when(marker, "marker or hidden file").alias("reason"), F.lit(0).cast("bigint").alias("lines_before"),
+        F.when(~marker, F.col("content")).alias("content"))
+    pieces = plain.unionByName(files.where(packed).mapInPandas(_unpack, PIECES_SCHEMA))
+
+    # text with invalid bytes is split with one character per byte, and each line put together again
+    file = ["file_id", "source", "path", "modified_at", "status", "reason", "lines_before"]
+    text = F.when(F.col("clean"), F.col("content").cast("string")).otherwise(F.decode("content", "ISO-8859-1"))
+    split = (pieces.select(*file, "content", F.is_valid_utf8(F.col("content").cast("string")).alias("clean"))
+             .select(*file, "clean", F.split(F.coalesce(text, F.lit("")), LINE_BREAK).alias("parts")))
+    ended = F.size("parts") - (F.element_at("parts", -1) == "").cast("int")
+    rows = split.select(*file, "clean", F.posexplode(F.concat(F.array(F.lit("")), F.slice("parts", F.lit(1), ended))))
+    raw = F.encode("col", "ISO-8859-1").cast("string")
+    is_line = F.col("pos") > 0
+    return (rows.where(is_line | (F.col("lines_before") == 0))
+            .select("file_id", "source", "path", "modified_at", "status", F.when(~is_line, F.col("reason")).alias("reason"),
+                    F.when(is_line, F.col("lines_before") + F.col("pos")).alias("line_no"),
+                    F.when(is_line, F.when(F.col("clean"), F.col("col")).otherwise(F.make_valid_utf8(raw))).alias("line"),
+                    F.when(is_line, ~F.col("clean") & ~F.is_valid_utf8(raw)).alias("repaired")))
 
 
 def file_lines(decoded: DataFrame) -> DataFrame:

@@ -159,3 +159,21 @@ def test_stored_file_report_matches_byte_reading(spark, data_root, folder):
                 repaired += 1
         want.append((r["file_id"], r["source"], r["path"], status, len(lines), repaired))
     assert_same_bag(jobs.ingest_file_report(spark, base), want)
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 3, 100])
+def test_pieces_end_where_lines_end(size):
+    data = b"a\r\nbc\r\rd\n\n\r\nlast"
+    pieces = list(raw_files.cut_between_lines(data, size))
+    assert b"".join(piece for _, piece in pieces) == data
+    lines = [line for _, piece in pieces for line in reference_lines("x", piece)[1]]
+    assert lines == reference_lines("x", data)[1]
+    assert [before for before, _ in pieces] == [
+        len(reference_lines("x", b"".join(p for _, p in pieces[:i]))[1]) for i in range(len(pieces))]
+    assert list(raw_files.cut_between_lines(b"", size)) == [(0, b"")]
+
+
+def test_plain_files_meet_no_python(odd_files):
+    plan = raw_files.decode_files(odd_files)._jdf.queryExecution().executedPlan().toString()
+    python = [line for line in plan.splitlines() if "Python" in line or "MapInPandas" in line]
+    assert len(python) == 1
