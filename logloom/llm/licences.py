@@ -2,9 +2,9 @@
 
 A text is brought to a canonical form: lower case, no punctuation, no
 copyright lines, one spelling where several are in use.  Its digest is then
-joined with the digests of known licence texts.  Both a document's entire
-text and each of its lines are looked up, so a licence notice is found
-wherever it has a line of its own.
+joined with the digests of known licence texts.  A document's entire text,
+each of its lines and each paragraph are looked up, so a licence notice is
+found wherever it stands alone, also in the comments of a source file.
 """
 
 from __future__ import annotations
@@ -43,8 +43,9 @@ SPELLINGS = [
     (r"\bcreative commons attribution non commercial\b|\bcc by nc\b", "cc by nc"),
     (r"\bcreative commons attribution share ?alike\b|\bcc by sa\b", "cc by sa"),
     (r"\bcreative commons attribution\b|\bcc by\b", "cc by"),
+    (r"\b(cc by(?: sa| nc)? 4 0)(?: international)?(?: public)? license\b", "$1"),
     (r"\b(?:version |v)(?=\d)", ""),
-    (r"^(?:(?:this|the) \w+ is |(?:is )?)(?:licensed|released|distributed|published|available|provided) under "
+    (r"^(?:(?:(?:this|the) )?\w+ is |(?:is )?)(?:licensed|released|distributed|published|available|provided) under "
      r"(?:the )?(?:terms of )?(?:the )?", "under "),
     (r"\bhttps\b", "http"),
     (r"\b(?:59 temple place suite 330|51 franklin st(?:reet)? fifth floor) boston ma \d{5} \d{4} usa\b", ""),
@@ -93,6 +94,30 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE.""",
 }
 
+#: First paragraphs of the notices that licences ask to put at the top of source files.
+FILE_HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at""",
+    "GPL-2.0": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
+option) any later version.""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    **{name: text.split("\n\n")[0] for name, text in TEXTS.items()},
+}
+#: A line without letters and digits stands between paragraphs, also in comments.
+PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+
+
+def identifiers() -> list[tuple[str, str]]:
+    """The machine-readable licence lines of source files."""
+    names = [(name, name) for name in [*NOTICES, "ISC"] if name != "All-rights-reserved"]
+    names += [(name, name + end) for name in ("GPL-2.0", "GPL-3.0") for end in ("-only", "-or-later", "+")]
+    return [(name, f"SPDX-License-Identifier: {written}") for name, written in names]
+
 
 def licence_texts() -> list[tuple[str, str]]:
     """Licences with their entire texts; those with an appendix also without it."""
@@ -104,7 +129,7 @@ def licence_texts() -> list[tuple[str, str]]:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence, text`` of the notices and entire texts; a wider table can take its place."""
-    rows = [*NOTICES.items(), *licence_texts()]
+    rows = [*NOTICES.items(), *FILE_HEADERS.items(), *identifiers(), *licence_texts()]
     return spark.range(1).select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in rows])).alias("r")).select("r.*")
 
@@ -128,7 +153,7 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``doc_id, licence, whole_text, n_lines`` for each licence found in each document.
 
     ``whole_text`` says that the document is the licence, ``n_lines`` how many
-    of its lines state it.  Known texts need a word of TOPIC.  Null and empty
+    of its lines, and of its paragraphs of several lines, state it.  Known texts need a word of TOPIC.  Null and empty
     texts state none; rows that repeat a doc_id are counted together.  Other
     columns are ignored.
     """
@@ -139,9 +164,12 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     def units(text: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(TOPIC))
+        paragraphs = F.filter(F.split(text, PARAGRAPH_BREAK), lambda part: part.rlike(TOPIC) & (
+            F.size(F.filter(F.split(part, "\n"), lambda line: line.rlike(r"\p{L}"))) > 1))
         whole = _digest(_plain(F.regexp_replace(text, HEADING, "")))
         return F.concat(F.array(F.struct(F.lit(True).alias("whole"), whole.alias("digest"))), F.transform(
-            lines, lambda line: F.struct(F.lit(False).alias("whole"), _digest(_plain(line)).alias("digest"))))
+            F.concat(lines, paragraphs),
+            lambda part: F.struct(F.lit(False).alias("whole"), _digest(_plain(part)).alias("digest"))))
 
     found = (docs.where(F.col("text").rlike(TOPIC)).select("doc_id", F.inline(let(F.col("text"), units)))
              .join(broadcast_if_small(digests), "digest"))

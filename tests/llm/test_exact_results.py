@@ -269,6 +269,29 @@ def test_entire_texts_in_any_line_width(spark):
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0"} <= set(names)
 
 
+def test_notices_as_they_stand_in_files(spark):
+    """Made-up files with the usual notices, in comments of several styles."""
+    header = textwrap.dedent("""\
+        Copyright 2001 Nobody
+
+        {}
+        """)
+    texts = licences.FILE_HEADERS
+    apache = header.format(textwrap.fill(texts["Apache-2.0"], 60)) + "\n    http://www.apache.org/licenses/LICENSE-2.0\n"
+    gpl = header.format(textwrap.fill(texts["GPL-3.0"], 70))
+    files = {
+        "Apache-2.0": "\n".join("# " + line for line in apache.split("\n")) + "\nimport os\n",
+        "GPL-3.0": "/*\n" + "\n".join(" * " + line for line in gpl.split("\n")) + "\n */\nint main() {}\n",
+        "MIT": "// Copyright (c) 2001 Nobody\n//\n" + "\n".join(
+            "// " + line for line in licences.TEXTS["MIT"].split("\n")) + "\npackage main\n",
+        "GPL-2.0": "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;\n",
+        "CC-BY-SA-4.0": "A page.\nText is available under the Creative Commons Attribution-ShareAlike 4.0 License\n",
+        "CC-BY-4.0": "A page.\nThis work is licensed under a CC BY 4.0 licence, or so they say.\n"}
+    docs = spark.createDataFrame(list(files.items()), "doc_id string, text string")
+    found = {(r["doc_id"], r["licence"]) for r in licences.find_licences(docs).collect()}
+    assert found == {(name, name) for name in files if name != "CC-BY-4.0"}
+
+
 def test_reserved_rights(spark):
     docs = spark.createDataFrame([
         (1, "words\nAll rights reserved.\nwords"), (2, "words\n© 2001 Nobody. All Rights Reserved\n"),
