@@ -33,8 +33,12 @@ def error_template_mining(lines: DataFrame, min_share: float = 0.2) -> DataFrame
     ``<*>`` as well; a share, unlike a number of values, means the same
     however long the log is.  Lines are counted per machine and message
     first, so a burst of identical lines costs one row.
+
+    Templates that differ only in words that some messages lack are joined
+    under the longest (see :func:`longer_forms`).  ``optional`` lists those
+    words; ``example`` is a message that has them all, from any machine.
     """
-    counted = error_messages(lines).groupBy("source", "message").agg(F.count("*").alias("n"))
+    counted = error_messages(lines).groupBy("source", "message").agg(F.count("*").alias("n")).checkpoint()
     messages = (counted.groupBy("message").agg(F.sum("n").alias("n"))
                 .withColumn("tokens", F.transform(
                     F.split(F.btrim("message"), " +"),
@@ -47,14 +51,50 @@ def error_template_mining(lines: DataFrame, min_share: float = 0.2) -> DataFrame
                 .where(F.col("share") < min_share)
                 .groupBy("cluster").agg(F.collect_set("pos").alias("variable")))
     templates = (messages.join(variable, "cluster", "left")
-                 .select("message", F.array_join(F.transform(
+                 .select("message", "n", F.array_join(F.transform(
                      "tokens", lambda t, i: F.when(
                          F.array_contains(F.coalesce("variable", F.array().cast("array<int>")), i),
-                         F.lit(WILDCARD)).otherwise(t)), " ").alias("template")))
-    return (counted.join(templates, "message")
-            .groupBy("source", "template")
-            .agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_messages"),
-                 F.min("message").alias("example")))
+                         F.lit(WILDCARD)).otherwise(t)), " ").alias("template")).checkpoint())
+    longer = longer_forms(templates.groupBy("template").agg(F.sum("n").alias("n")))
+    named = (templates.join(longer, "template", "left")
+             .select("message", F.coalesce("longer", "template").alias("template"), "words"))
+    forms = named.groupBy("template").agg(
+        F.min(F.when(F.col("words").isNull(), F.col("message"))).alias("example"),
+        F.sort_array(F.collect_set("words")).alias("optional"))
+    return (counted.join(named, "message").groupBy("source", "template")
+            .agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_messages"))
+            .join(forms, "template").select("source", "template", "n_lines", "n_messages", "example", "optional"))
+
+
+def longer_forms(templates: DataFrame, max_words: int = 3, min_shared: int = 3, max_length: int = 100) -> DataFrame:
+    """``template, longer, words``: templates that are another one without up to ``max_words`` words in a row.
+
+    Every template is spelled out without each such run of words and looked up
+    among the others, so no two templates are compared that do not match.  The
+    first word stays, and at least ``min_shared`` further words that are no
+    parameters.  Of several longer forms, the one with most lines (``n``)
+    counts; forms of forms are followed to the longest.  Templates of over
+    ``max_length`` words have no shorter forms.
+    """
+    tokens, size = F.split("template", " "), F.size("tokens")
+    rest = F.concat(F.slice("tokens", F.lit(1), F.col("at")), F.slice("tokens", F.col("at") + F.col("run") + 1, size))
+    shorter = (templates.select("template", "n", tokens.alias("tokens"))
+               .where((size > 1 + min_shared) & (size <= max_length))
+               .withColumn("at", F.explode(F.sequence(F.lit(1), size - 1)))
+               .withColumn("run", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_words), size - F.col("at")))))
+               .select("n", F.col("template").alias("longer"), rest.alias("rest"),
+                       F.array_join(F.slice("tokens", F.col("at") + 1, F.col("run")), " ").alias("words"))
+               .where(F.size(F.array_remove("rest", WILDCARD)) > min_shared)
+               .select("n", "longer", "words", F.array_join("rest", " ").alias("template")))
+    links = (shorter.join(templates.select("template"), "template").groupBy("template")
+             .agg(F.min(F.struct((-F.col("n")).alias("n"), "longer", "words")).alias("best"))
+             .select("template", "best.longer", "best.words").checkpoint())
+    while True:
+        further = links.select(F.col("template").alias("longer"), F.col("longer").alias("further"))
+        links = links.join(further, "longer", "left").checkpoint()
+        if links.where("further IS NOT NULL").isEmpty():
+            return links.select("template", "longer", "words")
+        links = links.select("template", F.coalesce("further", "longer").alias("longer"), "words")
 
 
 # ------------------------------------------------------------ error-rate anomalies

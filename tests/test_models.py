@@ -46,6 +46,24 @@ def test_components_match_union_find(lines):
     assert got == want
 
 
+def test_templates_with_optional_words_are_joined(spark):
+    """Made-up messages of three kinds, two of them with words that some messages lack."""
+    texts = ([f"app: error while saving file f{i} to disk" for i in range(5)]
+             + [f"app: error while saving file f{i} to disk after {i} retries" for i in range(4)]
+             + [f"app: error while saving file f{i} to local disk after {i} retries" for i in range(3)]
+             + [f"app: error in mail queue of host h{i}" for i in range(2)] + ["app: error", "app: error again"])
+    lines = spark.createDataFrame([(i, "a" if i % 2 else "b", f"Mar 01 10:00:00 h {text}", None)
+                                   for i, text in enumerate(texts)],
+                                  "line_id long, source string, line string, received_at timestamp_ntz")
+    found = {}
+    for r in models.error_template_mining(lines, min_share=0.05).collect():
+        n, optional = found.get(r["template"], (0, None))
+        found[r["template"]] = n + r["n_lines"], r["optional"]
+    assert found == {
+        "app: error while saving file <*> to local disk after <*> retries": (12, ["after <*> retries", "local"]),
+        "app: error in mail queue of host <*>": (2, []), "app: error": (1, []), "app: error again": (1, [])}
+
+
 def test_templates_cover_every_error_line_once(lines):
     got = models.error_template_mining(lines)
     per_source = {r["source"]: r["n"] for r in got.groupBy("source")
