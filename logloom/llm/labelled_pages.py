@@ -38,6 +38,14 @@ BOTTOM = [
     '<div id="footer"><p>&copy; {short}</p><p>{sentence}</p></div>', '<div class="widget">{inline}</div>',
     '<div class="popup modal"><p>{sentence}</p></div>', '<div class="disclaimer legal"><p>{sentence}</p></div>',
 ]
+#: Elements and names that tell what surrounds the main text, whatever stands inside.
+FRAMES = ["<footer>{x}</footer>", "<aside>{x}</aside>", "<form>{x}</form>", "<header>{x}</header>",
+          '<div class="{n}">{x}</div>', '<div id="{n}">{x}</div>', '<section class="{n}">{x}</section>',
+          '<div class="{w}-{n}">{x}</div>', '<section id="{n}-{w}">{x}</section>', '<aside class="{n}">{x}</aside>']
+NAMES_ABOVE = "header masthead banner topbar tagline notice alert cookie consent ad promo login menu".split()
+NAMES_BELOW = ("footer comments comment respond replies discussion newsletter subscribe signup cookie cookies "
+               "consent gdpr notice alert ad ads advert advertisement promo sponsor sponsored sidebar related recommended "
+               "share social widget disclaimer legal copyright popup modal banner login menu author").split()
 
 
 def _words(rng: Random, n: int) -> str:
@@ -57,6 +65,14 @@ def _fill(rng: Random, layout: str) -> str:
                          links="".join(f"<li>{a}</li>" for a in anchors), inline=" ".join(anchors), replies=replies)
 
 
+def _frame(rng: Random, names: list[str]) -> str:
+    """Surroundings written in paragraphs of whole sentences, like the main text."""
+    inside = "".join(f"<p>{_sentences(rng, rng.randint(1, 4))}</p>" for _ in range(rng.randint(1, 4)))
+    if rng.random() < 0.3:
+        inside = f"<h3>{_words(rng, rng.randint(1, 4))}</h3>{inside}"
+    return rng.choice(FRAMES).format(n=rng.choice(names), w=rng.choice(SYLLABLES), x=inside)
+
+
 def _main_text(rng: Random) -> str:
     parts = [f"<h1>{_words(rng, rng.randint(1, 9))}</h1>"]
     for _ in range(rng.randint(1, 9)):
@@ -75,12 +91,14 @@ def _main_text(rng: Random) -> str:
     return "".join(parts)
 
 
-def labelled_pages(n: int = 400, seed: int = 11) -> list[str]:
+def labelled_pages(n: int = 600, seed: int = 11) -> list[str]:
     """``n`` annotated pages; the same for the same seed."""
     rng, pages = Random(seed), []
     for _ in range(n):
         top = "".join(_fill(rng, x) for x in rng.sample(TOP, rng.randint(1, 4)))
         bottom = "".join(_fill(rng, x) for x in rng.sample(BOTTOM, rng.randint(1, 4)))
+        top += _frame(rng, NAMES_ABOVE) if rng.random() < 0.6 else ""
+        bottom = "".join(_frame(rng, NAMES_BELOW) for _ in range(rng.randint(0, 3))) + bottom
         main = rng.choice(MAIN).format(m=" data-main=1", text=_main_text(rng))
         pages.append(f"<html><body data-main=0>{top}{main}{bottom}</body></html>")
     return pages

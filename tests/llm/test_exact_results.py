@@ -239,6 +239,43 @@ def test_main_text_of_unseen_pages():
     assert labeller.label(blocks, {}) == [0, 1, 1, 1]
 
 
+#: Pages written by hand for this test, in other styles than the training pages; main text is marked.
+RIVER = "The river rose again last night and the lower road is closed until further notice."
+HAND_WRITTEN = {
+    "news": f"""<header><a href=/>Daily</a></header><article data-main=1><h1>River rises</h1><p>{RIVER} {RIVER}</p>
+        <p>{RIVER}</p></article><section class=comments><p>I saw it from my window and it was very high.</p>
+        <p>Same here, stay safe everyone.</p></section><div class=newsletter><p>Get the best stories every morning.</p></div>
+        <div class="cookie-consent"><p>We use cookies to make this site work. By using it you agree.</p></div>
+        <footer><p>The Daily is published by a small team.</p><p>All content is protected by law.</p></footer>""",
+    "blog": f"""<div id=wrap><div class=site-header><p>Notes from the valley, written by hand.</p></div>
+        <div class=post data-main=1><h2>River</h2><p>{RIVER}</p><ul><li>Bring boots</li></ul><p>{RIVER}</p></div>
+        <div id=respond><form><p>Your address will not be shown.</p></form></div>
+        <div class=page-footer><p>Made with care in the valley since the flood.</p></div></div>""",
+    "manual": f"""<nav><a href=/1>Start</a> <a href=/2>Install</a></nav><main data-main=1><h1>Install</h1><p>{RIVER}</p>
+        <h2>Steps</h2><ol><li>Unpack the archive.</li><li>Run the program.</li></ol></main>
+        <aside><p>Was this page of any help to you? Tell us more about it.</p></aside>""",
+}
+
+
+@pytest.fixture(scope="module")
+def trained():
+    return page_text.fit(labelled_pages())
+
+
+@pytest.mark.parametrize("style", [
+    "news", "manual", pytest.param("blog", marks=pytest.mark.xfail(
+        strict=True, reason="a sentence above the text, in a div named site-header, is taken for main text"))])
+def test_main_text_of_hand_written_pages(trained, style):
+    blocks = page_text.page_blocks(f"<html><body data-main=0>{HAND_WRITTEN[style]}</body></html>")
+    kept = [b.text for b, main in zip(blocks, trained.label(blocks, {})) if main]
+    assert kept == [b.text for b in blocks if b.main == "1"]
+
+
+def test_an_unpaired_quote_leaves_no_markup():
+    page = "<main><p class=\"lead>One.</p><p title='x>Two.</p></main>"
+    assert [b.text for b in page_text.page_blocks(page)] == ["One.", "Two."]
+
+
 def test_licences(spark):
     docs = spark.createDataFrame([
         (1, "MIT License\n\nCopyright (c) 2001 Nobody\n\n" + licences.TEXTS["MIT"].replace("\n", "  ")),
