@@ -93,8 +93,8 @@ def burst_precursors(lines: DataFrame, lead_s: int = 600, gap_s: int = 300, min_
     ``chance`` bounds the probability that any of the kinds examined precedes
     so many bursts by accident (Hoeffding's bound for the sum of independent
     trials, times the number of kinds).  Rows are kept up to ``max_chance``.
-    Lines are only counted as present or absent per period, so one shuffle of
-    pre-aggregated rows reads the whole log.
+    Lines are only counted as present or absent per period.  These rows are
+    stored once, as several steps read them.
     """
     def period(at: Column) -> Column:
         return F.floor(at / lead_s)
@@ -103,7 +103,7 @@ def burst_precursors(lines: DataFrame, lead_s: int = 600, gap_s: int = 300, min_
     at = seconds_between(epoch, "event_ts")
     seen = (parse(lines, ["source", "message", "event_ts"]).where("event_ts IS NOT NULL")
             .groupBy("source", P.mask_numbered_words("message").alias("kind"), period(at).alias("period"))
-            .agg(F.min(at).alias("first"), F.max(at).alias("last")))
+            .agg(F.min(at).alias("first"), F.max(at).alias("last")).checkpoint())
     bursts = error_bursts(lines, gap_s, min_errors).select("source", "started_at", "ended_at").distinct()
     bursts = (chained(bursts, "burst", "source", "started_at", "ended_at", lead_s)
               .groupBy("source", seconds_between(epoch, "burst").alias("start"))
