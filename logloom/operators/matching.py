@@ -19,6 +19,15 @@ from pyspark.sql import functions as F
 WHITESPACE = r"[ \t\n\x0B\f\r]+"
 
 
+#: Up to so many names are sent to every task, so that the words of all lines need no shuffle to meet them.
+SENT_NAMES = 500_000
+
+
+def _sent(names: DataFrame) -> DataFrame:
+    """``names``, a stored table, marked to be sent to every task if there are not too many."""
+    return F.broadcast(names) if names.count() <= SENT_NAMES else names
+
+
 def _substrings_of_lengths(token: str, lengths: list[int]) -> F.Column:
     """All substrings of ``token`` whose length is one of ``lengths``."""
     lens = ", ".join(str(n) for n in lengths)
@@ -35,20 +44,19 @@ def name_occurrences(texts: DataFrame, names: DataFrame) -> DataFrame:
     Matching is case-sensitive substring containment; each (line, name)
     appears once.
     """
-    names = names.select("source", "name").distinct()
+    names = names.select("source", "name").distinct().checkpoint()
     # distinct name lengths: a short list of small integers
     lengths = sorted(r[0] for r in names.select(F.length("name")).distinct().collect()
                      if r[0])
     if not lengths:
         return texts.sparkSession.createDataFrame([], "source STRING, line_id BIGINT, name STRING")
-    tokens = (texts.select("source", "line_id", F.explode(F.split("text", WHITESPACE)).alias("token"))
-              .where(F.length("token") >= lengths[0])
-              .distinct())
+    tokens = (texts.select("source", "line_id", F.explode(F.array_distinct(F.split("text", WHITESPACE))).alias("token"))
+              .where(F.length("token") >= lengths[0]))
     vocabulary = tokens.select("source", "token").distinct()
     pieces = vocabulary.select("source", "token",
                                F.explode(_substrings_of_lengths("token", lengths)).alias("name"))
-    matched = pieces.join(names, ["source", "name"], "left_semi").distinct()
-    return (tokens.join(matched, ["source", "token"])
+    matched = pieces.join(_sent(names), ["source", "name"], "left_semi").distinct().checkpoint()
+    return (tokens.join(_sent(matched), ["source", "token"])
             .select("source", "line_id", "name").distinct())
 
 
@@ -77,17 +85,18 @@ def whole_token_occurrences(texts: DataFrame, names: DataFrame) -> DataFrame:
       non-space characters, found by :func:`name_occurrences` over those
       (short) runs and confirmed the same way.
     """
-    names = names.select("source", "name").distinct()
-    runs = (texts.select("source", "line_id",
-                         F.explode(F.regexp_extract_all("text", F.lit(NAME_RUN), 0)).alias("run"))
-            .distinct())
+    names = names.select("source", "name").distinct().checkpoint()
+    runs = texts.select("source", "line_id", F.explode(F.array_distinct(
+        F.regexp_extract_all("text", F.lit(NAME_RUN), 0))).alias("run"))
     plain = names.where(F.col("name").rlike("^" + NAME_RUN + "$"))
-    exact = (runs.join(plain.withColumnRenamed("name", "run"), ["source", "run"], "left_semi")
+    exact = (runs.join(_sent(plain.withColumnRenamed("name", "run")), ["source", "run"], "left_semi")
              .select("source", "line_id", F.col("run").alias("name")))
     mixed = (names.where(~F.col("name").rlike("^" + NAME_RUN + "$"))
              .withColumn("anchor", F.regexp_extract("name", NAME_RUN, 0)))
-    anchored = (runs.join(mixed.where(F.col("anchor") != "")
-                          .withColumnRenamed("anchor", "run"), ["source", "run"])
+    if mixed.isEmpty():
+        return exact.distinct()
+    anchored = (runs.join(_sent(mixed.where(F.col("anchor") != "")
+                                .withColumnRenamed("anchor", "run")), ["source", "run"])
                 .select("source", "line_id", "name"))
     others = (texts.select("source", "line_id",
                            F.explode(F.regexp_extract_all("text", F.lit(OTHER_RUN), 0))

@@ -25,3 +25,14 @@ def lines(spark, data_root):
 
 def test_precursors_store_what_they_counted(lines, plan):
     assert "FileScan" not in plan(incidents.burst_precursors(lines))
+
+
+def test_words_of_lines_are_not_shuffled_to_meet_names(spark, plan):
+    texts = spark.createDataFrame([("a", 1, "for ann, not anna")], "source STRING, line_id BIGINT, text STRING")
+    names = spark.createDataFrame([("a", "ann"), ("b", "not")], "source STRING, name STRING")
+    for search, found in ((matching.whole_token_occurrences, [("a", 1, "ann")]), (matching.name_occurrences, [("a", 1, "ann")])):
+        hits = search(texts, names)
+        shown = plan(hits)
+        assert "BroadcastHashJoin" in shown and "SortMergeJoin" not in shown
+        assert shown.count("Exchange hashpartitioning") == 1
+        assert [tuple(r) for r in hits.collect()] == found
