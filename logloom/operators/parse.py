@@ -81,8 +81,28 @@ def unique_lines(lines: DataFrame, *columns: str) -> DataFrame:
     Filters applied to the result on these fields are pushed below the
     de-duplication by the optimizer, so only matching lines are shuffled.
     """
-    names = ["line_id"] + [c for c in columns if c != "line_id"]
-    return parse(lines, names).distinct()
+    return parse(lines, _with_id(columns)).distinct()
+
+
+def unique_long_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """As :func:`unique_lines`, for whole texts or very many rows: memory stays small."""
+    return once_by_id(parse(lines, _with_id(columns)))
+
+
+def _with_id(columns: tuple[str, ...]) -> list[str]:
+    return ["line_id"] + [c for c in columns if c != "line_id"]
+
+
+def once_by_id(rows: DataFrame) -> DataFrame:
+    """``rows`` without copies, which share their ``line_id``.
+
+    Rows are dealt by id before copies are dropped.  Dropping them in each
+    input split first would hold the whole split in memory and save little,
+    as few lines are delivered twice.  The number of partitions is fixed, so
+    that small ones are not merged into some that need much memory.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, "line_id").distinct()
 
 
 def parse_logs(lines: DataFrame) -> DataFrame:
@@ -93,7 +113,7 @@ def parse_logs(lines: DataFrame) -> DataFrame:
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """Delivered lines without redelivered copies, all columns kept."""
-    return lines.select("line_id", "source", "path", "line", "received_at").distinct()
+    return once_by_id(lines.select("line_id", "source", "path", "line", "received_at"))
 
 
 def store_by_source(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -23,6 +23,11 @@ def lines(spark, data_root):
     return tables.log_lines(spark, f"{data_root}/sf0.001")
 
 
+def test_copies_are_dropped_after_lines_are_dealt_by_id(lines, plan):
+    shown = plan(parse.dedupe_lines(lines))
+    assert shown.rindex("HashAggregate") < shown.index("Exchange")
+
+
 def test_precursors_store_what_they_counted(lines, plan):
     assert "FileScan" not in plan(incidents.burst_precursors(lines))
 
