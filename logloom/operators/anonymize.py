@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators.matching import whole_token_occurrences
 from logloom.operators.numbering import number_within
-from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
+from logloom.operators.parse import PARSED_LINES_SQL, unique_lines, unique_long_lines
 from logloom.sources.text import read_text_by_source, write_text_by_source
 
 PREFIX = "user-"
@@ -31,7 +31,7 @@ PREFIX = "user-"
 
 def session_line_fields(lines: DataFrame) -> DataFrame:
     """Unique lines with ``source, line, user_name, is_session``."""
-    return (unique_lines(lines, "source", "line", "user_name", "is_start", "is_started")
+    return (unique_long_lines(lines, "source", "line", "user_name", "is_start", "is_started")
             .withColumn("is_session", F.col("is_start") | F.col("is_started")))
 
 
