@@ -41,3 +41,15 @@ def test_words_of_lines_are_not_shuffled_to_meet_names(spark, plan):
         assert "BroadcastHashJoin" in shown and "SortMergeJoin" not in shown
         assert shown.count("Exchange hashpartitioning") == 1
         assert [tuple(r) for r in hits.collect()] == found
+
+
+def test_text_is_written_without_sorting_and_the_setting_is_restored(spark, tmp_path, monkeypatch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    rows = spark.range(3000).selectExpr("id AS line_id", "concat('m', id % 300) AS source", "concat('line ', id) AS line")
+    monkeypatch.setattr(text, "OPEN_FOLDERS", 7)  # fewer than there are machines
+    text.write_text_by_source(rows, f"{tmp_path}/out", max_files=2)
+    assert spark.conf.get(name) == before
+    assert max(len(list(d.glob("part-*"))) for d in (tmp_path / "out").glob("source=*")) <= 2
+    assert text.read_text_by_source(spark, f"{tmp_path}/out").exceptAll(rows.select("source", "line")).isEmpty()
+    assert text.read_text_by_source(spark, f"{tmp_path}/out").count() == 3000
