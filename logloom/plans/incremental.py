@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from logloom.operators.counts import DAILY_SOURCE_ACTIVITY_SQL, daily_activity_from
-from logloom.operators.parse import unique_lines
+from logloom.operators.parse import unique_long_lines
 from logloom.sources import files as raw_files
 
 
@@ -103,7 +103,7 @@ def merge_daily_activity(batch: DataFrame, state: str) -> str:
     up) and written as the newest version of those rows.  Returns the run id.
     """
     spark = batch.sparkSession
-    fresh = (unique_lines(batch, "source", "event_ts", "is_start", "user_name", "is_error")
+    fresh = (unique_long_lines(batch, "source", "event_ts", "is_start", "user_name", "is_error")
              .where(F.col("event_ts").isNotNull())
              .select("line_id", "source", F.to_date("event_ts").alias("day"),
                      "is_start", F.when(F.col("is_start"), F.col("user_name")).alias("user_name"),
