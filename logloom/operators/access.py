@@ -26,15 +26,17 @@ def sudo_audit(lines: DataFrame, login_lines: DataFrame) -> DataFrame:
     """
     head = F.regexp_extract("message", r"(?s)^(sudo(?:\[[0-9]+\])?: .*? : .*?)COMMAND=", 1)
     run_as = F.regexp_substr(head, F.lit(RUN_AS))
-    commands = (unique_lines(lines, "source", "message", "event_ts").where(F.col("message").rlike(SUDO))
+    # only lines that can be commands are parsed; what is found is stored, as several steps read it
+    possible = lines.where(F.col("line").contains("sudo") & F.col("line").contains("COMMAND="))
+    commands = (unique_lines(possible, "source", "message", "event_ts").where(F.col("message").rlike(SUDO))
                 .select("line_id", "source", "event_ts",
                         F.btrim(F.regexp_extract("message", SUDO, 1), F.lit(" ")).alias("user_name"),
                         F.substring(run_as, F.lit(9), F.length(run_as) - 10).alias("run_as"),
-                        F.regexp_extract("message", SUDO, 2).alias("command")))
+                        F.regexp_extract("message", SUDO, 2).alias("command")).checkpoint())
     key = ["source", "user_name"]
     moments = commands.where("event_ts IS NOT NULL").select(*key, "event_ts").distinct()
     sessions = (session_durations(lines, login_lines).select(*key, "started_at", "ended_at")
-                .join(commands.select(*key).distinct(), key, "left_semi"))
+                .join(commands.select(*key).distinct(), key, "left_semi").checkpoint())
 
     by_day = sessions.where("ended_at > started_at").select(
         *key, "started_at", "ended_at", F.explode(F.sequence(F.to_date("started_at"), F.to_date("ended_at"))).alias("day"))

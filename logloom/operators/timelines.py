@@ -63,7 +63,8 @@ def user_machine_hops(lines: DataFrame, max_gap_s: int = 3600) -> DataFrame:
 def numbered_lines(lines: DataFrame, pattern: str) -> DataFrame:
     """Lines with an event time in which ``pattern`` finds a session number."""
     number = F.regexp_extract("line", pattern, 1).try_cast("bigint")
-    return (parse(lines, ["source", "line", "user_name", "is_start", "event_ts"])
+    numbered = lines.where(F.col("line").rlike(pattern))  # before parsing, as few lines have a number
+    return (parse(numbered, ["source", "line", "user_name", "is_start", "event_ts"])
             .select("source", number.alias("session_no"), "user_name", "is_start", "event_ts")
             .where("session_no IS NOT NULL AND event_ts IS NOT NULL"))
 

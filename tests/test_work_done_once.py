@@ -32,6 +32,15 @@ def test_precursors_store_what_they_counted(lines, plan):
     assert "FileScan" not in plan(incidents.burst_precursors(lines))
 
 
+def test_sudo_commands_and_sessions_are_stored(spark, data_root, lines, plan):
+    assert "FileScan" not in plan(access.sudo_audit(lines, tables.logind_lines(spark, f"{data_root}/sf0.001")))
+
+
+def test_lines_without_a_session_number_are_not_parsed(lines, plan):
+    shown = plan(timelines.numbered_lines(lines, timelines.START_NUMBER))
+    assert shown.upper().rindex("RLIKE") > shown.rindex("Generate")  # what comes first is printed last
+
+
 def test_words_of_lines_are_not_shuffled_to_meet_names(spark, plan):
     texts = spark.createDataFrame([("a", 1, "for ann, not anna")], "source STRING, line_id BIGINT, text STRING")
     names = spark.createDataFrame([("a", "ann"), ("b", "not")], "source STRING, name STRING")
