@@ -39,6 +39,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     checkpoint keeps the provider it was started with.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # counting the stored keys would look each key up once more before it is written
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str,

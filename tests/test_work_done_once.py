@@ -62,3 +62,8 @@ def test_text_is_written_without_sorting_and_the_setting_is_restored(spark, tmp_
     assert max(len(list(d.glob("part-*"))) for d in (tmp_path / "out").glob("source=*")) <= 2
     assert text.read_text_by_source(spark, f"{tmp_path}/out").exceptAll(rows.select("source", "line")).isEmpty()
     assert text.read_text_by_source(spark, f"{tmp_path}/out").count() == 3000
+
+
+def test_stored_stream_keys_are_not_counted(spark):
+    core.use_rocksdb_state(spark)
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
