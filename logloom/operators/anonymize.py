@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from logloom.operators.matching import whole_token_occurrences
 from logloom.operators.numbering import number_within
 from logloom.operators.parse import PARSED_LINES_SQL, unique_lines, unique_long_lines
+from logloom.session import fresh_dir
 from logloom.sources.text import read_text_by_source, write_text_by_source
 
 PREFIX = "user-"
@@ -233,11 +234,15 @@ def anonymize_logs_stable(lines: DataFrame, dictionary_path: str, out_path: str,
     """Store the merged dictionary first, then anonymize with it and write the text.
 
     Pseudonyms come from the dictionary kept across runs, so a user keeps
-    the same pseudonym in every run.  Returns the anonymized lines.
+    the same pseudonym in every run.  Returns the anonymized lines, which are
+    stored as a table, too, so that reading them does not repeat the work.
     """
     merged = upsert_pseudonym_table(lines, dictionary_path, seed)
     mapping = merged.select("source", "user_name", "pseudonym")
     anonymized = anonymize_lines(lines, mapping)
+    table = fresh_dir(lines.sparkSession, "anonymized_lines")
+    anonymized.write.option("compression", "zstd").parquet(table)
+    anonymized = lines.sparkSession.read.schema(anonymized.schema).parquet(table)
     write_text_by_source(anonymized, out_path, max_files=max_files)
     return anonymized
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from logloom.operators import access, incidents, matching, parse, timelines
+from logloom.operators import access, anonymize, incidents, matching, parse, timelines
 from logloom.sources import tables, text
 from logloom.streaming import core
 
@@ -67,3 +67,9 @@ def test_text_is_written_without_sorting_and_the_setting_is_restored(spark, tmp_
 def test_stored_stream_keys_are_not_counted(spark):
     core.use_rocksdb_state(spark)
     assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
+
+
+def test_lines_with_kept_pseudonyms_are_read_from_a_table(lines, plan, tmp_path):
+    done = anonymize.anonymize_logs_stable(lines, f"{tmp_path}/dictionary", f"{tmp_path}/out")
+    assert "Aggregate" not in plan(done)
+    assert done.count() == lines.select("line_id").distinct().count()
