@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from logloom.operators import access, anonymize, incidents, matching, parse, timelines
+from logloom.operators import access, anonymize, incidents, matching, parse, sessions, timelines
 from logloom.sources import tables, text
 from logloom.streaming import core
 
@@ -69,6 +69,12 @@ def test_stored_stream_keys_are_not_counted(spark):
     assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
 
 
+def test_a_name_written_twice_in_a_line_counts_once(spark):
+    rows = spark.sql("""SELECT 1L AS line_id, 'a' AS source, TIMESTAMP_NTZ'2026-01-02 00:00:00' AS received_at,
+                        'Jan  1 00:00:00 ann ann systemd: Starting Session 1 of user ann.' AS line""")
+    assert [tuple(r) for r in sessions.substring_session_counts(rows).collect()] == [("a", "ann", 1, 1)]
+
+
 def test_lines_with_kept_pseudonyms_are_read_from_a_table(lines, plan, tmp_path):
     done = anonymize.anonymize_logs_stable(lines, f"{tmp_path}/dictionary", f"{tmp_path}/out")
     assert "Aggregate" not in plan(done)
