@@ -37,6 +37,17 @@ def _substrings_of_lengths(token: str, lengths: list[int]) -> F.Column:
         f"i -> substring({token}, i, n))))")
 
 
+def words_to_search(text: str, names: DataFrame) -> F.Column:
+    """``text`` without the words that hold no ``name`` of ``names``, as they lack the first letter of each.
+
+    Lines that differ only in times and numbers become equal, unless some
+    name begins with a digit.
+    """
+    firsts = [r[0] for r in names.where("name != ''").select(F.substring("name", 1, 1)).distinct().collect()]
+    letters = "".join(f"\\x{{{ord(c):x}}}" for c in sorted(firsts))
+    return F.regexp_replace(text, rf"(?<!\S)[^\s{letters}]++(?!\S)", "")
+
+
 def name_occurrences(texts: DataFrame, names: DataFrame) -> DataFrame:
     """``source, line_id, name`` for every line of ``texts`` containing a name of its source.
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import parsing as P
-from logloom.operators.matching import name_occurrences
-from logloom.operators.parse import PARSED_LINES_SQL, unique_lines
+from logloom.operators.matching import name_occurrences, words_to_search
+from logloom.operators.parse import PARSED_LINES_SQL, parse, unique_lines
 
 
 def start_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -138,18 +138,24 @@ def substring_session_counts(lines: DataFrame) -> DataFrame:
     ``n_substring`` counts lines with ``Starting Session`` whose text holds
     the name anywhere (so ``ops`` also counts ``opsbot`` lines and hosts that
     contain it); ``n_exact`` counts session starts of exactly that user.
-    The name search is an equi-join on line tokens, not a pairing of every
-    line with every name.
+    Most lines of a user differ only in time and session number.  Such lines
+    are counted first, so that the names are searched in each text once.
     """
-    base = unique_lines(lines, "source", "line", "is_start", "user_name")
-    exact = (base.where(F.col("is_start") & F.col("user_name").isNotNull())
-             .groupBy("source", "user_name").agg(F.count("*").alias("n_exact")))
-    marked = (base.where(F.col("line").contains(P.START_MARK))
-              .select("source", "line_id", F.col("line").alias("text")))
-    names = exact.select("source", F.col("user_name").alias("name"))
-    found = (name_occurrences(marked, names)
+    starts = (parse(lines, ["line_id", "source", "line", "is_start", "user_name"])
+              .where(F.col("line").contains(P.START_MARK))
+              .select("line_id", "source", F.when(F.col("is_start"), F.col("user_name")).alias("user_name"),
+                      F.col("line").alias("text")))
+    names = (starts.where(F.col("user_name").isNotNull())
+             .select("source", F.col("user_name").alias("name")).distinct().checkpoint())
+    texts = (starts.withColumn("text", words_to_search("text", names)).distinct()
+             .groupBy("source", "user_name", "text").agg(F.count("*").alias("n"))
+             .withColumn("line_id", F.monotonically_increasing_id()).checkpoint())
+    exact = (texts.where(F.col("user_name").isNotNull())
+             .groupBy("source", "user_name").agg(F.sum("n").alias("n_exact")))
+    found = (name_occurrences(texts.select("source", "line_id", "text"), names)
+             .join(texts.select("source", "line_id", "n"), ["source", "line_id"])
              .groupBy("source", F.col("name").alias("user_name"))
-             .agg(F.count("*").alias("n_substring")))
+             .agg(F.sum("n").alias("n_substring")))
     return (exact.join(found, ["source", "user_name"], "left")
             .select("source", "user_name",
                     F.coalesce("n_substring", F.lit(0)).cast("bigint").alias("n_substring"),

@@ -75,6 +75,28 @@ def test_a_name_written_twice_in_a_line_counts_once(spark):
     assert [tuple(r) for r in sessions.substring_session_counts(rows).collect()] == [("a", "ann", 1, 1)]
 
 
+def test_names_are_searched_once_in_lines_that_differ_in_time_and_number(spark, monkeypatch):
+    # made up for this test; copies, a name inside another, one with a digit inside and a start without a user
+    rows = spark.sql("""SELECT id % 90 AS line_id, 'a' AS source, TIMESTAMP_NTZ'2026-01-02 00:00:00' AS received_at,
+                        concat('Jan  1 00:00:', 10 + id % 45, ' ops1 systemd: Starting Session ', id % 90,
+                               CASE id % 3 WHEN 0 THEN ' of user ops.' WHEN 1 THEN ' of user x1-ops.' ELSE ' of ops' END) AS line
+                        FROM range(180)""")
+    searched = []
+    monkeypatch.setattr(sessions, "name_occurrences", lambda texts, names: (
+        searched.append(texts.count()), matching.name_occurrences(texts, names))[1])
+    found = sessions.substring_session_counts(rows)
+    assert sorted(map(tuple, found.collect())) == [("a", "ops", 90, 30), ("a", "x1-ops", 30, 30)]
+    assert searched == [3]
+
+
+def test_names_that_begin_with_a_digit_or_sign_are_found(spark):
+    rows = spark.sql("""SELECT id AS line_id, 'a' AS source, TIMESTAMP_NTZ'2026-01-02 00:00:00' AS received_at,
+                        concat('Jan  1 00:00:00 h systemd: Starting Session 7', id, ' of user ', u, '.') AS line
+                        FROM VALUES (1L, '71'), (2L, ']^'), (3L, '\\\\-') AS t(id, u)""")
+    assert {tuple(r)[1:] for r in sessions.substring_session_counts(rows).collect()} == {
+        ("71", 1, 1), ("]^", 1, 1), ("\\-", 1, 1)}
+
+
 def test_lines_with_kept_pseudonyms_are_read_from_a_table(lines, plan, tmp_path):
     done = anonymize.anonymize_logs_stable(lines, f"{tmp_path}/dictionary", f"{tmp_path}/out")
     assert "Aggregate" not in plan(done)
