@@ -112,13 +112,16 @@ def header_stages(line: Column | str = "line") -> list[dict[str, Column]]:
     so the optimizer keeps them apart instead of repeating the regex.
     """
     line = _col(line)
+    # split at single spaces, as a longer pattern would be compiled for every line;
+    # several may follow the month, so the other tokens are taken from the end
+    from_end = lambda n: F.get(F.col("_h_tokens"), F.size("_h_tokens") - n - 1)
     return [
         {"_h_text": F.regexp_extract(line, HEADER_PATTERN, 0)},
-        {"_h_tokens": F.split(F.col("_h_text"), " +"), "_h_len": F.length("_h_text")},
+        {"_h_tokens": F.split(F.col("_h_text"), " "), "_h_len": F.length("_h_text")},
         {"_h_month": _month_numbers()[F.get(F.col("_h_tokens"), 0)],
-         "_h_day": F.get(F.col("_h_tokens"), 1).try_cast("int"),
-         "_h_time": F.get(F.col("_h_tokens"), 2),
-         "_h_host": F.get(F.col("_h_tokens"), 3),
+         "_h_day": from_end(3).try_cast("int"),
+         "_h_time": from_end(2),
+         "_h_host": from_end(1),
          "_h_len": F.col("_h_len")},
     ]
 

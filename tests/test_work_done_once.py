@@ -75,6 +75,16 @@ def test_a_name_written_twice_in_a_line_counts_once(spark):
     assert [tuple(r) for r in sessions.substring_session_counts(rows).collect()] == [("a", "ann", 1, 1)]
 
 
+def test_headers_are_split_without_a_pattern_to_compile(spark, plan):
+    # made up for this test: several spaces after the month, and a line without a header
+    rows = spark.sql("""SELECT id AS line_id, 'a' AS source, line, TIMESTAMP_NTZ'2026-03-02 00:00:00' AS received_at
+                        FROM VALUES (1L, 'Jan    7 01:02:03 h1 x: y  z'), (2L, 'no header') AS t(id, line)""")
+    parsed = parse.parse(rows, ["host", "message", "event_ts"])
+    assert " +, -1)" not in plan(parsed)
+    assert [(r.host, r.message, str(r.event_ts)) for r in parsed.collect()] == [
+        ("h1", "x: y  z", "2026-01-07 01:02:03"), (None, "no header", "None")]
+
+
 def test_names_are_searched_once_in_lines_that_differ_in_time_and_number(spark, monkeypatch):
     # made up for this test; copies, a name inside another, one with a digit inside and a start without a user
     rows = spark.sql("""SELECT id % 90 AS line_id, 'a' AS source, TIMESTAMP_NTZ'2026-01-02 00:00:00' AS received_at,
