Errors during sessions: read the lines once for sessions and once for errors

Symptom: user_error_exposure read 16.1 million rows for 5.1 million lines of both logs.
Evidence: session starts were parsed once to find their closes and again to join them, and periods and error counts were worked out anew for each step that used them.
Fix: session_durations finds the close of each start with windows over one set of rows instead of a join, and user_error_exposure stores its periods and error counts before it uses them.
Effect: at 1 GB of input CPU 1283 -> 672 s, shuffle 2.77 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.20 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 345 -> 285 MB; at 6 GB of input CPU 5190 -> 2847 s, shuffle 17.07 -> 13.79 GB, spill 0.00 -> 0.00 GB, read 24.49 -> 13.21 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1275 -> 705 MB; with hot keys, at 1 GB of input CPU 1141 -> 709 s, shuffle 2.77 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.20 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 345 -> 285 MB.

@@ -76,17 +76,17 @@ def session_durations(lines: DataFrame, login_lines: DataFrame) -> DataFrame:
     that is not after it, since numbers are used again.
     """
     starts = (numbered_lines(lines, START_NUMBER).where("is_start AND user_name IS NOT NULL")
-              .select("source", "session_no", "user_name", F.col("event_ts").alias("started_at")).distinct())
-    closes = numbered_lines(login_lines, CLOSE_NUMBER).select("source", "session_no", F.col("event_ts").alias("at"))
-    marks = (closes.distinct().withColumn("start", F.lit(None).cast("timestamp_ntz"))
-             .unionByName(starts.select("source", "session_no", F.col("started_at").alias("at"),
-                                        F.col("started_at").alias("start")).distinct()))
-    so_far = (Window.partitionBy("source", "session_no").orderBy("at", F.col("start").asc_nulls_last())
+              .select("source", "session_no", "user_name", F.col("event_ts").alias("at")))
+    closes = (numbered_lines(login_lines, CLOSE_NUMBER).where("source IS NOT NULL")  # an unknown machine's close ends nothing
+              .select("source", "session_no", F.lit(None).cast("string").alias("user_name"), F.col("event_ts").alias("at")))
+    is_close = F.col("user_name").isNull()
+    so_far = (Window.partitionBy("source", "session_no").orderBy("at", is_close)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ended = (marks.withColumn("started_at", F.max("start").over(so_far))
-             .where("start IS NULL AND started_at IS NOT NULL")
-             .groupBy("source", "session_no", "started_at").agg(F.min("at").alias("ended_at")))
-    return (starts.join(ended, ["source", "session_no", "started_at"], "left")
+    return (starts.unionByName(closes).distinct()
+            .withColumn("started_at", F.max(F.when(~is_close, F.col("at"))).over(so_far))
+            .withColumn("ended_at", F.min(F.when(is_close, F.col("at"))).over(
+                Window.partitionBy("source", "session_no", "started_at")))
+            .where(~is_close)
             .select("source", "session_no", "user_name", "started_at", "ended_at",
                     seconds_between("started_at", "ended_at").alias("duration_s")))
 
@@ -96,7 +96,7 @@ def user_error_exposure(lines: DataFrame, login_lines: DataFrame) -> DataFrame:
 
     A user's overlapping sessions are merged first.  Errors inside a period
     are the difference of two running totals, so errors never meet sessions
-    in a join.
+    in a join.  Periods and errors are stored, as several steps read them.
     """
     closed = (session_durations(lines, login_lines).where("ended_at IS NOT NULL")
               .groupBy("source", "user_name", "started_at").agg(F.max("ended_at").alias("ended_at")))
@@ -105,10 +105,10 @@ def user_error_exposure(lines: DataFrame, login_lines: DataFrame) -> DataFrame:
     fresh = F.coalesce(F.col("started_at") > F.col("_reach"), F.lit(True)).cast("int")
     periods = (closed.withColumn("_reach", reach).withColumn("_no", F.sum(fresh).over(own))
                .groupBy("source", "user_name", "_no")
-               .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")))
+               .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")).checkpoint())
 
     errors = (parse(lines, ["line_id", "source", "is_error", "event_ts"]).where("is_error AND event_ts IS NOT NULL")
-              .distinct().groupBy("source", F.col("event_ts").alias("at")).agg(F.count("*").alias("n")))
+              .distinct().groupBy("source", F.col("event_ts").alias("at")).agg(F.count("*").alias("n")).checkpoint())
     edges = periods.select("source", "user_name", F.inline(F.array(
         F.struct(F.col("started_at").alias("at"), F.lit(-1).alias("sign")),
         F.struct(F.col("ended_at").alias("at"), F.lit(1).alias("sign")))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from logloom.operators import access, anonymize, incidents, matching, parse, sessions, timelines
@@ -111,3 +113,37 @@ def test_lines_with_kept_pseudonyms_are_read_from_a_table(lines, plan, tmp_path)
     done = anonymize.anonymize_logs_stable(lines, f"{tmp_path}/dictionary", f"{tmp_path}/out")
     assert "Aggregate" not in plan(done)
     assert done.count() == lines.select("line_id").distinct().count()
+
+
+def test_errors_during_sessions_are_found_with_one_read_for_each_kind_of_line(spark):
+    # made up for this test: copies, a session number used again, two users with one number, and no machine
+    start = "systemd: Starting Session"
+    lines = [(1, "a", f"Jan  1 00:00:10 h {start} 7 of user ann."), (1, "a", f"Jan  1 00:00:10 h {start} 7 of user ann."),
+             (2, "a", f"Jan  1 00:00:10 h {start} 7 of user bob."), (3, "a", "Jan  1 00:00:15 h app: error"),
+             (4, "a", "Jan  1 00:00:20 h app: error"), (5, "a", f"Jan  1 00:00:20 h {start} 7 of user ann."),
+             (6, None, f"Jan  1 00:00:10 h {start} 7 of user eve."), (7, "a", f"Jan  1 00:00:40 h {start} 8 of user cat.")]
+    closes = [(1, "a", "Jan  1 00:00:19 h systemd-logind: Removed session 7."),
+              (2, "a", "Jan  1 00:00:20 h systemd-logind: Removed session 7."),
+              (3, None, "Jan  1 00:00:20 h systemd-logind: Removed session 7.")]
+    read = {"lines": spark.sparkContext.accumulator(0), "closes": spark.sparkContext.accumulator(0)}
+
+    def table(name, rows):
+        count = read[name]
+
+        def counted(row):
+            count.add(1)
+            return (*row, dt.datetime(2026, 1, 2))
+
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows).map(counted),
+                                     "line_id LONG, source STRING, line STRING, received_at TIMESTAMP_NTZ")
+
+    at = lambda second: second and dt.datetime(2026, 1, 1, 0, 0, second)
+    found = timelines.session_durations(table("lines", lines), table("closes", closes)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [("a", 7, "ann", at(10), at(19), 9), ("a", 7, "bob", at(10), at(19), 9), ("a", 7, "ann", at(20), at(20), 0),
+         (None, 7, "eve", at(10), None, None), ("a", 8, "cat", at(40), None, None)], key=str)
+    assert (read["lines"].value, read["closes"].value) == (len(lines), len(closes))
+
+    found = timelines.user_error_exposure(table("lines", lines), table("closes", closes)).collect()
+    assert sorted(map(tuple, found)) == [("a", "ann", 9, 1, 0.5), ("a", "bob", 9, 1, 0.5)]
+    assert (read["lines"].value, read["closes"].value) == (3 * len(lines), 2 * len(closes))
